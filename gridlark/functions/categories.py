@@ -15,7 +15,7 @@ def recode(column: ColumnLike, mapping: Mapping[Any, Any], default: Any = None)
     """Look each value up in ``mapping``; unlisted values and nulls give ``default``."""
     if not mapping:
         return F.lit(default)
-    lookup = F.create_map(*(F.lit(item) for pair in mapping.items() for item in pair))
+    lookup = F.map_from_arrays(F.lit(list(mapping)), F.lit(list(mapping.values())))
     return F.coalesce(F.try_element_at(lookup, as_column(column)), F.lit(default))
 
 
@@ -41,7 +41,5 @@ def initial(column: ColumnLike, default: str) -> Column:
 
 def best_label(scores: Mapping[Any, Column]) -> Column:
     """The label whose score is highest; the lowest label wins a tie."""
-    ranked = [
-        F.struct((-score).alias("place"), F.lit(label).alias("label")) for label, score in scores.items()
-    ]
-    return F.array_min(F.array(*ranked))["label"]
+    highest = F.greatest(*scores.values(), F.lit(None))
+    return F.coalesce(*(F.when(scores[label] == highest, label) for label in sorted(scores)))

@@ -21,7 +21,8 @@ def is_finite(column: ColumnLike) -> Column:
 
 def finite(column: ColumnLike) -> Column:
     """The value, with NaN and infinities turned into null so that aggregates skip them."""
-    return F.when(is_finite(column), as_column(column))
+    value = as_column(column)
+    return F.when(F.abs(value.cast("double")) < math.inf, value)
 
 
 def is_present(column: ColumnLike, data_type: DataType) -> Column:

@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from gridlark.functions.categories import best_label
 from gridlark.operators.encoding import FEATURES
-from gridlark.operators.execution import arranged, cached, task_count
+from gridlark.operators.execution import arranged, task_count
 from gridlark.operators.stages import ColumnStage, Stage, param
 from gridlark.session import run_together
-from gridlark.sources.scratch import materialize
+from gridlark.sources.scratch import checkpoint, materialize
 
 _MIN_ROWS_PER_TASK = 50_000
-_CHECKPOINT_EVERY = 25
 
 
 class BoostedClassifier(Stage, Estimator):
@@ -43,9 +42,9 @@ class BoostedClassifier(Stage, Estimator):
         size = merged.count()
         if not size:
             return PipelineModel([WidestMargin(classes=[])])
-        with cached(arranged(merged, [FEATURES], task_count(merged, size, _MIN_ROWS_PER_TASK))) as merged:
-            fits = [partial(self._fit_class, merged, index) for index in range(len(classes))]
-            return PipelineModel([*run_together(dataset.sparkSession, fits), WidestMargin(classes=classes)])
+        merged = arranged(merged, [FEATURES], task_count(merged, size, _MIN_ROWS_PER_TASK))
+        fits = [partial(self._fit_class, merged, index) for index in range(len(classes))]
+        return PipelineModel([*run_together(dataset.sparkSession, fits), WidestMargin(classes=classes)])
 
     def _fit_class(self, merged: DataFrame, index: int) -> GBTClassificationModel:
         own = F.col("counts")[index]
@@ -56,9 +55,8 @@ class BoostedClassifier(Stage, Estimator):
             stepSize=self.get("learning_rate"),
             seed=self.get("seed"),
             weightCol="weight",
-            checkpointInterval=_CHECKPOINT_EVERY,
         )
-        model = booster.fit(sides.where("weight > 0"))
+        model = booster.fit(checkpoint(sides.where("weight > 0")))
         return model.setRawPredictionCol(_margin(index)).setProbabilityCol("").setPredictionCol("")
 
 

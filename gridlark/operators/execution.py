@@ -35,6 +35,12 @@ def task_count(rows: DataFrame, size: int, min_rows_per_task: int) -> int:
     return max(1, min(cores, size // min_rows_per_task), math.ceil(size / MAX_ROWS_PER_TASK))
 
 
+def spread_out(rows: DataFrame, size: int, min_rows_per_task: int) -> DataFrame:
+    """A table too small to occupy all cores, dealt out among them; a larger one is not shuffled."""
+    tasks = task_count(rows, size, min_rows_per_task)
+    return rows if tasks > rows.sparkSession.sparkContext.defaultParallelism else rows.repartition(tasks)
+
+
 def arranged(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     """Rows spread evenly in an order fixed by their unique ``keys``.
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from gridlark.functions.columns import all_of, as_column
+from gridlark.functions.columns import as_column, quoted
 from gridlark.operators.execution import MAX_ROWS_PER_TASK
 from gridlark.sources.scratch import materialize
 
@@ -31,38 +31,48 @@ def attach(
     most frequent keys is salted into slices of about ``rows_per_task`` rows. A stream cannot be
     counted beforehand and is not salted; the size of its batches bounds each task instead.
     """
-    if size_in_bytes(lookup) <= broadcast_bytes:
-        return _join(rows, F.broadcast(lookup), keys, how)
+    row_bytes = " + ".join(_bytes_in_memory(quoted(field.name), field.dataType) for field in lookup.schema)
+    null_key = " OR ".join(f"{quoted(key)} IS NULL" for key in keys)
+    size, has_null_keys = lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)", f"any({null_key})").first()
+
+    def join(left: DataFrame, right: DataFrame, on: Sequence[str], kind: str) -> DataFrame:
+        twins = {key: f"_lookup_{key}" for key in on}
+        equals = "<=>" if has_null_keys else "="
+        matches = " AND ".join(f"{quoted(key)} {equals} {quoted(twin)}" for key, twin in twins.items())
+        return left.join(right.withColumnsRenamed(twins), F.expr(matches), kind).drop(*twins.values())
+
+    if size <= broadcast_bytes:
+        return join(rows, F.broadcast(lookup), keys, how)
     if rows.isStreaming:
-        return _join(rows, lookup, keys, how)
-    slices = F.ceil(F.count("*") / rows_per_task).alias("_slices")
-    frequent = rows.groupBy(*keys).agg(slices).where("_slices > 1").orderBy(F.desc("_slices"))
-    hot = F.broadcast(materialize(frequent.limit(SALTED_KEYS)))
-    slice_count = F.coalesce("_slices", F.lit(1))
-    salt = F.pmod(F.xxhash64(*map(as_column, rows.columns)), slice_count)
-    salted = _join(rows, hot, keys, "left").withColumn("_salt", salt).drop("_slices")
-    copies = _join(lookup, hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slice_count - 1)))
-    return _join(salted, copies.drop("_slices").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+        return join(rows, lookup.hint("merge"), keys, how)
+    salted, copies = _salt(rows, lookup, keys, rows_per_task)
+    return join(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def size_in_bytes(rows: DataFrame) -> int:
-    """The size of a table in memory, unlike a file size unaffected by compression."""
-    return rows.agg(F.sum(_value_bytes(F.struct("*"), rows.schema))).first()[0] or 0
+def _salt(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], rows_per_task: int) -> tuple[DataFrame, DataFrame]:
+    """The rows, each with one ``_salt`` of its key, and the lookup rows, repeated for all of them."""
+    key_hash = F.xxhash64(*keys)
+    counted = rows.groupBy(key_hash.alias("_key")).agg(F.ceil(F.count("*") / rows_per_task).alias("_slices"))
+    hot = F.broadcast(materialize(counted.where("_slices > 1").orderBy(F.desc("_slices")).limit(SALTED_KEYS)))
+    slices = F.coalesce("_slices", F.lit(1))
+    one_salt = F.pmod(F.xxhash64(*map(as_column, rows.columns)), slices)
+    every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
+    return tuple(
+        side.join(hot, key_hash == F.col("_key"), "left").withColumn("_salt", salt).drop(*hot.columns)
+        for side, salt in ((rows, one_salt), (lookup, every_salt))
+    )
 
 
-def _value_bytes(value: Column, data_type: DataType) -> Column:
-    word = F.lit(8).cast("bigint")
+def _bytes_in_memory(value: str, data_type: DataType) -> str:
+    """SQL for the size of a value, which unlike a file's size does not depend on compression."""
     if isinstance(data_type, StructType):
-        return sum((_value_bytes(value[field.name], field.dataType) for field in data_type), word)
+        return " + ".join(_bytes_in_memory(f"{value}.{quoted(field.name)}", field.dataType) for field in data_type)
+    if isinstance(data_type, MapType):
+        entry = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+        return _bytes_in_memory(f"map_entries({value})", ArrayType(entry))
     if isinstance(data_type, ArrayType):
-        items = F.aggregate(value, word, lambda size, item: size + _value_bytes(item, data_type.elementType))
-        return F.coalesce(items, word)
+        item = _bytes_in_memory("item", data_type.elementType)
+        return f"coalesce(aggregate({value}, 8L, (so_far, item) -> so_far + {item}), 8L)"
     if isinstance(data_type, (StringType, BinaryType)):
-        return F.coalesce(word + F.octet_length(value), word)
-    return word
-
-
-def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    twins = {key: f"_lookup_{key}" for key in keys}
-    matches = all_of(F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items())
-    return rows.join(lookup.withColumnsRenamed(twins), matches, how).drop(*twins.values())
+        return f"coalesce(8L + octet_length({value}), 8L)"
+    return "8L"

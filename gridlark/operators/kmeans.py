@@ -2,8 +2,9 @@
 
 MLlib runs one start for one k at a time, so an elbow curve of ten starts would scan the table
 thousands of times. Here the starts are seeded on a small weighted sample (a lightweight coreset;
-Bachem, Lucic and Krause, 2018) and compared on all rows in one pass. The best start for each k is
-then refined by Lloyd's algorithm on all rows until hardly any of them changes cluster.
+Bachem, Lucic and Krause, 2018), and the most promising are compared on all rows in one pass. The
+winner for each k is then refined by Lloyd's algorithm on all rows, until hardly any of them
+changes cluster.
 """
 
 from __future__ import annotations
@@ -18,13 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlark.functions.categories import best_label
-from gridlark.operators.execution import cached, task_count
+from gridlark.operators.execution import cached, spread_out
 from gridlark.operators.matrices import reduce_rows
 from gridlark.operators.splits import DEFAULT_SEED
 
 SETTLED_SHARE = 0.004
 
 _SEEDING_POINTS = 4096
+_FINALISTS = 3
 _MAX_PASSES = 300
 _MIN_ROWS_PER_TASK = 20_000
 
@@ -61,14 +63,13 @@ def fit_kmeans(
     # Far-off points are drawn more often, and weigh less for it, so that small groups are not missed.
     chance = F.least(F.lit(1.0), _SEEDING_POINTS / 2 * (1 / size + spread / (total_spread or 1.0)))
     table = rows.select(point, draw, chance.alias("chance"))
-    with cached(table.repartition(task_count(rows, size, _MIN_ROWS_PER_TASK), "draw")) as table:
+    with cached(spread_out(table, size, _MIN_ROWS_PER_TASK)) as table:
         sample, weights = _seeding_sample(table, max(cluster_counts))
         distinct = np.unique(sample, axis=1).shape[1]
-        seeds = [
-            _seed(sample, weights, k, np.random.default_rng([seed, k, start]))
-            for k in sorted({min(k, distinct) for k in cluster_counts})
-            for start in range(starts)
-        ]
+        seeds = []
+        for k in sorted({min(k, distinct) for k in cluster_counts}):
+            tried = [_seed(sample, weights, k, np.random.default_rng([seed, k, start])) for start in range(starts)]
+            seeds += sorted(tried, key=lambda centres: _tally(sample, weights, centres)[:, _COST].sum())[:_FINALISTS]
         points = table.select("point")
         fits = _refine(points, seeds)
         for smaller, k in zip(sorted(fits), sorted(fits)[1:]):

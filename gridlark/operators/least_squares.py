@@ -8,7 +8,7 @@ those merge into the factor of the whole table.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -37,7 +37,7 @@ def fit_least_squares(
     ``weight`` counts that many times. An empty table gives ``None``.
     """
     repeats = F.lit(1.0) if weight is None else weight
-    vectors = rows.select(F.concat(F.array(repeats), predictors, targets).cast("array<double>").alias("row"))
+    vectors = rows.select(F.concat(F.array(repeats), predictors, targets).cast("array<double>"))
     factor = reduce_rows(vectors, _factor_blocks, _merge_factors)
     return None if factor is None else _solve(factor, target_count)
 
@@ -61,9 +61,3 @@ def _solve(factor: np.ndarray, target_count: int) -> LinearFit:
     kept = strengths > _RANK_TOLERANCE * np.abs(predictors).max(initial=0.0)
     coefficients = right[kept].T @ (left[:, kept].T @ targets[1:] / strengths[kept, None])
     return LinearFit((targets[0] - predictors[0] @ coefficients) / factor[0, 0], coefficients.T)
-
-
-def linear_prediction(intercept: float, coefficients: Iterable[float], predictors: Sequence[Column]) -> Column:
-    """The fitted value as a plain expression."""
-    terms = (float(coefficient) * value for coefficient, value in zip(coefficients, predictors, strict=True))
-    return sum(terms, F.lit(float(intercept)))

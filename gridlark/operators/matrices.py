@@ -45,7 +45,7 @@ def reduce_rows(
             return right if left is None else left
         return merge(left, right)
 
-    partials = vectors.mapInArrow(summarize_partition, "summary binary").rdd
+    partials = vectors.toDF("row").mapInArrow(summarize_partition, "summary binary").rdd
     if partials.getNumPartitions() > fan_in:
         return partials.map(lambda row: pickle.loads(row.summary)).treeReduce(merge_present, depth=3)
     return reduce(merge_present, (pickle.loads(row.summary) for row in partials.collect()), None)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlark.functions.columns import ColumnLike, constant_array
-from gridlark.sources.scratch import materialize
+from gridlark.sources.scratch import checkpoint, materialize
 
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
@@ -24,15 +24,18 @@ class Numbered(NamedTuple):
     ranges: int
 
 
-def number_rows(rows: DataFrame, order: Sequence[ColumnLike], name: str, start: int = 0) -> Numbered:
+def number_rows(
+    rows: DataFrame, order: Sequence[ColumnLike], name: str, start: int = 0, keep_sorted: bool = False
+) -> Numbered:
     """Add the column ``name``, which counts from ``start`` without gaps in ``order``.
 
     End ``order`` with a unique column: the range shuffle can then split a run of equal keys, and
     the numbers are the same on every run. Each range numbers its own rows and is stored, which
-    fixes the sampled range bounds; only one count per range is fetched to line them up.
+    fixes the sampled range bounds; only one count per range is fetched to line them up. With
+    ``keep_sorted`` the result stays in order, so that writing it needs no second sort.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    stored = materialize(ranged.withColumn("_slot", F.monotonically_increasing_id()))
+    stored = (checkpoint if keep_sorted else materialize)(ranged.withColumn("_slot", F.monotonically_increasing_id()))
     range_no = F.shiftright("_slot", _PLACE_BITS).cast("int")
     sizes = dict(stored.groupBy(range_no).count().collect())
     ranges = max(sizes, default=0) + 1

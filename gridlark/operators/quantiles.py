@@ -1,39 +1,37 @@
 """Exact and approximate quantiles of groups of any size.
 
 Spark's exact ``percentile`` holds all of a group's distinct values in one task. Here a sketch
-first brackets each wanted rank, and only the values inside the bracket are counted exactly, so
-the input is scanned a few times but never sorted or shuffled as a whole.
+first brackets each wanted rank, and every value outside the brackets is moved onto a bracket's
+end. That keeps the order and hence the quantiles, but leaves few distinct values. The input is
+scanned a few times and never sorted or shuffled as a whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlark.functions.columns import constant_array
 from gridlark.functions.numeric import is_finite
-from gridlark.operators.execution import MAX_ROWS_PER_TASK
 from gridlark.operators.joins import attach
 from gridlark.sources.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
+VALUES_PER_TASK = 250_000
 
-# A sketch misplaces a rank by at most n / SKETCH_ACCURACY, a tenth of the distance between two of
+# A sketch misplaces a rank by at most n / SKETCH_ACCURACY, a fifth of the distance between two of
 # its _CUTS cut points. A bracket keeps one spare cut on each side and spans at most _BRACKET_CUTS.
 SKETCH_ACCURACY = 5_000
-_CUTS = 500
+_CUTS = 1_000
 _BRACKET_CUTS = 5
 
 
-def approximate_quantiles(
-    rows: DataFrame, value: str, keys: Sequence[str], levels: Mapping[str, float]
-) -> DataFrame:
+def approximate_quantiles(rows: DataFrame, value: str, keys: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
     """Like :func:`exact_quantiles` in one pass, each off by at most ``n / SKETCH_ACCURACY`` ranks."""
     estimates = F.percentile_approx("value", list(levels.values()), SKETCH_ACCURACY)
-    named = (estimates[index].alias(name) for index, name in enumerate(levels))
-    return _finite_values(rows, value, keys).groupBy(*keys).agg(F.count("*").alias("n"), *named)
+    return _per_group(_finite_values(rows, value, keys), keys, estimates, levels)
 
 
 def exact_quantiles(
@@ -41,32 +39,23 @@ def exact_quantiles(
     value: str,
     keys: Sequence[str],
     levels: Mapping[str, float],
-    values_per_bracket: int = MAX_ROWS_PER_TASK,
+    values_per_task: int = VALUES_PER_TASK,
 ) -> DataFrame:
     """Per group of at least one key, the count ``n`` of finite values and one column per level.
 
     Level q interpolates linearly at zero-based position ``q * (n - 1)`` of the sorted values.
-    Two scans serve up to 100 million values per group, and each further scan 100 times more.
+    Every sketching scan makes the brackets 200 times narrower, until they are known to hold at
+    most ``values_per_task`` values each.
     """
     values = _finite_values(rows, value, keys)
-    search = [*keys, "n", "level"]
-    sketches = (
-        values.groupBy(*keys)
-        .agg(F.count("*").alias("n"), cut_points(F.col("value")).alias("cuts"))
-        .withColumn("level", F.explode(constant_array(sorted(set(levels.values())), "double")))
-        .withColumns({"low": F.lit(None), "high": F.lit(None), "below": F.lit(0), "inside": F.col("n")})
-    )
-    while True:
-        brackets = materialize(sketches.select(*search, "inside", *_narrowed_bracket()))
-        candidates = attach(values, brackets, keys, "inner").where(F.col("value") <= F.col("high"))
-        if brackets.where(F.col("inside") * (_BRACKET_CUTS / _CUTS) > values_per_bracket).isEmpty():
-            return _interpolate(candidates, keys, levels)
-        inner_value = F.when((F.col("value") > F.col("low")) & (F.col("value") < F.col("high")), F.col("value"))
-        sketches = candidates.groupBy(*search, "low", "high").agg(
-            F.count_if(F.col("value") <= F.col("low")).alias("below"),
-            F.count(inner_value).alias("inside"),
-            cut_points(inner_value).alias("cuts"),
-        )
+    bracketed = values.count()
+    brackets = None
+    while bracketed > values_per_task:
+        brackets = materialize(_narrow(values, keys, sorted(levels.values()), brackets))
+        bracketed = bracketed * _BRACKET_CUTS // _CUTS
+    if brackets is not None:
+        values = attach(values, brackets, keys).withColumn("value", _onto_brackets(len(levels)))
+    return _per_group(values, keys, F.percentile("value", list(levels.values())), levels)
 
 
 def cut_points(value: Column) -> Column:
@@ -76,41 +65,55 @@ def cut_points(value: Column) -> Column:
 
 
 def _finite_values(rows: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
-    return rows.select(*keys, F.col(value).cast("double").alias("value")).where(is_finite("value"))
+    # Adding 0.0 turns -0.0 into 0.0, which percentile would otherwise count as another value.
+    return rows.where(is_finite(value)).select(*keys, (F.col(value) + 0.0).alias("value"))
+
 
+def _per_group(values: DataFrame, keys: Sequence[str], quantiles: Column, levels: Mapping[str, float]) -> DataFrame:
+    named = (quantiles[index].alias(name) for index, name in enumerate(levels))
+    return values.groupBy(*keys).agg(F.count("*").alias("n"), *named)
 
-def _position(level: Column) -> Column:
-    return level * (F.col("n") - 1)
 
+def _narrow(values: DataFrame, keys: Sequence[str], levels: Sequence[float], brackets: DataFrame | None) -> DataFrame:
+    """Per group, the ``brackets`` around each level, from a sketch of what the previous ones hold."""
+    value = F.col("value")
 
-def _narrowed_bracket() -> list[Column]:
-    """New ends for a bracket with ``below`` values up to its low end and ``inside`` between the ends."""
+    def sketch(low: Column, high: Column, up_to_low: Column, inner: Column) -> Column:
+        figures = {"below": F.count_if(up_to_low), "inside": F.count(inner), "cuts": cut_points(inner)}
+        return F.struct(low.alias("low"), high.alias("high"), *(figure.alias(name) for name, figure in figures.items()))
 
+    if brackets is None:
+        sketches = [sketch(F.min(value), F.max(value), F.lit(False), value)] * len(levels)
+    else:
+        values = attach(values, brackets, keys)
+        sketches = [
+            sketch(F.min(low), F.max(high), value <= low, F.when((value > low) & (value < high), value))
+            for low, high in _ends(len(levels))
+        ]
+    sketched = values.groupBy(*keys).agg(F.count("*").alias("n"), F.array(*sketches).alias("sketches"))
+    return sketched.select(*keys, F.zip_with("sketches", constant_array(levels, "double"), _bracket).alias("brackets"))
+
+
+def _bracket(sketch: Column, level: Column) -> Column:
     def end(rank: Column, spare_cuts: int) -> Column:
-        inner_rank = rank - F.col("below")
-        cut = F.floor(F.try_divide(inner_rank + 0.5, F.col("inside")) * _CUTS) + spare_cuts
+        inner_rank = rank - sketch["below"]
+        cut = F.floor(F.try_divide(inner_rank + 0.5, sketch["inside"]) * _CUTS) + spare_cuts
         return (
-            F.when(inner_rank < 0, F.col("low"))
-            .when(inner_rank >= F.col("inside"), F.col("high"))
-            .otherwise(F.get("cuts", F.least(F.greatest(cut, F.lit(0)), F.lit(_CUTS)).cast("int")))
+            F.when(inner_rank < 0, sketch["low"])
+            .when(inner_rank >= sketch["inside"], sketch["high"])
+            .otherwise(F.get(sketch["cuts"], F.least(F.greatest(cut, F.lit(0)), F.lit(_CUTS)).cast("int")))
         )
 
-    position = _position(F.col("level"))
-    return [end(F.floor(position), -1).alias("low"), end(F.ceil(position), 2).alias("high")]
+    position = level * (F.col("n") - 1)
+    return F.struct(end(F.floor(position), -1).alias("low"), end(F.ceil(position), 2).alias("high"))
 
 
-def _interpolate(candidates: DataFrame, keys: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
-    """Read the quantiles off exact counts, with all values below a bracket lumped into its low end."""
-    tallies = candidates.groupBy(*keys, "n", "level", F.greatest("value", "low").alias("value")).count()
-    ascending = Window.partitionBy(*keys, "level").orderBy("value")
-    ranked = tallies.repartition(*keys).withColumn("reached", F.sum("count").over(ascending))
+def _ends(count: int) -> list[tuple[Column, Column]]:
+    return [(F.expr(f"brackets[{index}].low"), F.expr(f"brackets[{index}].high")) for index in range(count)]
 
-    def quantile(level: float) -> Column:
-        position = _position(F.lit(float(level)))
-        lower, upper = (
-            F.min(F.when((F.col("level") == level) & (F.col("reached") > rank), F.col("value")))
-            for rank in (F.floor(position), F.ceil(position))
-        )
-        return lower + (upper - lower) * (position - F.floor(position))
 
-    return ranked.groupBy(*keys, "n").agg(*(quantile(level).alias(name) for name, level in levels.items()))
+def _onto_brackets(count: int) -> Column:
+    """The value itself within a bracket, else the next bracket end above it, else the topmost end."""
+    value, ends = F.col("value"), _ends(count)
+    raised = (F.when(value <= high, F.greatest(value, low)) for low, high in ends)
+    return F.least(*raised, F.greatest(*(high for _, high in ends), F.lit(None)))

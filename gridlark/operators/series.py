@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gridlark.functions.numeric import finite
 from gridlark.functions.statistics import slope
 from gridlark.operators.ordering import number_rows
+from gridlark.sources.scratch import materialize
 
 TRAIN, VALIDATION, TEST, GAP = "train", "validation", "test", "gap"
 FLAT_SLOPE = 1e-9
@@ -80,11 +81,14 @@ def sliding_samples(rows: DataFrame, series: Series, lookback: int, horizon: int
     own_block = F.expr(f"position div {block_size}")
     is_lent = (F.col("position") % block_size < span - 1) & (own_block > 0)
     blocks = F.when(is_lent, F.array(own_block, own_block - 1)).otherwise(F.array(own_block))
-    run = Window.partitionBy("block", *series.keys).orderBy("position").rowsBetween(0, span - 1)
+    in_order = Window.partitionBy("block", *series.keys).orderBy("position")
+    values_so_far = F.count("_value").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    run = F.collect_list("_value").over(in_order.rowsBetween(0, span - 1))
     return (
         numbered.rows.withColumn("block", F.explode(blocks))
-        .withColumns({"_finite": F.count("_value").over(run), "_run": F.collect_list("_value").over(run)})
-        .where(F.col("_finite") == span)
+        .withColumn("_so_far", values_so_far)
+        .withColumns({"_following": F.lead("_so_far", span - 1).over(in_order) - F.col("_so_far"), "_run": run})
+        .where(F.col("_value").isNotNull() & (F.col("_following") == span - 1))
         .select(
             *series.keys,
             *series.order,
@@ -127,7 +131,7 @@ def split_chronologically(
         .when(number <= train_end - gap, TRAIN)
         .otherwise(GAP)
     )
-    placed = samples.withColumn("_place", place).join(offsets, block)
+    placed = samples.withColumn("_place", place).join(materialize(offsets), block)
     return placed.select(
         *samples.columns,
         number.alias("sample_no"),

@@ -166,8 +166,7 @@ def recurrent_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next six pm25 readings expected at every location."""
-    forecasts = forecast.publish_next_readings(_readings(spark, data_dir), _output(spark))
-    return forecasts.select(*LOCATION, "horizon", "last_id", "last_ts", "predicted")
+    return forecast.publish_next_readings(_readings(spark, data_dir), _output(spark))
 
 
 def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:

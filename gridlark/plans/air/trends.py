@@ -43,5 +43,5 @@ def publish_enriched(readings: DataFrame, trends: DataFrame, output: str) -> Dat
     forecast them.
     """
     enriched = attach(readings, trends.select(*LOCATION, "trend"), LOCATION)
-    numbered = number_rows(enriched, [F.asc_nulls_last("ts"), "reading_id"], "row_no", start=1)
-    return store(numbered.rows.orderBy("row_no"), output, "enriched_readings")
+    numbered = number_rows(enriched, [F.asc_nulls_last("ts"), "reading_id"], "row_no", start=1, keep_sorted=True)
+    return store(numbered.rows, output, "enriched_readings")

@@ -27,9 +27,13 @@ class CellFigures:
         self.spark = spark
         self.folder = VersionedFolder(spark, path)
 
+    def exists(self) -> bool:
+        """Whether any figures are stored."""
+        return self.folder.exists()
+
     def start_from(self, history: DataFrame) -> None:
         """Store the figures of raw past observations, unless figures are stored already."""
-        if not self.folder.exists():
+        if not self.exists():
             self._write(_contributions(history), from_records(self.spark, [], "file_id bigint"))
 
     def merge(self, lines: DataFrame) -> None:

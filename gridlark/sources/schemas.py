@@ -67,7 +67,6 @@ _PASSENGERS = _schema(
     cabin=StringType(),
     embarked=StringType(),
 )
-_CSV_LINES = _schema(line_id=LongType(), file_id=LongType(), line_no=IntegerType(), line_text=StringType())
 
 # What each passenger column is called in the header of a CSV file.
 PASSENGER_HEADERS = {
@@ -116,6 +115,9 @@ PASSENGERS_UNLABELLED = Dataset(
     StructType([field for field in _PASSENGERS if field.name != "survived"]),
     PASSENGER_HEADERS,
 )
-TRAFFIC_CSV_LINES = Dataset("traffic_csv_lines", _CSV_LINES)
-AIR_CSV_LINES = Dataset("air_csv_lines", _CSV_LINES)
-PASSENGER_CSV_LINES = Dataset("passenger_csv_lines", _CSV_LINES)
+CSV_LINES = Dataset(
+    "csv_lines", _schema(line_id=LongType(), file_id=LongType(), line_no=IntegerType(), line_text=StringType())
+)
+TRAFFIC_CSV_LINES = Dataset("traffic_csv_lines", CSV_LINES.schema)
+AIR_CSV_LINES = Dataset("air_csv_lines", CSV_LINES.schema)
+PASSENGER_CSV_LINES = Dataset("passenger_csv_lines", CSV_LINES.schema)

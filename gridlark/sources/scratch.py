@@ -63,3 +63,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(rows.sparkSession, "table")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Store a table with its partitions and row order as they are, for training on it."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()

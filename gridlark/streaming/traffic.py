@@ -19,18 +19,19 @@ from gridlark.streaming.jobs import StreamJob, append_to, upsert_to
 def ingest_lines(lines: DataFrame, output: str) -> StreamJob:
     """Parse, clean and enrich arriving CSV lines into the table ``ingested``.
 
-    Clean rows go to its partition ``quarantined=false``. Unreadable and unclean lines go, with
-    their text and a ``reason``, to ``quarantined=true``; both are committed together.
+    Clean rows go to its partition ``outcome=clean``. Unreadable and unclean lines go, with
+    their text and a ``reason``, to ``outcome=quarantined``; both are committed together.
     """
     parsed = parse_by_position(lines, TRAFFIC_OBSERVATIONS)
     judged = with_time_and_cell(parsed).withColumn("reason", F.coalesce("reason", why_unclean(parsed)))
     rejected = F.col("reason").isNotNull()
-    routed = judged.withColumns({"line_text": F.when(rejected, F.col("line_text")), "quarantined": rejected})
+    outcome = F.when(rejected, "quarantined").otherwise("clean")
+    routed = judged.withColumns({"line_text": F.when(rejected, F.col("line_text")), "outcome": outcome})
 
     def clean_rows(stored: DataFrame) -> DataFrame:
-        return stored.where("NOT quarantined").select("line_id", *VALUE_COLUMNS, "day_of_week", "rush_hour", *CELL)
+        return stored.where("outcome = 'clean'").select("line_id", *VALUE_COLUMNS, "day_of_week", "rush_hour", *CELL)
 
-    return append_to(routed, output, "ingested", partition_by=["quarantined"]).viewed_as(clean_rows)
+    return append_to(routed, output, "ingested", partition_by=["outcome"]).viewed_as(clean_rows)
 
 
 def congestion_map(observations: DataFrame, output: str) -> StreamJob:
