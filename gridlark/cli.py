@@ -20,7 +20,7 @@ from gridlark.plans.traffic.refresh import CellFigures
 from gridlark.session import build_session
 from gridlark.sources import schemas
 from gridlark.sources.csv_files import export_csv, read_lines
-from gridlark.sources.csv_lines import infer_file_schemas, load_parsed, parse_by_header
+from gridlark.sources.csv_lines import infer_file_schemas, last_line_id, load_parsed, parse_by_header
 from gridlark.sources.readers import is_csv, read_input, read_stream
 from gridlark.sources.tables import Table, store
 from gridlark.streaming import air, passengers, traffic
@@ -45,8 +45,10 @@ _MODEL_STREAMS = {
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
-def _lines(spark: SparkSession, location: str) -> DataFrame:
-    return read_lines(spark, location) if is_csv(spark, location) else read_input(spark, location, schemas.CSV_LINES)
+def _lines(spark: SparkSession, location: str, after_id: int = 0) -> DataFrame:
+    if is_csv(spark, location):
+        return read_lines(spark, location, after_id)
+    return read_input(spark, location, schemas.CSV_LINES)
 
 
 def _traffic(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -92,12 +94,14 @@ def _fit_preparation(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     """Forecast the next six pm25 readings of every location."""
-    publish_next_readings(read_input(spark, args.readings, schemas.AIR_READINGS), args.output, LEARNERS[args.forecaster])
+    readings = read_input(spark, args.readings, schemas.AIR_READINGS)
+    publish_next_readings(readings, args.output, LEARNERS[args.forecaster])
 
 
 def _load_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add CSV deliveries to a typed table and quarantine their unreadable lines."""
-    load_parsed(parse_by_header(_lines(spark, args.deliveries), _DELIVERIES[args.kind]), args.output)
+    lines = _lines(spark, args.deliveries, last_line_id(spark, args.output))
+    load_parsed(parse_by_header(lines, _DELIVERIES[args.kind]), args.output)
 
 
 def _infer_schemas(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -173,7 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, "source")
     stream.add_argument("job", choices=_STREAMS | _MODEL_STREAMS)
     stream.add_argument("--model", metavar="LOCATION", help="where the model was saved, if not in the output")
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; by default catch up and stop")
+    stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; without it, catch up and stop")
     stream.add_argument("--files-per-batch", type=int, metavar="N")
     return parser
 

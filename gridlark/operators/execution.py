@@ -19,6 +19,11 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return found
 
 
+def has_more_rows(rows: DataFrame, limit: int) -> bool:
+    """Whether a table has more than ``limit`` rows; reads only as many partitions as it takes."""
+    return bool(rows.select().offset(limit).take(1))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a table cached inside the block. Partitions of a lost executor are recomputed."""

@@ -14,7 +14,7 @@ from gridlark.operators.cleaning import present
 from gridlark.operators.execution import MAX_ROWS_PER_TASK
 from gridlark.operators.joins import attach
 from gridlark.operators.ordering import number_rows
-from gridlark.operators.quantiles import SKETCH_ACCURACY, exact_quantiles
+from gridlark.operators.quantiles import SKETCH_ACCURACY, exact_quantiles, for_sketching
 from gridlark.sources.scratch import materialize
 
 
@@ -73,7 +73,7 @@ def sketch_quantiles(rows: DataFrame, columns: Sequence[str], levels: Sequence[f
         return {"n": F.count(value), "estimates": F.percentile_approx(value, list(levels), SKETCH_ACCURACY)}
 
     return (
-        _per_column(rows, columns, figures)
+        _per_column(for_sketching(rows), columns, figures)
         .select("*", F.posexplode(F.lit(list(levels))).alias("index", "q"))
         .select("column_name", "q", "n", F.get("estimates", "index").alias("estimate"))
     )

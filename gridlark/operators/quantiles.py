@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gridlark.functions.columns import constant_array
 from gridlark.functions.numeric import is_finite
+from gridlark.operators.execution import has_more_rows
 from gridlark.operators.joins import attach
 from gridlark.sources.scratch import materialize
 
@@ -26,6 +27,7 @@ VALUES_PER_TASK = 250_000
 SKETCH_ACCURACY = 5_000
 _CUTS = 1_000
 _BRACKET_CUTS = 5
+_MAX_PARTIAL_SKETCHES = 16_384
 
 
 def approximate_quantiles(rows: DataFrame, value: str, keys: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
@@ -48,16 +50,20 @@ def exact_quantiles(
     most ``values_per_task`` values each.
     """
     values = _finite_values(rows, value, keys)
-    bracketed = values.count()
-    brackets = None
-    while bracketed > values_per_task:
-        brackets = materialize(_narrow(values, keys, sorted(levels.values()), brackets))
-        bracketed = bracketed * _BRACKET_CUTS // _CUTS
-    if brackets is not None:
+    if has_more_rows(values, values_per_task):
+        brackets = _narrow(values, keys, list(levels.values()), None)
+        bracketed = brackets.agg(F.max("n")).first()[0]
+        while (bracketed := bracketed * _BRACKET_CUTS // _CUTS) > values_per_task:
+            brackets = _narrow(values, keys, list(levels.values()), brackets)
         values = attach(values, brackets, keys).withColumn("value", _onto_brackets(len(levels)))
     return _per_group(values, keys, F.percentile("value", list(levels.values())), levels)
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """All rows in a bounded number of partitions, since one task merges a group's partial sketches."""
+    return rows.coalesce(_MAX_PARTIAL_SKETCHES)
+
+
 def cut_points(value: Column) -> Column:
     """Aggregate: ascending values, from minimum to maximum, that cut a group into near-equal parts."""
     fractions = constant_array((index / _CUTS for index in range(_CUTS + 1)), "double")
@@ -66,7 +72,7 @@ def cut_points(value: Column) -> Column:
 
 def _finite_values(rows: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
     # Adding 0.0 turns -0.0 into 0.0, which percentile would otherwise count as another value.
-    return rows.where(is_finite(value)).select(*keys, (F.col(value) + 0.0).alias("value"))
+    return for_sketching(rows.where(is_finite(value)).select(*keys, (F.col(value) + 0.0).alias("value")))
 
 
 def _per_group(values: DataFrame, keys: Sequence[str], quantiles: Column, levels: Mapping[str, float]) -> DataFrame:
@@ -91,7 +97,8 @@ def _narrow(values: DataFrame, keys: Sequence[str], levels: Sequence[float], bra
             for low, high in _ends(len(levels))
         ]
     sketched = values.groupBy(*keys).agg(F.count("*").alias("n"), F.array(*sketches).alias("sketches"))
-    return sketched.select(*keys, F.zip_with("sketches", constant_array(levels, "double"), _bracket).alias("brackets"))
+    narrowed = F.zip_with("sketches", constant_array(levels, "double"), _bracket)
+    return materialize(sketched.select(*keys, "n", narrowed.alias("brackets")))
 
 
 def _bracket(sketch: Column, level: Column) -> Column:

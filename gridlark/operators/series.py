@@ -114,6 +114,7 @@ def split_chronologically(
     last ``gap`` samples before each boundary can be marked as belonging to neither.
     """
     block = ["block", *series.keys]
+    # This window sees one count per block, and the blocks are a few per shuffle partition.
     whole = Window.partitionBy(*series.keys)
     blocks = samples.groupBy(*block).count()
     offsets = blocks.select(

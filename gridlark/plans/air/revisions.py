@@ -11,6 +11,8 @@ from gridlark.plans.air.trends import location_trends
 from gridlark.sources.scratch import materialize
 from gridlark.sources.tables import KeyedTable
 
+_TREND_COLUMNS = (*LOCATION, "readings", "old_trend", "trend")
+
 
 def newer_versions(revisions: DataFrame, stored: DataFrame) -> DataFrame:
     """The highest revision of each reading, unless ``stored`` has that one or a later one."""
@@ -61,7 +63,7 @@ class RevisedTrends:
         """Store the trends of the original readings, unless trends are stored already."""
         if not self.trends.exists():
             original = location_trends(self.readings)
-            self.trends.upsert(original.select(*LOCATION, "readings", F.col("trend").alias("old_trend"), "trend"))
+            self.trends.upsert(original.withColumn("old_trend", F.col("trend")).select(*_TREND_COLUMNS))
 
     def apply(self, revisions: DataFrame) -> None:
         """Recompute the locations that a delivery's readings leave or reach, and only those."""
@@ -78,7 +80,7 @@ class RevisedTrends:
 
         before = trends_at_touched(self.readings).select(*LOCATION, F.col("trend").alias("old_trend"))
         after = trends_at_touched(with_versions(self.readings, with_versions(applied, changes)))
-        updated = materialize(after.join(before, list(LOCATION), "left").select(*LOCATION, "readings", "old_trend", "trend"))
+        updated = materialize(after.join(before, list(LOCATION), "left").select(*_TREND_COLUMNS))
         # Trends go first: after a stop between the two writes, the same changes are found again.
         self.trends.upsert(updated, deleted=touched.join(updated, list(LOCATION), "left_anti"))
         self.applied.upsert(changes)

@@ -101,6 +101,7 @@ LOCATION_SAMPLES = f"{_PER_LOCATION} SELECT start_id, x_coord, y_coord, start_ts
 LOCATION_SPLIT = f"{_PER_LOCATION} SELECT start_id, x_coord, y_coord, sample_no, split_name FROM samples"
 
 PERSISTENCE_ERRORS = f"""{_PER_LOCATION},
-errors AS (SELECT unnest(range(1, 7)) AS step, unnest(targets) - inputs[24] AS miss FROM samples WHERE split_name = 'test')
+errors AS (
+    SELECT unnest(range(1, 7)) AS step, unnest(targets) - inputs[24] AS miss FROM samples WHERE split_name = 'test')
 SELECT horizon::INTEGER AS horizon, count(miss) AS pairs, sqrt(avg(miss * miss)) AS rmse
 FROM range(7) horizons(horizon) LEFT JOIN errors ON horizon IN (0, step) GROUP BY ALL"""

@@ -56,5 +56,6 @@ def with_features(passengers: DataFrame) -> DataFrame:
 
 def combine(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
     """Stack both lists by column name; ``labelled`` tells them apart."""
-    known, unknown = (rows.select(F.lit(flag).alias("labelled"), "*") for rows, flag in [(labelled, True), (unlabelled, False)])
+    known = labelled.select(F.lit(True).alias("labelled"), "*")
+    unknown = unlabelled.select(F.lit(False).alias("labelled"), "*")
     return known.unionByName(unknown, allowMissingColumns=True)

@@ -140,5 +140,6 @@ def publish_port_dummies(passengers: DataFrame, output: str) -> DataFrame:
     """
     names = dummy_names(PORT_PREFIX, distinct_levels(passengers, ["embarked"])["embarked"])
     wide = store(with_dummies(passengers, "embarked", names), output, "port_dummies")
-    flags = F.array(*(F.struct(F.lit(f"{PORT_PREFIX}_{port}"), as_column(name).alias("flag")) for port, name in names.items()))
-    return wide.select("labelled", "passenger_id", F.inline(flags.cast("array<struct<dummy: string, flag: int>>")))
+    pairs = (F.struct(F.lit(f"{PORT_PREFIX}_{port}"), as_column(name).alias("flag")) for port, name in names.items())
+    flags = F.array(*pairs).cast("array<struct<dummy: string, flag: int>>")
+    return wide.select("labelled", "passenger_id", F.inline(flags))

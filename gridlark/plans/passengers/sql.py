@@ -91,7 +91,8 @@ _FENCED = f"""{_EVERYONE},
 fenced AS (
     SELECT *, q1 - 1.5e0 * (q3 - q1) AS low_fence, q3 + 1.5e0 * (q3 - q1) AS high_fence
     FROM (SELECT passenger_id, pclass, survived, fare_per_person, quantile_cont(fare_per_person, 0.25e0) OVER box AS q1,
-                 quantile_cont(fare_per_person, 0.5e0) OVER box AS q2, quantile_cont(fare_per_person, 0.75e0) OVER box AS q3
+                 quantile_cont(fare_per_person, 0.5e0) OVER box AS q2,
+                 quantile_cont(fare_per_person, 0.75e0) OVER box AS q3
           FROM featured WHERE labelled AND fare_per_person IS NOT NULL
           WINDOW box AS (PARTITION BY pclass, survived)))"""
 
@@ -138,8 +139,10 @@ WITH scores AS (SELECT survived, avg(survived) OVER (PARTITION BY sex, pclass) A
 SELECT *, coalesce((tp + tn) / nullif(tp + fp + fn + tn, 0), 0) AS accuracy,
        coalesce(tp / nullif(tp + fp, 0), 0) AS precision_score, coalesce(tp / nullif(tp + fn, 0), 0) AS recall_score,
        coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1_score, (SELECT auc FROM {_auc("scores")}) AS auc
-FROM (SELECT count(*) FILTER (survived = 1 AND score > 0.5) AS tp, count(*) FILTER (survived = 0 AND score > 0.5) AS fp,
-             count(*) FILTER (survived = 1 AND score <= 0.5) AS fn, count(*) FILTER (survived = 0 AND score <= 0.5) AS tn
+FROM (SELECT count(*) FILTER (survived = 1 AND score > 0.5) AS tp,
+             count(*) FILTER (survived = 0 AND score > 0.5) AS fp,
+             count(*) FILTER (survived = 1 AND score <= 0.5) AS fn,
+             count(*) FILTER (survived = 0 AND score <= 0.5) AS tn
       FROM scores)"""
 
 FEATURE_AUC = _EVERYONE + " UNION ALL ".join(

@@ -66,17 +66,19 @@ def fit_model(training: DataFrame, trees: int = TREES, seed: int = DEFAULT_SEED)
     return Pipeline(stages=stages).fit(training)
 
 
-def train(observations: DataFrame, output: str, trees: int = TREES, seed: int = DEFAULT_SEED) -> DataFrame:
+def train(
+    observations: DataFrame, output: str, trees: int = TREES, seed: int = DEFAULT_SEED
+) -> tuple[PipelineModel, DataFrame]:
     """Fit the model on four fifths of the clean observations and save it in ``output``.
 
     The large-vehicle ratios are saved beside it, since scoring new observations needs them.
-    Returns the observations with their features and ``is_test``.
+    Returns the model and the observations with their features and ``is_test``.
     """
     ratios = store(large_vehicle_ratios(observations), output, "large_vehicle_ratios")
     examples = materialize(with_features(with_holdout(observations, seed), ratios))
     model = fit_model(examples.where(~F.col("is_test")), trees, seed)
     save_model(observations.sparkSession, model, f"{output}/density_model")
-    return examples
+    return model, examples
 
 
 def saved_model(spark: SparkSession, model_folder: str) -> PipelineModel:

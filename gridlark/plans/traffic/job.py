@@ -29,7 +29,7 @@ def run(
     """
     raw = read_input(spark, source, TRAFFIC_OBSERVATIONS)
     scored = with_severity(clean(raw))
-    examples, clusters, _ = run_together(
+    (model, examples), clusters, _ = run_together(
         spark,
         [
             lambda: density_model.train(scored, output, trees, seed),
@@ -37,7 +37,6 @@ def run(
             lambda: _publish_raw_profile(raw, output),
         ],
     )
-    model = density_model.saved_model(spark, output)
     analysed = density_model.predict(model, clusters.assign(examples))
     held_out_only = F.when(F.col("is_test"), F.col("predicted"))
     observations = store(analysed.withColumn("predicted", held_out_only), output, "observations")

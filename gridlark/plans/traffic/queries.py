@@ -212,17 +212,15 @@ def approximate_speed_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def density_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The density model's prediction for every clean observation, held out or not."""
-    output = _output(spark)
-    examples = density_model.train(_clean(spark, data_dir), output)
-    predictions = density_model.predict(density_model.saved_model(spark, output), examples)
+    predictions = density_model.predict(*density_model.train(_clean(spark, data_dir), _output(spark)))
     return predictions.select("obs_id", F.col("traffic_density").alias("actual"), "is_test", "predicted")
 
 
 def density_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The density model's confusion matrix and per-class scores on its held-out rows."""
     output = _output(spark)
-    held_out = density_model.train(_clean(spark, data_dir), output).where("is_test")
-    predictions = density_model.predict(density_model.saved_model(spark, output), held_out)
+    model, examples = density_model.train(_clean(spark, data_dir), output)
+    predictions = density_model.predict(model, examples.where("is_test"))
     return density_model.publish_evaluation(predictions, output).select(
         "actual", "as_low", "as_medium", "as_high", "support", *CLASS_SCORES, "accuracy"
     )
@@ -230,9 +228,7 @@ def density_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def what_if_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted density for a central rush hour, a far Sunday afternoon and a near late night."""
-    observations, output = _clean(spark, data_dir), _output(spark)
-    density_model.train(observations, output)
-    return density_model.what_if(density_model.saved_model(spark, output), observations)
+    return density_model.what_if(*density_model.train(_clean(spark, data_dir), _output(spark)))
 
 
 def new_point_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,9 +240,9 @@ def new_point_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def congestion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole traffic job and return its findings for every clean observation."""
-    return job.run(spark, table_path(data_dir, TRAFFIC_OBSERVATIONS), _output(spark)).select(
-        "obs_id", "traffic_density", "rush_hour", "large_vehicle_ratio", "severity", "cluster_id", "is_test", "predicted"
-    )
+    observations = job.run(spark, table_path(data_dir, TRAFFIC_OBSERVATIONS), _output(spark))
+    findings = ["rush_hour", "large_vehicle_ratio", "severity", "cluster_id", "is_test", "predicted"]
+    return observations.select("obs_id", "traffic_density", *findings)
 
 
 # Streams, run until they have caught up with the table

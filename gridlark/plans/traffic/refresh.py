@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlark.operators.joins import attach
 from gridlark.plans.traffic.cleaning import VALUE_COLUMNS, clean, density_code
 from gridlark.plans.traffic.features import CELL, is_high_density, severity_score, with_time_and_cell
 from gridlark.sources.csv_lines import parse_by_position
@@ -42,7 +43,7 @@ class CellFigures:
         new_files = materialize(lines.select("file_id").distinct().join(known_files, "file_id", "left_anti"))
         if new_files.isEmpty():
             return
-        parsed = parse_by_position(lines.join(new_files, "file_id", "left_semi"), TRAFFIC_OBSERVATIONS)
+        parsed = parse_by_position(attach(lines, new_files, ["file_id"], "inner"), TRAFFIC_OBSERVATIONS)
         delivered = _contributions(materialize(parsed.select(*VALUE_COLUMNS)))
         self._write(self._read("cells").unionByName(delivered), known_files.union(new_files))
 

@@ -22,7 +22,8 @@ scored AS (
 
 
 _CLEAN = _with_clean_rows("traffic_observations")
-_CELL_COUNTS = "cell_x, cell_y, count(*) AS observations, sum(is_high)::BIGINT AS high_count, avg(is_high) AS congestion_share"
+_CELL_COUNTS = """cell_x, cell_y, count(*) AS observations, sum(is_high)::BIGINT AS high_count,
+    avg(is_high) AS congestion_share"""
 
 CSV_LOAD = sql_parts.csv_load(
     "traffic_csv_lines",

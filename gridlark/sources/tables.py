@@ -18,6 +18,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridlark.operators.joins import attach
 from gridlark.session import run_together
 from gridlark.sources.filesystem import Location
 
@@ -89,9 +90,13 @@ class Table(VersionedFolder):
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def add_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append the rows whose keys are not stored yet, so that a rerun adds nothing twice."""
+        """Append the rows whose keys are not stored yet, so that a rerun adds nothing twice.
+
+        Name the coarsest key first: only stored rows that share it with a new row are shuffled.
+        """
         if self.exists():
-            rows = rows.join(self.read().select(*keys), list(keys), "left_anti").select(*rows.columns)
+            related = attach(self.read().select(*keys), rows.select(keys[0]).distinct(), keys[:1], "inner")
+            rows = rows.join(related, list(keys), "left_anti").select(*rows.columns)
         with self.new_version(full=False) as path:
             rows.write.parquet(path)
 

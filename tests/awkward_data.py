@@ -93,7 +93,8 @@ def air_readings() -> list[tuple]:
 
     def station(x: float | None, y: float | None, count: int, level: float, minutes: int = 60) -> list[tuple]:
         return [
-            (START + timedelta(minutes=step * minutes // 60 * 60), x, y, round(level + 9 * math.sin(step / 4) + draw.random(), 2))
+            (START + timedelta(minutes=step * minutes // 60 * 60), x, y)
+            + (round(level + 9 * math.sin(step / 4) + draw.random(), 2),)
             + tuple(draw.choice([NAN, INF, None, *[draw.uniform(0, 30)] * 20]) for _ in range(3))
             for step in range(count)
         ]
@@ -188,8 +189,9 @@ TRAFFIC_FILES = [
         " ",
     ],
 ]
+AIR_HEADER = "timestamp,x_coord,y_coord,pm25,temperature,humidity,wind_speed"
 AIR_FILES = [
-    ["timestamp,x_coord,y_coord,pm25,temperature,humidity,wind_speed", "3/10/2024 2:15,1,2,-3,4,500,6", ",,,,,,", "1,2"],
+    [AIR_HEADER, "3/10/2024 2:15,1,2,-3,4,500,6", ",,,,,,", "1,2"],
     ['pm25,battery,"x_coord",pm25,Humidity', "1.5,flat,2,oops,wet", "oops,1,2,3,4"],
     [None, "1,2,3"],
     ['pm25,"x_coord', "1,2"],

@@ -126,10 +126,8 @@ def linear_forecasts(data_dir: str, per_location: bool = True) -> pd.DataFrame:
     training = samples.split_name == "train"
     intercepts, coefficients = least_squares(inputs[training], targets[training])
     predicted = inputs @ coefficients + intercepts
-    steps = [
-        samples.assign(horizon=step + 1, actual=targets[:, step], predicted=predicted[:, step], last_input=inputs[:, -1])
-        for step in range(6)
-    ]
+    samples["last_input"] = inputs[:, -1]
+    steps = [samples.assign(horizon=at + 1, actual=targets[:, at], predicted=predicted[:, at]) for at in range(6)]
     return pd.concat(steps, ignore_index=True)
 
 

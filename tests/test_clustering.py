@@ -67,7 +67,8 @@ def test_components_of_a_chain_a_star_and_a_loop(table, small_graph_edges):
 def test_kmeans_finds_blobs_and_a_few_far_points(table):
     random = np.random.default_rng(8)
     sizes = {-6: 9000, 0: 6000, 6: 5000, 900: 3}
-    points = brute_force.standardize(np.vstack([random.normal(centre, 0.5, (size, 2)) for centre, size in sizes.items()]))
+    blobs = [random.normal(centre, 0.5, (size, 2)) for centre, size in sizes.items()]
+    points = brute_force.standardize(np.vstack(blobs))
     rows, axes = as_table(table, points)
     fits = fit_kmeans(rows, "id", axes, [1, 4])
     found = rows.orderBy("id").select(nearest_centre(axes, fits[4].centres)).toArrow()[0].to_numpy()

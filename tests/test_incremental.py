@@ -87,7 +87,9 @@ def test_a_file_delivered_again_counts_once(spark, awkward_dir, output):
         pytest.param(air.location_trends, schemas.AIR_READINGS, air_sql.TRENDS_WITH_LAST_READING, id="trends"),
     ],
 )
-def test_a_stream_takes_late_rows_and_replays_a_batch_harmlessly(spark, awkward_dir, tmp_path, output, define, dataset, statement):
+def test_a_stream_takes_late_rows_and_replays_a_batch_harmlessly(
+    spark, awkward_dir, tmp_path, output, define, dataset, statement
+):
     (rows,) = (rows for known, rows in awkward_data.tables() if known is dataset)
     shuffled, inbox = random.Random(3).sample(rows, len(rows)), tmp_path / "inbox"
 

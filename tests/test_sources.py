@@ -24,7 +24,7 @@ TRAFFIC = schemas.TRAFFIC_OBSERVATIONS
 RECORD = "3/5/2024 7:04,1,2,Car,NA,Low"
 PARSED = (datetime(2024, 3, 5, 7, 4), 1.0, 2.0, "Car", None, "Low")
 
-few_examples = settings(max_examples=4, deadline=None, database=None, derandomize=True, suppress_health_check=HealthCheck)
+few_examples = settings(max_examples=4, deadline=None, derandomize=True, suppress_health_check=HealthCheck)
 
 
 def texts(alphabet):
@@ -36,7 +36,8 @@ def texts(alphabet):
 def test_fields_written_by_a_csv_writer_are_read_back(table, names):
     written = io.StringIO()
     csv.writer(written).writerows([("Name", "Cabin"), *((name, name[::-1]) for name in names)])
-    parsed = parse_by_header(table(lines([written.getvalue().split("\r\n")]), schemas.CSV_LINES.schema), schemas.PASSENGERS_LABELLED)
+    delivery = table(lines([written.getvalue().split("\r\n")]), schemas.CSV_LINES.schema)
+    parsed = parse_by_header(delivery, schemas.PASSENGERS_LABELLED)
     assert parsed.orderBy("line_id").select("full_name", "cabin").collect() == [(name, name[::-1]) for name in names]
 
 
@@ -68,7 +69,8 @@ def test_lines_are_numbered_across_file_splits(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert [row.line_id for row in found] == list(range(1, 504))
-    assert [(row.line_no, row.line_text) for row in found] == [line for text in contents.values() for line in enumerate(text, 1)]
+    expected = [line for text in contents.values() for line in enumerate(text, 1)]
+    assert [(row.line_no, row.line_text) for row in found] == expected
 
 
 def test_loading_again_adds_only_new_lines(spark, table, output):

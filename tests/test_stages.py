@@ -79,7 +79,11 @@ def test_saved_fills_apply_to_new_rows(spark, table, output):
     new = table([(1, "b", math.inf, None), (2, None, None, math.nan), (9, "z", 1.0, 2.0)], schema)
     assert_same_rows(
         load_model(spark, output).transform(new),
-        [(1, "b", 15, 13, True, True, False), (2, "b", None, 5, True, False, True), (9, "z", 1, 2, False, False, False)],
+        [
+            (1, "b", 15, 13, True, True, False),
+            (2, "b", None, 5, True, False, True),
+            (9, "z", 1, 2, False, False, False),
+        ],
     )
 
 

@@ -76,6 +76,12 @@ def test_a_forest_does_not_depend_on_how_rows_are_stored(encoded):
     assert probabilities(encoded) == probabilities(encoded.repartition(7, "a"))
 
 
+def test_trees_of_unlimited_depth_stay_bounded(encoded):
+    unlimited = forest("coin", 2, UNLIMITED_DEPTH, 2)
+    assert min(tree.numNodes for tree in unlimited.fit(encoded).trees) > 100
+    assert max(tree.numNodes for tree in unlimited.fit(encoded, {unlimited.max_leaves: 10}).trees) < 20
+
+
 @pytest.mark.parametrize(("condition", "probability"), [("label = 0", 0.0), ("label = 1", 1.0), ("false", 0.5)])
 def test_a_forest_scores_after_seeing_one_class_or_none(encoded, condition, probability):
     scores = score(forest("label", 3, 2, 2).fit(encoded.where(condition)), encoded)
@@ -84,7 +90,8 @@ def test_a_forest_scores_after_seeing_one_class_or_none(encoded, condition, prob
 
 def test_boosting_separates_three_classes_and_weighs_repeats(table):
     outcomes = {0.0: "xxxxy", 1.0: "yyyyyyxz", 2.0: "zzzxy"}
-    rows = table([(a, 0.0, label) for a, labels in outcomes.items() for label in labels], "a double, b double, c string")
+    points = [(a, 0.0, label) for a, labels in outcomes.items() for label in labels]
+    rows = table(points, "a double, b double, c string")
     encoded = ENCODER.fit(rows).transform(rows)
     booster = BoostedClassifier(label="c", classes=list("xyz"), trees=3, max_depth=2, learning_rate=0.1, seed=1)
     assert dict(booster.fit(encoded).transform(encoded).select("a", "predicted").collect()) == {0: "x", 1: "y", 2: "z"}
