@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import count, product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from gridlark.operators.components import connected_components
 from gridlark.operators.joins import attach
 from gridlark.operators.ordering import number_rows
+from gridlark.session import run_together
 from gridlark.sources.scratch import materialize
 
 NOISE = -1
@@ -43,8 +45,10 @@ def dbscan(
     dense_node = F.when(F.col("size") >= min_points, F.col("first_id"))
     cells = materialize(grid.boxes(points, ["cell"]).withColumn("dense_node", dense_node))
 
-    contacts = _loner_contacts(points, cells, grid, min_points)
-    components = _core_components(points, cells, contacts, grid)
+    contacts, pairs = run_together(
+        rows.sparkSession, [lambda: _loner_contacts(points, cells, grid, min_points), lambda: _dense_pairs(cells, grid)]
+    )
+    components = _core_components(points, pairs, contacts, grid)
     labels = materialize(_label_nodes(components, contacts)).withColumnRenamed("node", "_node")
 
     nodes = attach(located, cells.select("cell", "dense_node").toDF("_cell", "_node"), ["_cell"])
@@ -127,11 +131,15 @@ def _loner_contacts(points: DataFrame, cells: DataFrame, grid: _Grid, min_points
     return materialize(contacts.select("loner", is_core.alias("is_core"), "node"))
 
 
-def _core_components(points: DataFrame, cells: DataFrame, contacts: DataFrame, grid: _Grid) -> DataFrame:
-    """The ``component`` of every core ``node``: a dense cell or a core loner, named by its lowest id."""
+def _dense_pairs(cells: DataFrame, grid: _Grid) -> DataFrame:
+    """The pairs of dense cells ``(a, b)`` that may touch, each cell with itself included."""
     dense = cells.where(F.col("dense_node").isNotNull()).select("cell", "dense_node", "cell", "box")
     one, other = (dense.toDF("cell", side, f"cell_{side}", f"box_{side}") for side in "ab")
-    pairs = materialize(grid.compare(grid.nearby_cells(one, one_way=True).join(other, "cell")))
+    return materialize(grid.compare(grid.nearby_cells(one, one_way=True).join(other, "cell")))
+
+
+def _core_components(points: DataFrame, pairs: DataFrame, contacts: DataFrame, grid: _Grid) -> DataFrame:
+    """The ``component`` of every core ``node``: a dense cell or a core loner, named by its lowest id."""
     non_core = contacts.where("loner = node AND NOT is_core").select("node")
     loner_links = contacts.where("is_core").join(non_core, "node", "left_anti").select("loner", "node")
     components = connected_components(pairs.where("linked").select("a", "b").union(loner_links))
@@ -144,17 +152,20 @@ def _core_components(points: DataFrame, cells: DataFrame, contacts: DataFrame, g
         .where("component_a != component_b")
         .select(F.col("component_a").alias("a"), F.col("component_b").alias("b"), "cell_a", "cell_b")
     )
-    merges = connected_components(_links_by_subdivision(points, materialize(unclear), grid))
+    links = _links_by_subdivision(points, materialize(unclear), grid)
+    if not links:
+        return components
+    merges = connected_components(reduce(DataFrame.union, links))
     merged = attach(components, merges.toDF("component", "merged_into"), ["component"])
     return merged.select("node", F.coalesce("merged_into", "component").alias("component"))
 
 
-def _links_by_subdivision(points: DataFrame, unclear: DataFrame, grid: _Grid) -> DataFrame:
-    """Which pairs of components ``(a, b)`` touch in their unclear pairs of cells.
+def _links_by_subdivision(points: DataFrame, unclear: DataFrame, grid: _Grid) -> list[DataFrame]:
+    """Per subdivision, the pairs of components ``(a, b)`` found to touch in their unclear cells.
 
     Boxes shrink towards single points, for which both of the tests in ``compare`` agree.
     """
-    links = unclear.select("a", "b").limit(0)
+    links = []
     for level in count(1):
         if unclear.isEmpty():
             break
@@ -169,8 +180,8 @@ def _links_by_subdivision(points: DataFrame, unclear: DataFrame, grid: _Grid) ->
         for side in "ab":
             pairs = pairs.join(parts.toDF(f"parent_{side}", f"cell_{side}", f"box_{side}"), f"parent_{side}")
         pairs = materialize(grid.compare(pairs))
-        found = pairs.where("linked").select("a", "b").distinct()
-        links, unclear = links.union(found), pairs.join(found, ["a", "b"], "left_anti")
+        links.append(pairs.where("linked").select("a", "b").distinct())
+        unclear = pairs.join(links[-1], ["a", "b"], "left_anti")
     return links
 
 

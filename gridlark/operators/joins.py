@@ -26,10 +26,10 @@ def attach(
 ) -> DataFrame:
     """Left or inner join of ``rows`` with a ``lookup`` that has few rows per key; null keys match.
 
-    The lookup is measured first, so pass one that is stored. If it fits ``broadcast_bytes`` it
-    is broadcast and ``rows`` is not shuffled. Otherwise both sides are shuffled, and each of the
-    most frequent keys is salted into slices of about ``rows_per_task`` rows. A stream cannot be
-    counted beforehand and is not salted; the size of its batches bounds each task instead.
+    The lookup is computed once more to measure it, so store it first if it is costly. If it fits
+    ``broadcast_bytes`` it is broadcast and ``rows`` is not shuffled. Otherwise both sides are
+    shuffled, and each of the most frequent keys is salted into slices of about ``rows_per_task``
+    rows. A stream cannot be counted beforehand; the size of its batches bounds each task instead.
     """
     row_bytes = " + ".join(_bytes_in_memory(quoted(field.name), field.dataType) for field in lookup.schema)
     null_key = " OR ".join(f"{quoted(key)} IS NULL" for key in keys)
@@ -51,7 +51,8 @@ def attach(
 
 def _salt(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], rows_per_task: int) -> tuple[DataFrame, DataFrame]:
     """The rows, each with one ``_salt`` of its key, and the lookup rows, repeated for all of them."""
-    key_hash = F.xxhash64(*keys)
+    # A hash depends on the type, so both sides hash their keys as the same one.
+    key_hash = F.xxhash64(*(as_column(key).try_cast(rows.schema[key].dataType) for key in keys))
     counted = rows.groupBy(key_hash.alias("_key")).agg(F.ceil(F.count("*") / rows_per_task).alias("_slices"))
     hot = F.broadcast(materialize(counted.where("_slices > 1").orderBy(F.desc("_slices")).limit(SALTED_KEYS)))
     slices = F.coalesce("_slices", F.lit(1))

@@ -33,7 +33,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def run_together(
-    spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 8
+    spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 10
 ) -> list[Result]:
     """Submit independent Spark actions side by side and return their results in order.
 

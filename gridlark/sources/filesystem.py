@@ -26,17 +26,10 @@ class Location:
         system, path = self._resolve()
         return system.isFile(path)
 
-    def names(self) -> list[str]:
-        """Sorted names of the entries of a folder; none if it does not exist."""
-        system, path = self._resolve()
-        if not system.isDirectory(path):
-            return []
-        return sorted(status.getPath().getName() for status in system.listStatus(path))
-
-    def has_match(self) -> bool:
-        """Whether the path, read as a glob pattern, matches anything."""
-        system, path = self._resolve()
-        return bool(system.globStatus(path))
+    def names(self, pattern: str) -> list[str]:
+        """Sorted names of a folder's entries that match a glob pattern; none if there is no folder."""
+        system, path = (self / pattern)._resolve()
+        return sorted(status.getPath().getName() for status in system.globStatus(path) or ())
 
     def touch(self) -> None:
         """Create an empty file; fail if it exists."""

@@ -51,7 +51,7 @@ def stream_table(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFr
 
 def is_csv(spark: SparkSession, location: str) -> bool:
     """Whether a location names CSV files, compressed or not, or a folder that holds some."""
-    return bool(re.search(r"\.csv(\.\w+)?/?$", location)) or (Location(spark, location) / "*.csv*").has_match()
+    return bool(re.search(r"\.csv(\.\w+)?/?$", location) or Location(spark, location).names("*.csv*"))
 
 
 def read_input(spark: SparkSession, location: str, dataset: Dataset) -> DataFrame:

@@ -23,7 +23,7 @@ from gridlark.session import run_together
 from gridlark.sources.filesystem import Location
 
 _MARKER = "_COMMITTED"
-_VERSION_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|part)(?:-(?P<token>.+))?")
+_VERSION = re.compile(r"(?P<number>\d{8})-(?P<kind>full|part)(?:-(?P<token>.+))?")
 
 
 class Version(NamedTuple):
@@ -42,7 +42,7 @@ class VersionedFolder:
         self.location = Location(spark, path)
 
     def _attempts(self) -> list[re.Match]:
-        return [found for name in self.location.names() if (found := _VERSION_NAME.fullmatch(name))]
+        return [found for name in self.location.names("[0-9]*-{full,part}*") if (found := _VERSION.fullmatch(name))]
 
     def versions(self) -> list[Version]:
         """The finished writes that make up the current content, oldest first."""

@@ -24,7 +24,7 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["left", "inner"])
 @pytest.mark.parametrize("names", [{0: "hot", 4: "cold"}, {0: "hot", None: "unknown"}])
 def test_broadcast_and_salted_joins_agree(table, skewed, how, names):
-    lookup = table(names.items(), "key bigint, name string")
+    lookup = table(names.items(), "key int, name string")
     expected = [(*row, names.get(row.key)) for row in skewed.collect() if how == "left" or row.key in names]
     assert_same_rows(attach(skewed, lookup, ["key"], how), expected)
     assert_same_rows(attach(skewed, lookup, ["key"], how, broadcast_bytes=0, rows_per_task=10), expected)

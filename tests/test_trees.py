@@ -9,7 +9,15 @@ from pytest import approx
 
 from gridlark.operators.boosting import BoostedClassifier
 from gridlark.operators.encoding import FeatureAssembler
-from gridlark.operators.forest import UNLIMITED_DEPTH, Forest, ForestSetting, out_of_fold_scores, score
+from gridlark.operators.forest import (
+    UNLIMITED_DEPTH,
+    Forest,
+    ForestSetting,
+    grow_forest,
+    out_of_fold_scores,
+    score,
+    training_examples,
+)
 from gridlark.operators.forest_search import best_setting, cut_off_votes, search_forests
 
 ENCODER = FeatureAssembler(numeric=["a", "b"], categorical=[])
@@ -77,9 +85,9 @@ def test_a_forest_does_not_depend_on_how_rows_are_stored(encoded):
 
 
 def test_trees_of_unlimited_depth_stay_bounded(encoded):
-    unlimited = forest("coin", 2, UNLIMITED_DEPTH, 2)
-    assert min(tree.numNodes for tree in unlimited.fit(encoded).trees) > 100
-    assert max(tree.numNodes for tree in unlimited.fit(encoded, {unlimited.max_leaves: 10}).trees) < 20
+    examples, unlimited = training_examples(encoded, "id", "coin", 600), ForestSetting(2, UNLIMITED_DEPTH, 2)
+    assert min(tree.numNodes for tree in grow_forest(examples, unlimited, 1).trees) > 100
+    assert max(tree.numNodes for tree in grow_forest(examples, unlimited, 1, max_leaves=10).trees) < 20
 
 
 @pytest.mark.parametrize(("condition", "probability"), [("label = 0", 0.0), ("label = 1", 1.0), ("false", 0.5)])
