@@ -110,7 +110,7 @@ def _infer_schemas(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _export_csv(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Export a table that a batch job has stored as CSV files."""
+    """Export a table that a job has stored as CSV files."""
     export_csv(Table(spark, args.table).read(), args.output)
 
 

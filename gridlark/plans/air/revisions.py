@@ -9,7 +9,7 @@ from gridlark.operators.joins import attach
 from gridlark.plans.air.series import BY_LOCATION, LOCATION, members
 from gridlark.plans.air.trends import location_trends
 from gridlark.sources.scratch import materialize
-from gridlark.sources.tables import KeyedTable
+from gridlark.sources.tables import Table
 
 _TREND_COLUMNS = (*LOCATION, "readings", "old_trend", "trend")
 
@@ -31,16 +31,16 @@ class RevisedReadings:
     """The stored air table. Deliveries may repeat or come in any order."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, ["reading_id"])
+        self.table = Table(spark, path)
 
     def start_from(self, readings: DataFrame) -> None:
         """Store the original readings as revision 0, unless the table exists already."""
         if not self.table.exists():
-            self.table.upsert(readings.select("reading_id", F.lit(0).alias("revision"), *readings.columns[1:]))
+            self.table.replace(readings.select("reading_id", F.lit(0).alias("revision"), *readings.columns[1:]))
 
     def apply(self, revisions: DataFrame) -> None:
         """Upsert a delivery of revisions; only the rows that change are written."""
-        self.table.upsert(newer_versions(revisions, self.table.read()))
+        self.table.upsert(newer_versions(revisions, self.table.read()), ["reading_id"])
 
     def read(self) -> DataFrame:
         """The current version of every reading."""
@@ -56,14 +56,14 @@ class RevisedTrends:
 
     def __init__(self, readings: DataFrame, path: str):
         self.readings = readings
-        self.trends = KeyedTable(readings.sparkSession, f"{path}/trends", LOCATION)
-        self.applied = KeyedTable(readings.sparkSession, f"{path}/applied_revisions", ["reading_id"])
+        self.trends = Table(readings.sparkSession, f"{path}/trends")
+        self.applied = Table(readings.sparkSession, f"{path}/applied_revisions")
 
     def start(self) -> None:
         """Store the trends of the original readings, unless trends are stored already."""
         if not self.trends.exists():
             original = location_trends(self.readings)
-            self.trends.upsert(original.withColumn("old_trend", F.col("trend")).select(*_TREND_COLUMNS))
+            self.trends.replace(original.withColumn("old_trend", F.col("trend")).select(*_TREND_COLUMNS))
 
     def apply(self, revisions: DataFrame) -> None:
         """Recompute the locations that a delivery's readings leave or reach, and only those."""
@@ -82,8 +82,8 @@ class RevisedTrends:
         after = trends_at_touched(with_versions(self.readings, with_versions(applied, changes)))
         updated = materialize(after.join(before, list(LOCATION), "left").select(*_TREND_COLUMNS))
         # Trends go first: after a stop between the two writes, the same changes are found again.
-        self.trends.upsert(updated, deleted=touched.join(updated, list(LOCATION), "left_anti"))
-        self.applied.upsert(changes)
+        self.trends.upsert(updated, LOCATION, deleted=touched.join(updated, list(LOCATION), "left_anti"))
+        self.applied.upsert(changes, ["reading_id"])
 
     def read(self) -> DataFrame:
         """Every location's current number of readings, original trend and current trend."""

@@ -12,6 +12,7 @@ from gridlark.plans.air.series import BY_LOCATION, LOCATION, members
 from gridlark.sources.tables import store
 
 TREND_READINGS = 24
+TREND_COLUMNS = (*LOCATION, "readings", "last_id", "last_ts", "trend")
 
 
 def location_tails(readings: DataFrame, length: int = TREND_READINGS) -> DataFrame:
@@ -25,15 +26,15 @@ def with_last_reading(recent: DataFrame) -> DataFrame:
     return recent.withColumns({"last_id": last["reading_id"], "last_ts": last["ts"]})
 
 
-def trends_of(recent: DataFrame) -> DataFrame:
-    """The ``trend`` of each location tail: the slope of pm25 per reading, ignoring time gaps."""
-    trend = tail_trend(BY_LOCATION, TREND_READINGS).alias("trend")
-    return with_last_reading(recent).select(*LOCATION, F.col("size").alias("readings"), "last_id", "last_ts", trend)
+def with_trend(recent: DataFrame) -> DataFrame:
+    """Add the ``TREND_COLUMNS`` to location tails. ``trend`` is the slope of pm25 per reading."""
+    figures = {"readings": F.col("size"), "trend": tail_trend(BY_LOCATION, TREND_READINGS)}
+    return with_last_reading(recent).withColumns(figures)
 
 
 def location_trends(readings: DataFrame) -> DataFrame:
-    """The trend of every location; null unless its last 24 readings all have a pm25 value."""
-    return trends_of(location_tails(readings))
+    """The trend of every location, ignoring time gaps; null unless its last 24 readings all have pm25."""
+    return with_trend(location_tails(readings)).select(*TREND_COLUMNS)
 
 
 def publish_enriched(readings: DataFrame, trends: DataFrame, output: str) -> DataFrame:

@@ -60,7 +60,7 @@ class CellFigures:
         )
 
     def _read(self, part: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder.paths()[-1]}/{part}")
+        return self.spark.read.parquet(f"{self.folder.newest_path()}/{part}")
 
     def _write(self, contributions: DataFrame, files: DataFrame) -> None:
         totals = [*(F.sum(name).alias(name) for name in _SUMS), F.max("top_speed").alias("top_speed")]

@@ -7,6 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlark.functions.csv_fields import EXPORTED
 from gridlark.sources.csv_files import read_lines
 from gridlark.sources.csv_lines import OK, files_lacking_columns, parse_by_header
 from gridlark.sources.filesystem import Location
@@ -57,16 +58,13 @@ def is_csv(spark: SparkSession, location: str) -> bool:
 def read_input(spark: SparkSession, location: str, dataset: Dataset) -> DataFrame:
     """A job's input, checked against its declared schema.
 
-    ``location`` names headed CSV files, Parquet files, a table stored by another job, or, as
-    ``table:NAME``, a catalog table. Anything unreadable raises instead of being skipped.
+    ``location`` names headed CSV files, Parquet files, what another job has stored or exported,
+    or, as ``table:NAME``, a catalog table. Anything unreadable raises instead of being skipped.
     """
     if location.startswith(CATALOG_PREFIX):
         rows = spark.read.table(location.removeprefix(CATALOG_PREFIX))
-    elif is_csv(spark, location):
-        rows = _read_csv(spark, location, dataset)
     else:
-        stored = Table(spark, location)
-        rows = stored.read() if stored.exists() else spark.read.parquet(location)
+        rows = _read_files(spark, location, dataset)
     id_column = dataset.schema.names[0]
     if id_column not in rows.columns:
         rows = rows.withColumnRenamed("line_id", id_column)
@@ -76,6 +74,14 @@ def read_input(spark: SparkSession, location: str, dataset: Dataset) -> DataFram
     return rows.to(dataset.schema)
 
 
+def _read_files(spark: SparkSession, location: str, dataset: Dataset) -> DataFrame:
+    stored = Table(spark, location)
+    files = stored.newest_path() if stored.exists() else location
+    if is_csv(spark, files):
+        return _read_csv(spark, files, dataset)
+    return stored.read() if stored.exists() else spark.read.parquet(location)
+
+
 def _read_csv(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     lines = read_lines(spark, path)
 
@@ -84,7 +90,7 @@ def _read_csv(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
 
     if incomplete := files_lacking_columns(lines, dataset).first():
         raise UnreadableInput(f"{file_named(incomplete.file_id)} lacks the columns {', '.join(incomplete.absent)}")
-    parsed = materialize(parse_by_header(lines, dataset).drop("line_text"))
+    parsed = materialize(parse_by_header(lines, dataset, EXPORTED).drop("line_text"))
     if bad := parsed.where(F.col("status") != OK).orderBy("line_id").first():
         raise UnreadableInput(f"{file_named(bad.file_id)}, line {bad.line_no}: {bad.reason}")
     return parsed

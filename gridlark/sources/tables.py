@@ -1,9 +1,9 @@
 """Stored results that survive failed and repeated runs.
 
-Every write goes to a new numbered subfolder and counts only once a marker file is in it. A job
-that stops half-way therefore changes nothing, a reader never sees a partial result, and nothing
-is ever deleted. Subfolders before the newest ``full`` one are no longer read and may be expired
-by the storage's retention policy. Each location takes one writer at a time.
+Every write goes to a new numbered subfolder and counts only once a marker file is in it. A write
+that stops half-way therefore changes nothing, a reader never sees a partial table, and nothing
+is ever deleted. Subfolders before the newest finished ``full`` one are no longer read and may be
+expired by the storage's retention policy. Each location takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -22,15 +23,17 @@ from gridlark.operators.joins import attach
 from gridlark.session import run_together
 from gridlark.sources.filesystem import Location
 
+FULL, APPEND, UPSERT = "full", "append", "upsert"
+
 _MARKER = "_COMMITTED"
-_VERSION = re.compile(r"(?P<number>\d{8})-(?P<kind>full|part)(?:-(?P<token>.+))?")
+_VERSION = re.compile(rf"(?P<number>\d{{8}})-(?P<kind>{FULL}|{APPEND}|{UPSERT})(?:-(?P<token>.+))?")
 
 
 class Version(NamedTuple):
-    """One finished write: everything (``full``) or an addition to what came before."""
+    """One finished write: the whole content, or a change to what came before."""
 
     path: str
-    full: bool
+    kind: str
     token: str | None
 
 
@@ -42,7 +45,7 @@ class VersionedFolder:
         self.location = Location(spark, path)
 
     def _attempts(self) -> list[re.Match]:
-        return [found for name in self.location.names("[0-9]*-{full,part}*") if (found := _VERSION.fullmatch(name))]
+        return [found for name in self.location.names("[0-9]*-*") if (found := _VERSION.fullmatch(name))]
 
     def versions(self) -> list[Version]:
         """The finished writes that make up the current content, oldest first."""
@@ -50,8 +53,8 @@ class VersionedFolder:
         for attempt in reversed(self._attempts()):
             folder = self.location / attempt.string
             if (folder / _MARKER).is_file():
-                live.append(Version(folder.path, attempt["kind"] == "full", attempt["token"]))
-                if live[-1].full:
+                live.append(Version(folder.path, attempt["kind"], attempt["token"]))
+                if attempt["kind"] == FULL:
                     break
         return live[::-1]
 
@@ -59,35 +62,51 @@ class VersionedFolder:
         """Whether any write has finished."""
         return bool(self.versions())
 
-    def paths(self) -> list[str]:
-        """The subfolders to read; fails if no write has finished."""
+    def newest_path(self) -> str:
+        """The subfolder of the last finished write; fails if there is none."""
+        return self._existing_versions()[-1].path
+
+    def _existing_versions(self) -> list[Version]:
         versions = self.versions()
         if not versions:
             raise FileNotFoundError(f"nothing has been stored at {self.location.path}")
-        return [version.path for version in versions]
+        return versions
 
     @contextmanager
-    def new_version(self, full: bool = True, token: str | None = None) -> Iterator[str]:
+    def new_version(self, kind: str = FULL, token: str | None = None) -> Iterator[str]:
         """Yield a fresh path to write to, and publish it if the block succeeds."""
         number = max((int(attempt["number"]) for attempt in self._attempts()), default=0) + 1
-        name = f"{number:08d}-{'full' if full else 'part'}"
-        folder = self.location / (f"{name}-{token}" if token else name)
+        folder = self.location / (f"{number:08d}-{kind}" + (f"-{token}" if token else ""))
         yield folder.path
         (folder / _MARKER).touch()
 
 
 class Table(VersionedFolder):
-    """A Parquet table that is replaced as a whole or grows by new rows."""
+    """A Parquet table that can be replaced, appended to, or changed by key.
+
+    An upsert writes only the changed rows, and reading lays them over what came before. Every
+    ``compact_every`` writes they are folded into a new full version.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 16):
+        super().__init__(spark, path)
+        self.compact_every = compact_every
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned frame."""
-        return self.spark.read.parquet(*self.paths())
+        rows = None
+        for are_upserts, run in groupby(self._existing_versions(), lambda version: version.kind == UPSERT):
+            paths = [version.path for version in run]
+            if are_upserts:
+                rows = _overlay(rows, [self.spark.read.parquet(path) for path in paths])
+            else:
+                added = self.spark.read.parquet(*paths)
+                rows = added if rows is None else rows.unionByName(added)
+        return rows
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content and return the stored copy."""
-        with self.new_version() as path:
-            rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(self._write(rows, FULL))
 
     def add_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose keys are not stored yet, so that a rerun adds nothing twice.
@@ -97,29 +116,12 @@ class Table(VersionedFolder):
         if self.exists():
             related = attach(self.read().select(*keys), rows.select(keys[0]).distinct(), keys[:1], "inner")
             rows = rows.join(related, list(keys), "left_anti").select(*rows.columns)
-        with self.new_version(full=False) as path:
-            rows.write.parquet(path)
-
-
-class KeyedTable(VersionedFolder):
-    """A Parquet table with one row per non-null key, changed by upserts.
+        self._write(rows, APPEND)
 
-    An upsert writes only the changed rows, and reading lays them over the last full version.
-    Every ``compact_every`` writes they are folded into a new full version.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 16):
-        super().__init__(spark, path)
-        self.keys = list(keys)
-        self.compact_every = compact_every
-
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not change the returned frame."""
-        base, *changes = (self.spark.read.parquet(path) for path in self.paths())
-        return self._overlay(base, changes)
-
-    def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, token: str | None = None) -> bool:
-        """Insert or replace ``rows`` and drop the keys in ``deleted``, all in one step.
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], deleted: DataFrame | None = None, token: str | None = None
+    ) -> bool:
+        """Insert or replace ``rows`` by their unique, non-null ``keys`` and drop the ``deleted`` keys at once.
 
         A write is skipped if the previous one carried the same ``token``, which makes replaying
         a stream's last batch harmless. Returns whether anything was written.
@@ -129,28 +131,32 @@ class KeyedTable(VersionedFolder):
             return False
         changes = rows.withColumn("_deleted", F.lit(False))
         if deleted is not None:
-            tombstones = deleted.select(*self.keys, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(tombstones, allowMissingColumns=True)
+            changes = changes.unionByName(deleted.selectExpr(*keys, "true AS _deleted"), allowMissingColumns=True)
+        # The keys are kept in the schema, so that a reader need not know them.
+        changes = changes.withMetadata("_deleted", {"keys": list(keys)})
         if not versions:
-            content, full = rows, True
+            self._write(rows, FULL, token)
         elif len(versions) >= self.compact_every:
-            content, full = self._overlay(self.read(), [changes]), True
+            self._write(_overlay(self.read(), [changes]), FULL, token)
         else:
-            content, full = changes, False
-        with self.new_version(full, token) as path:
-            content.write.parquet(path)
+            self._write(changes, UPSERT, token)
         return True
 
-    def _overlay(self, base: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
-        if not changes:
-            return base
-        numbered = (change.withColumn("_write", F.lit(number)) for number, change in enumerate(changes))
-        changed = newest = reduce(DataFrame.unionByName, numbered)
-        if len(changes) > 1:
-            recency = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_write")))
-            newest = changed.withColumn("_recency", recency).where("_recency = 1")
-        untouched = base.join(changed.select(*self.keys), self.keys, "left_anti")
-        return newest.where(~F.col("_deleted")).select(*base.columns).unionByName(untouched)
+    def _write(self, rows: DataFrame, kind: str, token: str | None = None) -> str:
+        with self.new_version(kind, token) as path:
+            rows.write.parquet(path)
+        return path
+
+
+def _overlay(base: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
+    keys = changes[0].schema["_deleted"].metadata["keys"]
+    numbered = (change.withColumn("_write", F.lit(number)) for number, change in enumerate(changes))
+    changed = newest = reduce(DataFrame.unionByName, numbered)
+    if len(changes) > 1:
+        recency = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_write")))
+        newest = changed.withColumn("_recency", recency).where("_recency = 1")
+    untouched = base.join(changed.select(*keys), keys, "left_anti")
+    return newest.where(~F.col("_deleted")).select(*base.columns).unionByName(untouched)
 
 
 def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -176,4 +182,4 @@ def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
     """The model most recently published by :func:`save_model`."""
-    return PipelineModel.read().session(spark).load(VersionedFolder(spark, path).paths()[-1])
+    return PipelineModel.read().session(spark).load(VersionedFolder(spark, path).newest_path())

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from gridlark.operators.series import extend_tails
 from gridlark.plans.air.indices import measured, risk_figures
 from gridlark.plans.air.series import BY_LOCATION, LOCATION
-from gridlark.plans.air.trends import TREND_READINGS, location_tails, trends_of
-from gridlark.sources.tables import KeyedTable
+from gridlark.plans.air.trends import TREND_COLUMNS, TREND_READINGS, location_tails, with_trend
+from gridlark.sources.tables import Table
 from gridlark.streaming.jobs import StreamJob, upsert_to
 
 
@@ -22,15 +22,18 @@ def daily_risk(readings: DataFrame, output: str) -> StreamJob:
 
 
 def location_trends(readings: DataFrame, output: str) -> StreamJob:
-    """Keep each location's trend current, whatever order its readings arrive in.
+    """Keep ``location_trends`` current, whatever order the readings arrive in.
 
-    The table ``location_tails`` holds each location's latest 24 readings and is the job's only
-    state. A batch is cut down to such tails before the shuffle, whereas a stateful function
-    would be handed all new readings of a busy location in one task.
+    The table also holds each location's latest 24 readings, which is the job's only state. A
+    batch is cut down to such tails before the shuffle, whereas a stateful function would be
+    handed all new readings of a busy location in one task.
     """
 
-    def changed_tails(batch: DataFrame, table: KeyedTable) -> DataFrame:
-        arrived = location_tails(batch)
-        return extend_tails(arrived, table.read(), BY_LOCATION, TREND_READINGS) if table.exists() else arrived
+    def changed_locations(batch: DataFrame, table: Table) -> DataFrame:
+        recent = location_tails(batch)
+        if table.exists():
+            recent = extend_tails(recent, table.read(), BY_LOCATION, TREND_READINGS)
+        return with_trend(recent)
 
-    return upsert_to(readings, output, "location_tails", LOCATION, changed_tails).viewed_as(trends_of)
+    job = upsert_to(readings, output, "location_trends", LOCATION, changed_locations)
+    return job.viewed_as(lambda stored: stored.select(*TREND_COLUMNS))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gridlark.sources.records import from_records
-from gridlark.sources.tables import KeyedTable
+from gridlark.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -53,19 +53,19 @@ def upsert_to(
     output: str,
     name: str,
     keys: Sequence[str],
-    changes: Callable[[DataFrame, KeyedTable], DataFrame] = lambda batch, table: batch,
+    changes: Callable[[DataFrame, Table], DataFrame] = lambda batch, table: batch,
 ) -> StreamJob:
     """Upsert each batch's updated rows, or the ``changes`` made of them, into the table ``name``."""
     spark, path = stream.sparkSession, f"{output}/{name}"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table = KeyedTable(batch.sparkSession, path, keys)
-        if not table.upsert(changes(batch, table), token=f"batch{batch_id}"):
+        table = Table(batch.sparkSession, path)
+        if not table.upsert(changes(batch, table), keys, token=f"batch{batch_id}"):
             # Aggregation state is committed only as the batch is consumed, even a replayed one.
             batch.write.format("noop").mode("append").save()
 
     def read() -> DataFrame:
-        table = KeyedTable(spark, path, keys)
+        table = Table(spark, path)
         return table.read() if table.exists() else changes(from_records(spark, [], stream.schema), table)
 
     return StreamJob(_writer(stream, output, name).outputMode("update").foreachBatch(write_batch), read)

@@ -4,10 +4,11 @@ import pytest
 
 from gridlark.cli import main
 from gridlark.plans.air import sql as air_sql
-from gridlark.plans.air.series import LOCATION
 from gridlark.plans.traffic import sql as traffic_sql
 from gridlark.sources.csv_files import read_export
-from gridlark.sources.tables import KeyedTable, read_stored
+from gridlark.sources.readers import read_input
+from gridlark.sources.schemas import AIR_READINGS
+from gridlark.sources.tables import read_stored
 from tests import laws
 from tests.awkward_data import TRAFFIC_FILES
 from tests.compare import assert_same_rows, assert_same_table, run_sql
@@ -52,8 +53,9 @@ def test_refresh_cells(spark, run, awkward_dir, output):
 
 def test_revise_air(spark, run, awkward_dir, output):
     run("revise-air --readings {data}/air_readings.parquet --revisions {data}/air_revisions.parquet")
-    trends = KeyedTable(spark, f"{output}/trends", LOCATION).read()
-    assert_same_table(trends.toArrow(), run_sql(awkward_dir, air_sql.REVISED_TRENDS))
+    assert_same_table(read_stored(spark, output, "trends").toArrow(), run_sql(awkward_dir, air_sql.REVISED_TRENDS))
+    next_input = read_input(spark, f"{output}/readings", AIR_READINGS).toArrow()
+    assert_same_table(next_input, run_sql(awkward_dir, air_sql.REVISED_READINGS).drop_columns("revision"))
 
 
 def test_stream_with_saved_fills(spark, run, awkward_dir, output):

@@ -59,10 +59,10 @@ def test_trends_are_rewritten_only_where_revisions_touch(spark, awkward_dir, out
     with stopped_before_publishing("applied_revisions"):
         stored.apply(deliveries[1])
     stored.apply(deliveries[1])
-    writes = stored.trends.paths()
+    last_write = stored.trends.newest_path()
     stored.apply(deliveries[0])
-    assert stored.trends.paths() == writes
-    assert sorted(spark.read.parquet(writes[-1]).select("x_coord", "readings").collect()) == [(3.0, None), (4.0, 1)]
+    assert stored.trends.newest_path() == last_write
+    assert sorted(spark.read.parquet(last_write).select("x_coord", "readings").collect()) == [(3.0, None), (4.0, 1)]
     assert_same_table(stored.read().toArrow(), run_sql(awkward_dir, air_sql.REVISED_TRENDS))
 
 

@@ -16,7 +16,7 @@ from gridlark.sources.csv_files import export_csv, read_export, read_lines
 from gridlark.sources.csv_lines import load_parsed, parse_by_header, parse_by_position
 from gridlark.sources.readers import UnreadableInput, read_input, read_table
 from gridlark.sources.scratch import local_fallback, materialize
-from gridlark.sources.tables import KeyedTable, Table, VersionedFolder, read_stored
+from gridlark.sources.tables import Table, VersionedFolder, read_stored
 from tests.awkward_data import TRAFFIC_FILES, TRAFFIC_HEADER, lines
 from tests.compare import assert_same_rows
 
@@ -54,7 +54,7 @@ def test_an_export_reads_back_without_loss(spark, table, tmp_path_factory, value
 def test_an_export_replaces_the_last_one_and_suits_other_readers(spark, table, output):
     for name in ["earlier", ' Quorn, "Abe"\n']:
         export_csv(table([(1, name), (2, "")], "id int, name string").coalesce(1), output)
-    (file,) = Path(*VersionedFolder(spark, output).paths()).glob("*.csv")
+    (file,) = Path(VersionedFolder(spark, output).newest_path()).glob("*.csv")
     with file.open(newline="") as exported:
         assert list(csv.reader(exported, strict=True)) == [["id", "name"], ["1", name], ["2", ""]]
 
@@ -90,6 +90,19 @@ def test_csv_input_is_matched_by_each_header_and_numbered(spark, tmp_path):
     assert_same_rows(read_input(spark, str(tmp_path), TRAFFIC), [(2, *PARSED), (4, *PARSED)])
 
 
+def test_csv_input_may_be_written_as_common_tools_do(spark, tmp_path):
+    times = ["2024-03-05T07:04:00.000", "2024-03-05 07:04", "03/05/2024 07:04:00"]
+    records = [f"{time},1.0,2,Car,{missing},Low" for time, missing in zip(times, ["nan", "NULL", "-inf"])]
+    (tmp_path / "a.csv").write_text("\n".join([TRAFFIC_HEADER, *records]))
+    assert read_input(spark, str(tmp_path), TRAFFIC).drop("obs_id").collect() == [PARSED] * 3
+
+
+def test_an_export_is_valid_input_down_to_the_microsecond(spark, table, output):
+    values = (datetime(2024, 3, 10, 2, 30, 0, 123456), 0.1 + 0.2, 1e-7, ' "Car", ', None, "Low")
+    export_csv(table([(1, *values)], TRAFFIC.schema).withColumnsRenamed(TRAFFIC.csv_headers), output)
+    assert read_input(spark, output, TRAFFIC).drop("obs_id").collect() == [values]
+
+
 @pytest.mark.parametrize(
     ("content", "complaint"),
     [
@@ -130,12 +143,12 @@ def test_a_failed_write_leaves_a_table_as_it_was(spark, output):
 
 
 def test_upserts_and_deletes_survive_compaction(spark, table, output):
-    stored, expected = KeyedTable(spark, output, ["key"], compact_every=3), {}
+    stored, expected = Table(spark, output, compact_every=3), {}
     steps = [({1: "a", 2: "b"}, []), ({2: None, 3: "c"}, [1]), ({1: "back"}, [3]), ({4: "d"}, [2]), ({}, [9])]
     for number, (changed, deleted) in enumerate(steps):
         rows = table(changed.items(), "key int, value string")
-        assert stored.upsert(rows, table(zip(deleted), "key int"), token=f"step{number}")
-        assert not stored.upsert(table([(7, "replayed")], rows.schema), token=f"step{number}")
+        assert stored.upsert(rows, ["key"], table(zip(deleted), "key int"), token=f"step{number}")
+        assert not stored.upsert(table([(7, "replayed")], rows.schema), ["key"], token=f"step{number}")
         expected = {key: value for key, value in (expected | changed).items() if key not in deleted}
         assert_same_rows(stored.read(), expected.items())
         assert len(stored.versions()) <= 3
