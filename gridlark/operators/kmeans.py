@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -72,7 +73,7 @@ def fit_kmeans(
             seeds += sorted(tried, key=lambda centres: _tally(sample, weights, centres)[:, _COST].sum())[:_FINALISTS]
         points = table.select("point")
         fits = _refine(points, seeds)
-        for smaller, k in zip(sorted(fits), sorted(fits)[1:]):
+        for smaller, k in pairwise(sorted(fits)):
             if fits[k].inertia > fits[smaller].inertia:
                 grown = _add_centres(fits[smaller].centres, sample, weights, k, np.random.default_rng(seed))
                 fits |= _refine(points, [grown])
@@ -90,22 +91,22 @@ def nearest_centre(axes: Sequence[str], centres: np.ndarray) -> Column:
 
 
 def _refine(points: DataFrame, starts: Sequence[np.ndarray]) -> dict[int, Clustering]:
-    """Run Lloyd's algorithm on all rows, keeping the cheapest start for each k after the first pass."""
-    fits: dict[int, Clustering] = {}
-    running = [(centres, None) for centres in starts]
+    """Run Lloyd's algorithm on all rows from the cheapest of the ``starts``, sorted by k, for each k."""
+    compared = zip(starts, _tally_table(points, [(centres, None) for centres in starts]))
+    rivals_by_k = groupby(compared, key=lambda start: len(start[0]))
+    moving = [min(rivals, key=lambda start: start[1][:, _COST].sum()) for _, rivals in rivals_by_k]
+    fits = {}
     for _ in range(_MAX_PASSES):
-        tallies = _tally_table(points, running)
-        cheapest_last = sorted(zip(running, tallies), key=lambda run: -run[1][:, _COST].sum())
-        running = []
-        for (centres, previous), tally in {len(run[1]): run for run in cheapest_last}.values():
+        steps = [(_means(tally, centres), centres) for centres, tally in moving]
+        moving = []
+        for (means, centres), tally in zip(steps, _tally_table(points, steps)):
             totals = tally.sum(axis=0)
-            if previous is not None:
-                # `centres` are the means of the clusters around `previous`, so those are handed out.
-                order = np.lexsort(centres.round(9).T[::-1])
-                fits[len(centres)] = Clustering(previous[order], int(totals[_SIZE]), float(totals[_COST]))
-            if previous is None or totals[_MOVED] > SETTLED_SHARE * totals[_SIZE]:
-                running.append((_means(tally, centres), centres))
-        if not running:
+            # Only for the clusters around `centres` is it known how many rows lie nearer another mean.
+            by_mean = np.lexsort(means.round(9).T[::-1])
+            fits[len(means)] = Clustering(centres[by_mean], int(totals[_SIZE]), float(totals[_COST]))
+            if totals[_MOVED] > SETTLED_SHARE * totals[_SIZE]:
+                moving.append((means, tally))
+        if not moving:
             break
     return fits
 

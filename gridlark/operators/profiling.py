@@ -14,7 +14,8 @@ from gridlark.operators.cleaning import present
 from gridlark.operators.execution import MAX_ROWS_PER_TASK
 from gridlark.operators.joins import attach
 from gridlark.operators.ordering import number_rows
-from gridlark.operators.quantiles import SKETCH_ACCURACY, exact_quantiles, for_sketching
+from gridlark.operators.quantiles import exact_quantiles, quantile_estimates
+from gridlark.sources.records import from_records
 from gridlark.sources.scratch import materialize
 
 
@@ -67,15 +68,12 @@ def describe(rows: DataFrame, columns: Sequence[str], levels: Mapping[str, float
 
 def sketch_quantiles(rows: DataFrame, columns: Sequence[str], levels: Sequence[float]) -> DataFrame:
     """One-pass ``estimate`` of each quantile ``q`` of each column, with the exact count ``n``."""
-
-    def figures(name: str) -> dict[str, Column]:
-        value = finite(F.col(name).cast("double"))
-        return {"n": F.count(value), "estimates": F.percentile_approx(value, list(levels), SKETCH_ACCURACY)}
-
+    stacked = rows.unpivot([], list(columns), "column_name", "value")
+    wanted = [(name, index, level) for name in columns for index, level in enumerate(levels)]
     return (
-        _per_column(for_sketching(rows), columns, figures)
-        .select("*", F.posexplode(F.lit(list(levels))).alias("index", "q"))
-        .select("column_name", "q", "n", F.get("estimates", "index").alias("estimate"))
+        from_records(rows.sparkSession, wanted, "column_name string, index int, q double")
+        .join(quantile_estimates(stacked, "value", ["column_name"], levels), "column_name", "left")
+        .select("column_name", "q", F.coalesce("n", F.lit(0)).alias("n"), F.get("estimates", "index").alias("estimate"))
     )
 
 

@@ -1,16 +1,15 @@
 """Exact and approximate quantiles of groups of any size.
 
-Spark's exact ``percentile`` holds all of a group's distinct values in one task. Here a sketch
-first brackets each wanted rank, and every value outside the brackets is moved onto a bracket's
-end. That keeps the order and hence the quantiles, but leaves few distinct values. The input is
-scanned a few times and never sorted or shuffled as a whole.
+Spark's ``percentile`` holds all of a group's distinct values in one task, and its
+``percentile_approx`` merges one sketch per input partition in one task. Both are used here only
+on inputs of a known, small size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlark.functions.columns import constant_array
@@ -22,18 +21,13 @@ from gridlark.sources.scratch import materialize
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 VALUES_PER_TASK = 250_000
 
-# A sketch misplaces a rank by at most n / SKETCH_ACCURACY, a fifth of the distance between two of
-# its _CUTS cut points. A bracket keeps one spare cut on each side and spans at most _BRACKET_CUTS.
-SKETCH_ACCURACY = 5_000
-_CUTS = 1_000
-_BRACKET_CUTS = 5
-_MAX_PARTIAL_SKETCHES = 16_384
+_BINS_PER_DOUBLING = 256
+_SUBDIVISIONS = 4096
 
-
-def approximate_quantiles(rows: DataFrame, value: str, keys: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
-    """Like :func:`exact_quantiles` in one pass, each off by at most ``n / SKETCH_ACCURACY`` ranks."""
-    estimates = F.percentile_approx("value", list(levels.values()), SKETCH_ACCURACY)
-    return _per_group(_finite_values(rows, value, keys), keys, estimates, levels)
+_SKETCH_ACCURACY = 4_000
+_POINTS_PER_SLICE = 2_000
+_SLICES = 256
+_SKETCHES_PER_SLICE = 64
 
 
 def exact_quantiles(
@@ -46,81 +40,81 @@ def exact_quantiles(
     """Per group of at least one key, the count ``n`` of finite values and one column per level.
 
     Level q interpolates linearly at zero-based position ``q * (n - 1)`` of the sorted values.
-    Every sketching scan makes the brackets 200 times narrower, until they are known to hold at
-    most ``values_per_task`` values each.
+    Beyond ``values_per_task`` values, a logarithmic histogram shows which bins hold those
+    positions, and further scans subdivide just these. Only counts are shuffled, and three or
+    four scans serve a trillion rows.
     """
-    values = _finite_values(rows, value, keys)
-    if has_more_rows(values, values_per_task):
-        brackets = _narrow(values, keys, list(levels.values()), None)
-        bracketed = brackets.agg(F.max("n")).first()[0]
-        while (bracketed := bracketed * _BRACKET_CUTS // _CUTS) > values_per_task:
-            brackets = _narrow(values, keys, list(levels.values()), brackets)
-        values = attach(values, brackets, keys).withColumn("value", _onto_brackets(len(levels)))
-    return _per_group(values, keys, F.percentile("value", list(levels.values())), levels)
-
+    values, fractions = _finite_values(rows, value, keys), constant_array(levels.values(), "double")
+    if not has_more_rows(values, values_per_task):
+        quantiles = F.percentile("value", fractions)
+        return values.groupBy(*keys).agg(F.count("*").alias("n"), *_named(quantiles, levels))
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """All rows in a bounded number of partitions, since one task merges a group's partial sketches."""
-    return rows.coalesce(_MAX_PARTIAL_SKETCHES)
+    number = F.col("value")
+    by_magnitude = values.groupBy(*keys, F.signum(number), F.floor(F.log2(F.abs(number)) * _BINS_PER_DOUBLING))
+    whole_group = {"n": F.sum("size").over(Window.partitionBy(*keys)), "below": F.lit(0)}
+    bins = _holding_positions(by_magnitude.agg(*_bin_figures()).withColumns(whole_group), keys, fractions)
+    too_full = (F.col("size") > values_per_task) & (F.col("low") < F.col("high"))
+    subdivision = F.floor(F.try_divide(number - F.col("low"), F.col("high") - F.col("low")) * _SUBDIVISIONS)
+    while True:
+        coarse = materialize(bins)
+        inside = attach(values, coarse, keys, "inner").where(number.between(F.col("low"), F.col("high")))
+        finer = inside.groupBy(*keys, "n", "below", F.when(too_full, subdivision).otherwise(number))
+        bins = _holding_positions(finer.agg(*_bin_figures()), keys, fractions)
+        if coarse.where(too_full).isEmpty():
+            return bins.groupBy(*keys, "n").agg(*(_interpolated(level).alias(name) for name, level in levels.items()))
 
 
-def cut_points(value: Column) -> Column:
-    """Aggregate: ascending values, from minimum to maximum, that cut a group into near-equal parts."""
-    fractions = constant_array((index / _CUTS for index in range(_CUTS + 1)), "double")
-    return F.percentile_approx(value, fractions, SKETCH_ACCURACY)
+def _bin_figures() -> list[Column]:
+    return [F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")]
 
 
-def _finite_values(rows: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
-    # Adding 0.0 turns -0.0 into 0.0, which percentile would otherwise count as another value.
-    return for_sketching(rows.where(is_finite(value)).select(*keys, (F.col(value) + 0.0).alias("value")))
+def _holding_positions(bins: DataFrame, keys: Sequence[str], levels: Column) -> DataFrame:
+    """The bins next to a wanted position, with ``below`` moved on from their parent's start to their own."""
+    siblings = Window.partitionBy(*keys, "below").orderBy("low")
+    placed = bins.withColumn("below", F.col("below") + F.sum("size").over(siblings) - F.col("size"))
 
+    def is_needed(level: Column) -> Column:
+        offset = level * (F.col("n") - 1) - F.col("below")
+        return (offset > -1) & (offset < F.col("size"))
 
-def _per_group(values: DataFrame, keys: Sequence[str], quantiles: Column, levels: Mapping[str, float]) -> DataFrame:
-    named = (quantiles[index].alias(name) for index, name in enumerate(levels))
-    return values.groupBy(*keys).agg(F.count("*").alias("n"), *named)
+    return placed.where(F.exists(levels, is_needed)).select(*keys, "n", "below", "size", "low", "high")
 
 
-def _narrow(values: DataFrame, keys: Sequence[str], levels: Sequence[float], brackets: DataFrame | None) -> DataFrame:
-    """Per group, the ``brackets`` around each level, from a sketch of what the previous ones hold."""
-    value = F.col("value")
+def _interpolated(level: float) -> Column:
+    """Aggregate: a quantile, from bins that each hold a single distinct value."""
+    position = float(level) * (F.col("n") - 1)
+    lower, upper = (F.max(F.when(F.col("below") <= rank(position), F.col("low"))) for rank in (F.floor, F.ceil))
+    return lower + (upper - lower) * (position - F.floor(position))
 
-    def sketch(low: Column, high: Column, up_to_low: Column, inner: Column) -> Column:
-        figures = {"below": F.count_if(up_to_low), "inside": F.count(inner), "cuts": cut_points(inner)}
-        return F.struct(low.alias("low"), high.alias("high"), *(figure.alias(name) for name, figure in figures.items()))
 
-    if brackets is None:
-        sketches = [sketch(F.min(value), F.max(value), F.lit(False), value)] * len(levels)
-    else:
-        values = attach(values, brackets, keys)
-        sketches = [
-            sketch(F.min(low), F.max(high), value <= low, F.when((value > low) & (value < high), value))
-            for low, high in _ends(len(levels))
-        ]
-    sketched = values.groupBy(*keys).agg(F.count("*").alias("n"), F.array(*sketches).alias("sketches"))
-    narrowed = F.zip_with("sketches", constant_array(levels, "double"), _bracket)
-    return materialize(sketched.select(*keys, "n", narrowed.alias("brackets")))
+def quantile_estimates(rows: DataFrame, value: str, keys: Sequence[str], levels: Sequence[float]) -> DataFrame:
+    """From one scan, each group's count ``n`` and its ``estimates``, off by at most ``n / 2000`` ranks.
 
+    Each slice of the input is sketched and reduced to evenly spaced points. The estimates are the
+    quantiles of those points, weighted by the size of their slices.
+    """
+    values = _finite_values(rows, value, keys).coalesce(_SLICES * _SKETCHES_PER_SLICE)
+    spacing = constant_array(((index + 0.5) / _POINTS_PER_SLICE for index in range(_POINTS_PER_SLICE)), "double")
+    slices = values.groupBy(*keys, (F.spark_partition_id() % _SLICES).alias("slice")).agg(
+        F.count("*").alias("size"), F.percentile_approx("value", spacing, _SKETCH_ACCURACY).alias("points")
+    )
+    points = slices.select(*keys, "size", F.posexplode("points").alias("place", "point"))
+    return points.groupBy(*keys).agg(
+        F.sum(F.when(F.col("place") == 0, F.col("size"))).alias("n"),
+        F.percentile("point", constant_array(levels, "double"), F.col("size")).alias("estimates"),
+    )
 
-def _bracket(sketch: Column, level: Column) -> Column:
-    def end(rank: Column, spare_cuts: int) -> Column:
-        inner_rank = rank - sketch["below"]
-        cut = F.floor(F.try_divide(inner_rank + 0.5, sketch["inside"]) * _CUTS) + spare_cuts
-        return (
-            F.when(inner_rank < 0, sketch["low"])
-            .when(inner_rank >= sketch["inside"], sketch["high"])
-            .otherwise(F.get(sketch["cuts"], F.least(F.greatest(cut, F.lit(0)), F.lit(_CUTS)).cast("int")))
-        )
 
-    position = level * (F.col("n") - 1)
-    return F.struct(end(F.floor(position), -1).alias("low"), end(F.ceil(position), 2).alias("high"))
+def approximate_quantiles(rows: DataFrame, value: str, keys: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
+    """:func:`quantile_estimates`, laid out like :func:`exact_quantiles`."""
+    estimated = quantile_estimates(rows, value, keys, list(levels.values()))
+    return estimated.select(*keys, "n", *_named(F.col("estimates"), levels))
 
 
-def _ends(count: int) -> list[tuple[Column, Column]]:
-    return [(F.expr(f"brackets[{index}].low"), F.expr(f"brackets[{index}].high")) for index in range(count)]
+def _finite_values(rows: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
+    # Adding 0.0 turns -0.0 into 0.0, which percentile would otherwise count as another value.
+    return rows.where(is_finite(value)).select(*keys, (F.col(value) + 0.0).alias("value"))
 
 
-def _onto_brackets(count: int) -> Column:
-    """The value itself within a bracket, else the next bracket end above it, else the topmost end."""
-    value, ends = F.col("value"), _ends(count)
-    raised = (F.when(value <= high, F.greatest(value, low)) for low, high in ends)
-    return F.least(*raised, F.greatest(*(high for _, high in ends), F.lit(None)))
+def _named(quantiles: Column, levels: Mapping[str, float]) -> list[Column]:
+    return [quantiles[index].alias(name) for index, name in enumerate(levels)]

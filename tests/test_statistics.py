@@ -11,7 +11,7 @@ from pytest import approx
 from gridlark.operators.distributions import box_stats, density_curves, heat_map, welch_test
 from gridlark.operators.metrics import approximate_auc, binary_metrics, classification_report, confusion_matrix
 from gridlark.operators.profiling import describe
-from gridlark.operators.quantiles import QUARTILES, exact_quantiles
+from gridlark.operators.quantiles import QUARTILES, exact_quantiles, quantile_estimates
 from tests.brute_force import kernel_density, roc_area
 from tests.compare import assert_same_rows
 
@@ -29,6 +29,7 @@ def test_quantiles_are_exact_after_any_number_of_scans(table, values_per_task):
         2: random.integers(0, 3, 5000),
         3: [0.0] * 2000 + [1.0] * 2000,
         4: [-0.0, 0.0, 3.0],
+        5: [1 + step * 2.0**-52 for step in range(50)] + [1.001, 5e-324, -1e300, 1e300],
         None: [7.0],
     }
     levels = {f"level_{index}": level for index, level in enumerate([0.9, 0.0, 0.0001, 0.25, 0.5, 0.5001, 1.0])}
@@ -37,6 +38,14 @@ def test_quantiles_are_exact_after_any_number_of_scans(table, values_per_task):
     assert_same_rows(exact_quantiles(rows, "v", ["g"], levels, values_per_task), expected)
 
 
+@pytest.mark.parametrize("value", ["id", "id * 7919 % 200001"])
+def test_estimates_stay_close_across_uneven_partitions(spark, value):
+    ids = spark.range(0, 150_000, numPartitions=2).union(spark.range(150_000, 200_001, numPartitions=20))
+    levels = np.linspace(0, 1, 41).tolist()
+    found = quantile_estimates(ids.selectExpr(f"{value} AS v"), "v", [], levels).first()
+    assert found.n == 200_001 and found.estimates == approx([200_000 * level for level in levels], abs=100)
+
+
 def test_describe_keeps_columns_with_one_value_or_none(table):
     rows = table([(1, 5.0, None), (2, None, math.nan), (3, None, None), (4, None, None)], "a int, b double, c double")
     assert_same_rows(
