@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from gridlark.functions.columns import as_column, quoted
+from gridlark.functions.columns import ColumnLike, as_column, quoted, unused_name
 from gridlark.operators.execution import MAX_ROWS_PER_TASK
-from gridlark.sources.scratch import materialize
+from gridlark.sources.records import from_records
 
 BROADCAST_BYTES = 64 * 2**20
-SALTED_KEYS = 10_000
+MAX_SLICES = 100_000
+STREAM_SLICES = 32
 
 
 def attach(
@@ -21,6 +22,7 @@ def attach(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "left",
+    frequency: ColumnLike | None = None,
     broadcast_bytes: int = BROADCAST_BYTES,
     rows_per_task: int = MAX_ROWS_PER_TASK,
 ) -> DataFrame:
@@ -28,40 +30,52 @@ def attach(
 
     The lookup is computed once more to measure it, so store it first if it is costly. If it fits
     ``broadcast_bytes`` it is broadcast and ``rows`` is not shuffled. Otherwise both sides are
-    shuffled, and each of the most frequent keys is salted into slices of about ``rows_per_task``
-    rows. A stream cannot be counted beforehand; the size of its batches bounds each task instead.
+    shuffled, and every frequent key is salted into slices of about ``rows_per_task`` rows.
+
+    Finding the frequent keys takes a pass over ``rows``, unless the lookup's ``frequency`` tells
+    how many rows each key has. A stream cannot be counted: without that hint, all keys are salted.
     """
     row_bytes = " + ".join(_bytes_in_memory(quoted(field.name), field.dataType) for field in lookup.schema)
     null_key = " OR ".join(f"{quoted(key)} IS NULL" for key in keys)
     size, has_null_keys = lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)", f"any({null_key})").first()
 
-    def join(left: DataFrame, right: DataFrame, on: Sequence[str], kind: str) -> DataFrame:
-        twins = {key: f"_lookup_{key}" for key in on}
+    def join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+        twins = {key: unused_name(f"lookup_{place}", left, right) for place, key in enumerate(on)}
         equals = "<=>" if has_null_keys else "="
         matches = " AND ".join(f"{quoted(key)} {equals} {quoted(twin)}" for key, twin in twins.items())
-        return left.join(right.withColumnsRenamed(twins), F.expr(matches), kind).drop(*twins.values())
+        return left.join(right.withColumnsRenamed(twins), F.expr(matches), how).drop(*twins.values())
 
     if size <= broadcast_bytes:
-        return join(rows, F.broadcast(lookup), keys, how)
-    if rows.isStreaming:
-        return join(rows, lookup.hint("merge"), keys, how)
-    salted, copies = _salt(rows, lookup, keys, rows_per_task)
-    return join(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _salt(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], rows_per_task: int) -> tuple[DataFrame, DataFrame]:
-    """The rows, each with one ``_salt`` of its key, and the lookup rows, repeated for all of them."""
-    # A hash depends on the type, so both sides hash their keys as the same one.
-    key_hash = F.xxhash64(*(as_column(key).try_cast(rows.schema[key].dataType) for key in keys))
-    counted = rows.groupBy(key_hash.alias("_key")).agg(F.ceil(F.count("*") / rows_per_task).alias("_slices"))
-    hot = F.broadcast(materialize(counted.where("_slices > 1").orderBy(F.desc("_slices")).limit(SALTED_KEYS)))
-    slices = F.coalesce("_slices", F.lit(1))
-    one_salt = F.pmod(F.xxhash64(*map(as_column, rows.columns)), slices)
-    every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
-    return tuple(
-        side.join(hot, key_hash == F.col("_key"), "left").withColumn("_salt", salt).drop(*hot.columns)
-        for side, salt in ((rows, one_salt), (lookup, every_salt))
-    )
+        return join(rows, F.broadcast(lookup), keys)
+
+    hot_key, slices, salt = (unused_name(stem, rows, lookup) for stem in ("hot_key", "slices", "salt"))
+    if rows.isStreaming and frequency is None:
+        left, right = (side.withColumn(slices, F.lit(STREAM_SLICES)) for side in (rows, lookup))
+    else:
+        # A hash depends on the type, so both sides hash their keys as the same one.
+        key_hash = F.xxhash64(*(as_column(key).try_cast(rows.schema[key].dataType) for key in keys))
+        counts = rows.groupBy(key_hash).count() if frequency is None else lookup.select(key_hash, as_column(frequency))
+        hot = _slices_of_hot_keys(counts.toDF("key", "rows"), rows_per_task)
+        if not hot:
+            return join(rows, lookup.hint("merge"), keys)
+        listed = F.broadcast(from_records(rows.sparkSession, hot.items(), f"{hot_key} bigint, {slices} int"))
+        left, right = (side.join(listed, key_hash == F.col(hot_key), "left").drop(hot_key) for side in (rows, lookup))
+    count = F.coalesce(slices, F.lit(1))
+    hashable = [as_column(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    salted = left.withColumn(salt, F.pmod(F.hash(*hashable), count)).drop(slices)
+    copies = right.withColumn(salt, F.explode(F.sequence(F.lit(0), count - 1))).drop(slices)
+    return join(salted, copies.hint("merge"), [*keys, salt]).drop(salt)
+
+
+def _slices_of_hot_keys(counts: DataFrame, rows_per_task: int) -> dict[int, int]:
+    """Into how many slices to cut each key that needs more than one.
+
+    Should over ``MAX_SLICES`` keys be too large, slices grow to the size of the smallest listed
+    key. The list stays bounded, and still no key that is left out is larger than a slice.
+    """
+    largest = counts.where(F.col("rows") > rows_per_task).orderBy(F.desc("rows")).take(MAX_SLICES)
+    slice_rows = largest[-1].rows if len(largest) == MAX_SLICES else rows_per_task
+    return {key: -(-size // slice_rows) for key, size in largest}
 
 
 def _bytes_in_memory(value: str, data_type: DataType) -> str:

@@ -60,7 +60,8 @@ def with_features(observations: DataFrame, ratios: DataFrame | None = None) -> D
     """Add time and cell features and ``large_vehicle_ratio``, by default from the rows themselves."""
     if ratios is None:
         ratios = materialize(large_vehicle_ratios(observations))
-    return attach(with_time_and_cell(observations), ratios.select(*CELL_HOUR, "large_vehicle_ratio"), CELL_HOUR)
+    lookup = ratios.select(*CELL_HOUR, "large_vehicle_ratio", "observations")
+    return attach(with_time_and_cell(observations), lookup, CELL_HOUR, frequency="observations").drop("observations")
 
 
 def severity_score(code: Column, speed: Column, top_speed: float | None) -> Column:

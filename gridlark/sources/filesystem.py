@@ -36,6 +36,11 @@ class Location:
         system, path = self._resolve()
         system.create(path, False).close()
 
+    def delete(self) -> None:
+        """Remove a folder that this application has made, with all that it holds."""
+        system, path = self._resolve()
+        system.delete(path, True)
+
     def make_temporary_folder(self) -> None:
         """Create a new folder that goes away with the application; fail if it exists."""
         system, path = self._resolve()

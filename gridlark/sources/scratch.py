@@ -7,6 +7,9 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +19,7 @@ from gridlark.sources.filesystem import Location
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.RLock()
+_open_scope: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,15 +58,53 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return (folder / f"{purpose}-{uuid.uuid4().hex}").path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute a table once and continue from the stored copy.
 
     This cuts lineage like a checkpoint, and later steps still get column pruning, filter
-    pushdown and a true size estimate.
+    pushdown and a true size estimate. The copy lasts as long as the enclosing
+    :func:`scratch_scope`, or else as long as the application.
     """
-    path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = scratch_path(spark, "table")
+    rows.write.parquet(path, compression=compression)
+    table = spark.read.schema(rows.schema).parquet(path)
+    if scope := _open_scope.get():
+        scope.tables[table] = Location(spark, path)
+    return table
+
+
+class ScratchScope:
+    """The tables that were materialized in one block of code."""
+
+    def __init__(self, outer: ScratchScope | None) -> None:
+        self.outer = outer
+        self.tables: dict[DataFrame, Location] = {}
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """A stored copy of a result, which outlives the block."""
+        table = rows if rows in self.tables else materialize(rows)
+        location = self.tables.pop(table)
+        if self.outer:
+            self.outer.tables[table] = location
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Delete some of the block's tables before it ends."""
+        for table in tables:
+            self.tables.pop(table).delete()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[ScratchScope]:
+    """Delete the tables that are materialized inside the block when it ends, but for those it keeps."""
+    scope = ScratchScope(_open_scope.get())
+    token = _open_scope.set(scope)
+    try:
+        yield scope
+    finally:
+        _open_scope.reset(token)
+        scope.release(*scope.tables)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
