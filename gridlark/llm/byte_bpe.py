@@ -6,20 +6,21 @@ integers, which a training reader takes over with ``numpy.frombuffer(value, "<u4
 
 from __future__ import annotations
 
-import struct
 from collections.abc import Callable, Mapping
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlark.functions.columns import as_column
 from gridlark.llm.perfect_hash import MISSING, PerfectHashTable
-from gridlark.llm.pieces import PIECE_SLICE_BYTES, PieceCache, as_strings, cut_into_pieces
-from gridlark.llm.ragged import from_binary, from_matrix
+from gridlark.llm.piece_cache import PieceCache
+from gridlark.llm.pieces import PIECE_SLICE_BYTES, PLAIN_WORD, cut_into_pieces
+from gridlark.llm.ragged import as_strings, from_binary, from_lists, from_matrix, merged
 from gridlark.llm.tasks import in_slices, per_worker, record_of, with_fields
 from gridlark.llm.vocabularies import read_ranks
 
@@ -64,24 +65,21 @@ class BytePairCodec:
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         self._ranks = ranks
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._whole_tokens = PerfectHashTable(pa.array(ranks.keys(), pa.large_binary()), np.fromiter(ranks.values(), int))
-        self._merged = PieceCache(lambda pre_tokens: map(self._merge, pre_tokens))
+        self._whole_tokens = PerfectHashTable(pa.array(ranks.keys()), np.fromiter(ranks.values(), int))
+        self._merged = PieceCache(self._merge)
         tokens = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
         pieces = cut_into_pieces(texts)
-        matches = pa.array(map(self._split, as_strings(pieces.distinct)), pa.large_list(pa.large_string()))
+        matches = self._pre_tokens(pieces.distinct)
         pre_tokens = matches.flatten()
         ranks = self._whole_tokens.get(pre_tokens)
-        misses = np.flatnonzero(ranks == MISSING)
-        merged = pa.array(self._merged.get(as_strings(pre_tokens.take(misses))), pa.large_binary())
-
-        both_tiers = pa.concat_arrays([from_matrix(ranks.astype("<u4")[:, None]).to_binary(), merged])
-        choice = np.arange(len(ranks))
-        choice[misses] = len(ranks) + np.arange(len(misses))
-        return pieces.assemble(from_binary(both_tiers.take(choice)).joined(matches.offsets.to_numpy()).to_binary())
+        missed = ranks == MISSING
+        hits = from_matrix(ranks[~missed, None].astype("<u4")).to_binary()
+        ids = merged(missed, self._merged.get(pre_tokens.filter(missed)), hits)
+        return pieces.assemble(from_binary(ids).joined(matches.offsets.to_numpy()).to_binary())
 
     def decode(self, packed_ids: pa.Array) -> pa.Array:
         """The bytes of each row of packed ids."""
@@ -90,9 +88,14 @@ class BytePairCodec:
             raise ValueError("an id is not in the vocabulary")
         return from_binary(tokens).joined(ids.offsets).to_binary()
 
-    def _merge(self, pre_token: str) -> bytes:
-        ids = merge_bytes(pre_token.encode(), self._ranks)
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def _pre_tokens(self, pieces: pa.Array) -> pa.Array:
+        """The matches of the split pattern in each piece. A plain word is known to be a single one."""
+        is_word = np.asarray(pc.match_substring_regex(pieces, PLAIN_WORD))
+        words = pa.LargeListArray.from_arrays(np.arange(is_word.sum() + 1), pieces.filter(is_word))
+        return merged(is_word, words, pa.array(map(self._split, as_strings(pieces.filter(~is_word))), words.type))
+
+    def _merge(self, pre_tokens: pa.Array) -> pa.Array:
+        return from_lists(merge_bytes(text.encode(), self._ranks) for text in as_strings(pre_tokens)).to_binary()
 
 
 def merge_bytes(data: bytes, ranks: Mapping[bytes, int]) -> list[int]:

@@ -2,25 +2,24 @@
 
 from __future__ import annotations
 
+import os
 import string
-from collections.abc import Callable, Iterable
-from itertools import chain, filterfalse
-from typing import Generic, NamedTuple, TypeVar
+from collections.abc import Iterable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from gridlark.llm.ragged import Ragged, from_binary
-
-Value = TypeVar("Value")
+from gridlark.llm.ragged import Ragged, as_strings, from_binary, from_lists, merged
 
 # Larger slices of text hold fewer distinct pieces per word.
-PIECE_SLICE_BYTES = 4 * 2**20
-CACHE_BYTES = 96 * 2**20
+PIECE_SLICE_BYTES = 2 * 2**20
+# A run of Latin or Cyrillic letters, with the space before it.
+PLAIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ſЀ-ѿ]+$"
 
-_ENTRY_BYTES = 140
-_LIBRARY_BATCH = 2048
+_LIBRARY_BATCH = 128
 
 
 def _byte_table(members: Iterable[int]) -> bytes:
@@ -31,6 +30,9 @@ def _byte_table(members: Iterable[int]) -> bytes:
 # Brackets and bars are left out, since special tokens are written with them.
 _PUNCTUATION = _byte_table(set(string.punctuation.encode()) - set(b"<>[]|_"))
 _LETTERS = _byte_table(string.ascii_letters.encode())
+# In UTF-8, the two bytes of accented Latin and of Cyrillic letters, leaving out the signs × and ÷.
+_LETTER_LEADS = _byte_table([0xC3, 0xC4, 0xC5, 0xD0, 0xD1])
+_LETTER_TAILS = _byte_table(set(range(0x80, 0xC0)) - {0x97, 0xB7})
 # Bytes that begin neither a special token nor, in UTF-8, any white space character.
 _SOLID = _byte_table({*range(0x21, 0x7F), *range(0xC3, 0x100)} - {*b"<[", 0xE1, 0xE2, 0xE3})
 
@@ -54,13 +56,17 @@ def cut_into_pieces(texts: pa.Array) -> Pieces:
     """
     data, bounds = from_binary(texts)
     raw = data.tobytes()
-    letter, punctuation, solid = (np.frombuffer(raw.translate(kind), bool) for kind in (_LETTERS, _PUNCTUATION, _SOLID))
+    letter, lead, tail, punctuation, solid = (
+        np.frombuffer(raw.translate(kind), bool)
+        for kind in (_LETTERS, _LETTER_LEADS, _LETTER_TAILS, _PUNCTUATION, _SOLID)
+    )
     cut = np.zeros(len(data) + 1, bool)
     cut[bounds] = True
     word_follows = solid[1:] & ~cut[1:-1]
     line_feed = (data[:-1] == ord("\n")) & word_follows
     cut[:-2] |= (data[:-1] == ord(" ")) & word_follows | line_feed
     cut[1:-1] |= letter[:-1] & punctuation[1:] | line_feed
+    cut[2:-1] |= lead[:-2] & tail[1:-1] & punctuation[2:]
     starts = np.flatnonzero(cut)
     return _numbered(Ragged(data, starts).to_binary(), np.searchsorted(starts, bounds))
 
@@ -70,62 +76,68 @@ def _numbered(pieces: pa.Array, offsets: np.ndarray) -> Pieces:
     return Pieces(encoded.dictionary.cast(pa.large_string()), Ragged(encoded.indices.to_numpy(), offsets))
 
 
-class PieceCache(Generic[Value]):
-    """Remembers what was computed for recently seen pieces, in about ``capacity_bytes``.
-
-    It has two generations. When the young one is full the old one is dropped, and with it every
-    piece that has not come up again in the meantime.
-    """
-
-    def __init__(self, compute: Callable[[list[str]], Iterable[Value]], capacity_bytes: int = CACHE_BYTES) -> None:
-        self._compute, self._generation_bytes = compute, capacity_bytes // 2
-        self._young: dict[str, Value] = {}
-        self._old: dict[str, Value] = {}
-        self._young_bytes = 0
-
-    def get(self, pieces: list[str]) -> list[Value]:
-        """The value of each piece; the unknown ones are computed together."""
-        if self._young_bytes > self._generation_bytes:
-            self._young, self._old, self._young_bytes = {}, self._young, 0
-        young, old = self._young, self._old
-        entering = dict.fromkeys(filterfalse(young.__contains__, pieces))
-        unknown = list(filterfalse(old.__contains__, entering))
-        young.update((piece, old.pop(piece)) for piece in entering if piece in old)
-        young.update(zip(unknown, self._compute(unknown), strict=True))
-        self._young_bytes += _ENTRY_BYTES * len(entering) + 3 * sum(map(len, entering))
-        return list(map(young.__getitem__, pieces))
-
-
 class PieceTokenizer:
     """A tokenizer of the ``tokenizers`` library, given as its JSON text, applied piece by piece.
 
     A probe shows whether the tokenizer treats pieces independently. If it does not, as when it
-    adds a space to the start of its input, each whole text is one piece.
+    adds a space to the start of its input, each whole text is one piece. The probe also shows
+    whether it ignores case and leading space, in which case pieces that differ only so are equal.
     """
 
     def __init__(self, definition: str) -> None:
+        # A task has one core, on which the library's own threads would only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = "".join(f"It's {word}.  So,\n\n{word} of the 12 e.g. (é)\nnew-line.\n" for word in ["word", *added])
-        pieces = cut_into_pieces(pa.array([probe]))
-        whole, *parts = self.encode([probe, *pieces.distinct.take(pieces.texts.values).to_pylist()])
-        self.cuts_texts = whole == list(chain.from_iterable(parts))
+        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self.highest_id = max(vocabulary.values())
+        self._word_ends = np.array([vocabulary[token] for token in vocabulary if suffix and token.endswith(suffix)])
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
 
-    def cut(self, texts: pa.Array) -> Pieces:
-        """The pieces of some texts; null is the empty text."""
-        if self.cuts_texts:
-            return cut_into_pieces(texts)
-        return _numbered(from_binary(texts).to_binary(), np.arange(len(texts) + 1))
+        probe = "".join(f"It's {word}.  So,\n\n{word} of 12 e.g. (é)\nnew-line.\n" for word in ["word", *self._added])
+        pieces, whole = cut_into_pieces(pa.array([probe])), self._encode_each([probe]).to_binary()
 
-    def encode(self, pieces: list[str]) -> Iterable[list[int]]:
-        """The ids of each piece, without begin or end tokens."""
-        for start in range(0, len(pieces), _LIBRARY_BATCH):
-            batch = pieces[start : start + _LIBRARY_BATCH]
-            yield from (encoding.ids for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False))
+        def keeps_ids(distinct: pa.Array) -> bool:
+            return pieces.assemble(self._encode_each(as_strings(distinct)).to_binary()) == whole
 
+        self.cuts_texts = keeps_ids(pieces.distinct)
+        self._folds = keeps_ids(pc.ascii_lower(pc.ascii_ltrim(pieces.distinct, " ")))
 
-def as_strings(pieces: pa.Array) -> list[str]:
-    """An Arrow array of text as a list; by way of NumPy this is several times faster than ``to_pylist``."""
-    return pieces.to_numpy(zero_copy_only=False).tolist()
+    def cut(self, texts: pa.Array) -> Pieces:
+        """The pieces of some texts; null is the empty text."""
+        if not self.cuts_texts:
+            return _numbered(from_binary(texts).to_binary(), np.arange(len(texts) + 1))
+        pieces = cut_into_pieces(texts)
+        return pieces._replace(distinct=self._folded(pieces.distinct)) if self._folds else pieces
+
+    def encode(self, pieces: pa.Array) -> Ragged:
+        """The ids of each piece, without begin or end tokens.
+
+        If the vocabulary marks the ends of words, plain words are encoded many to a text and told
+        apart by those marks, which halves the library's work.
+        """
+        if self.cuts_texts and len(self._word_ends):
+            is_word = np.asarray(pc.match_substring_regex(pieces, PLAIN_WORD))
+            words = as_strings(pieces.filter(is_word))
+            ids = self._encode_each([" ".join(batch) for batch in _batches(words)]).values
+            by_word = Ragged(ids, np.append(0, np.flatnonzero(np.isin(ids, self._word_ends)) + 1))
+            if len(by_word.lengths) == len(words):
+                others = self._encode_each(as_strings(pieces.filter(~is_word)))
+                return from_binary(merged(is_word, by_word.to_binary(), others.to_binary()), "<u4")
+        return self._encode_each(as_strings(pieces))
+
+    def _encode_each(self, texts: list[str]) -> Ragged:
+        encoded = (self._tokenizer.encode_batch_fast(batch, add_special_tokens=False) for batch in _batches(texts))
+        return from_lists(encoding.ids for encodings in encoded for encoding in encodings)
+
+    def _folded(self, pieces: pa.Array) -> pa.Array:
+        """The pieces without leading space and, unless that might spell a special token, with A to Z in lower case."""
+        trimmed = pc.ascii_ltrim(pieces, " ")
+        lowered = pc.ascii_lower(trimmed)
+        spelled = from_binary(lowered).values.tobytes()
+        return trimmed if any(token.lower().encode() in spelled for token in self._added) else lowered
+
+
+def _batches(texts: list[str]) -> Iterable[list[str]]:
+    return (texts[start : start + _LIBRARY_BATCH] for start in range(0, len(texts), _LIBRARY_BATCH))

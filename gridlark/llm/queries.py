@@ -17,7 +17,7 @@ from gridlark.llm.line_templates import drop_recurring_lines, recurring_template
 from gridlark.llm.minhash import MinHash, near_duplicate_groups
 from gridlark.llm.sharding import assign_shards, record_size
 from gridlark.llm.token_counts import with_token_counts
-from gridlark.llm.token_store import read_token_store, tokenize, write_token_store
+from gridlark.llm.token_store import read_token_store, write_token_store
 from gridlark.llm.vocabularies import tokenizer_file
 from gridlark.sources.scratch import materialize, scratch_path
 
@@ -73,7 +73,7 @@ def stored_token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str
     """Write all documents to a token store, and report each one's place and checksum as read back."""
     folder = scratch_path(spark, "token-store")
     docs = on_all_cores(read_documents(spark, data_dir))
-    write_token_store(tokenize(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), END_ID), folder)
+    write_token_store(docs, folder, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), END_ID)
     return read_token_store(spark, folder).select(
         "doc_id", "start", F.expr("length(token_ids) div 4").alias("n_tokens"), F.crc32("token_ids").alias("ids_crc32")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -54,7 +55,8 @@ class Ragged(NamedTuple):
 
     def to_binary(self) -> pa.Array:
         """The bytes of each row."""
-        buffers = [None, pa.py_buffer(self.offsets * self.values.itemsize), pa.py_buffer(self.values)]
+        byte_offsets = self.offsets if self.values.itemsize == 1 else self.offsets * self.values.itemsize
+        buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(self.values)]
         return pa.Array.from_buffers(pa.large_binary(), len(self.offsets) - 1, buffers)
 
     def to_lists(self) -> pa.Array:
@@ -88,3 +90,23 @@ def from_binary(strings: pa.Array, dtype: str = "u1") -> Ragged:
 def from_matrix(matrix: np.ndarray) -> Ragged:
     """The rows of a matrix."""
     return Ragged(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def from_lists(rows: Iterable[Sequence[int]]) -> Ragged:
+    """Rows of token ids, as unsigned 32-bit integers."""
+    values, offsets = [], [0]
+    for row in rows:
+        values += row
+        offsets.append(len(values))
+    return Ragged(np.array(values, "<u4"), np.array(offsets, np.int64))
+
+
+def as_strings(texts: pa.Array) -> list[str]:
+    """An Arrow array of text as a list; by way of NumPy this is several times faster than ``to_pylist``."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
+def merged(flags: np.ndarray, if_set: pa.Array, if_unset: pa.Array) -> pa.Array:
+    """Undo a split by ``flags``: for each flag, the next value of the one array or of the other."""
+    places = np.where(flags, np.cumsum(flags), len(if_set) + np.cumsum(~flags)) - 1
+    return pa.concat_arrays([if_set, if_unset]).take(places)

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from gridlark.functions.columns import as_column
 from gridlark.llm.hashing import hash_strings
 from gridlark.llm.perfect_hash import MISSING, PerfectHashTable
-from gridlark.llm.pieces import PIECE_SLICE_BYTES, PieceCache, PieceTokenizer, as_strings, cut_into_pieces
-from gridlark.llm.ragged import Ragged, from_binary
+from gridlark.llm.piece_cache import PieceCache
+from gridlark.llm.pieces import PIECE_SLICE_BYTES, PieceTokenizer, cut_into_pieces
+from gridlark.llm.ragged import Ragged, from_binary, from_matrix
 from gridlark.llm.tasks import in_slices, per_worker, slice_bounds
 
 TABLE_ENTRIES = 2**16
@@ -39,7 +40,7 @@ def with_token_counts(
     if frequent is None:
         frequent = frequent_pre_tokens(docs, text_column=text_column)
     frequent = frequent.take(np.unique(hash_strings(frequent), return_index=True)[1])
-    lengths = np.fromiter(map(len, PieceTokenizer(definition).encode(as_strings(frequent))), np.int32)
+    lengths = PieceTokenizer(definition).encode(frequent).lengths
     counter = per_worker(docs.sparkSession, partial(TokenCounter, definition, PerfectHashTable(frequent, lengths)))
     count = in_slices(lambda texts: pa.array(counter().count(texts)), "bigint", PIECE_SLICE_BYTES)
     return docs.withColumn("n_tokens", count(F.make_valid_utf8(as_column(text_column))))
@@ -51,16 +52,19 @@ class TokenCounter:
     def __init__(self, definition: str, frequent_lengths: PerfectHashTable) -> None:
         self._tokenizer = PieceTokenizer(definition)
         self._frequent_lengths = frequent_lengths
-        self._other_lengths = PieceCache(lambda pieces: map(len, self._tokenizer.encode(pieces)))
+        self._other_lengths = PieceCache(self._measure)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
         pieces = self._tokenizer.cut(texts)
         lengths = self._frequent_lengths.get(pieces.distinct)
-        misses = np.flatnonzero(lengths == MISSING)
-        lengths[misses] = self._other_lengths.get(as_strings(pieces.distinct.take(misses)))
+        missed = lengths == MISSING
+        lengths[missed] = from_binary(self._other_lengths.get(pieces.distinct.filter(missed)), "<u4").values
         return Ragged(lengths[pieces.texts.values], pieces.texts.offsets).sums()
 
+    def _measure(self, pieces: pa.Array) -> pa.Array:
+        return from_matrix(self._tokenizer.encode(pieces).lengths[:, None].astype("<u4")).to_binary()
+
 
 def frequent_pre_tokens(docs: DataFrame, entries: int = TABLE_ENTRIES, text_column: str = "text") -> pa.Array:
     """The heavy hitters among the short pre-tokens of all texts, at most ``entries`` of them.
@@ -79,11 +83,13 @@ def frequent_pre_tokens(docs: DataFrame, entries: int = TABLE_ENTRIES, text_colu
         for texts in (batch.column(0) for batch in batches):
             for start, end in slice_bounds(texts, PIECE_SLICE_BYTES):
                 pieces = cut_into_pieces(texts[start:end])
-                counts = np.bincount(pieces.texts.values) * (from_binary(pieces.distinct).lengths <= LONGEST_ENTRY_BYTES)
+                is_short = from_binary(pieces.distinct).lengths <= LONGEST_ENTRY_BYTES
+                counts = np.bincount(pieces.texts.values) * is_short
                 summary = merge(summary, _summary(pieces.distinct, counts, entries))
         yield pa.record_batch({"summary": [pickle.dumps(summary)]})
 
-    summaries = docs.select(F.make_valid_utf8(as_column(text_column))).toDF("text").mapInArrow(summarize, "summary binary")
+    corpus = docs.select(F.make_valid_utf8(as_column(text_column)).alias("text"))
+    summaries = corpus.mapInArrow(summarize, "summary binary")
     merged = summaries.rdd.map(lambda row: pickle.loads(row.summary)).treeAggregate(nothing, merge, merge, depth=3)
     return merged["piece"].combine_chunks()
 

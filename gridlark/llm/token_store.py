@@ -8,7 +8,7 @@ A store is a folder of two Parquet tables. ``frequencies`` is the one table that
 * ``n_tokens``, their number;
 * ``checkpoint``, the state of each rANS lane, as little-endian 64-bit integers;
 * ``words``, the lanes' interleaved output, as little-endian 32-bit integers;
-* ``checksum``, the CRC-32 of the packed ids.
+* ``checksum``, the CRC-32 of the ids as little-endian 32-bit integers.
 
 Parquet is only the envelope: it makes the files splittable, lets a reader skip to an id or a
 token position, and has Spark commit them, so a lost executor leaves no partial file behind.
@@ -16,7 +16,6 @@ token position, and has Spark commit them, so a lost executor leaves no partial
 
 from __future__ import annotations
 
-import struct
 import zlib
 from collections.abc import Iterator
 from functools import partial
@@ -29,7 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlark.functions.columns import as_column
-from gridlark.llm.pieces import PIECE_SLICE_BYTES, PieceCache, PieceTokenizer, as_strings
+from gridlark.llm.piece_cache import PieceCache
+from gridlark.llm.pieces import PIECE_SLICE_BYTES, PieceTokenizer
 from gridlark.llm.prefix_sums import PrefixSums
 from gridlark.llm.ragged import Ragged, from_binary, from_matrix, offsets_of, runs
 from gridlark.llm.rans import LANES, CorruptBlock, RansCoder, scaled_frequencies
@@ -41,46 +41,59 @@ BLOCK_TOKENS = 2048
 
 _BLOCKS_TYPE = "array<struct<n_tokens int, checkpoint binary, words binary, checksum bigint>>"
 # The more blocks are coded at once, the wider each NumPy step.
-_CODING_SLICE_BYTES = 8 * 2**20
+_CODING_BYTES = 3 * 2**20
 
 
-def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int | None = None, text_column: str = "text") -> DataFrame:
-    """Add ``token_ids`` by a tokenizer of the ``tokenizers`` library, packed as little-endian 32-bit integers.
+def write_token_store(
+    docs: DataFrame,
+    folder: str,
+    tokenizer_path: str,
+    end_id: int | None = None,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> None:
+    """Encode every whole text with a tokenizer of the ``tokenizers`` library, and :func:`store_token_ids`.
 
-    Only ``end_id`` is added, after every text; a null or empty text has no other ids. Every row
-    is kept and none is shuffled.
+    Only ``end_id`` is added, after every text; a null or empty text has no other ids.
     """
-    encoder = per_worker(docs.sparkSession, partial(_TextEncoder, Path(tokenizer_path).read_text(encoding="utf-8")))
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    ending = [] if end_id is None else [end_id]
+    id_type = "<u2" if max([PieceTokenizer(definition).highest_id, *ending]) < 2**16 else "<u4"
+    encoder = per_worker(docs.sparkSession, partial(_TextEncoder, definition, id_type))
     encode = in_slices(lambda texts: encoder().encode(texts), "binary", PIECE_SLICE_BYTES)
-    ending = F.lit(_packed([] if end_id is None else [end_id]))
-    return docs.withColumn("token_ids", F.concat(encode(F.make_valid_utf8(as_column(text_column))), ending))
+    ids = F.concat(encode(F.make_valid_utf8(as_column(text_column))), F.lit(np.array(ending, id_type).tobytes()))
+    store_token_ids(docs.select(as_column(id_column), ids.alias("token_ids")), folder, id_type, id_column)
 
 
-def write_token_store(
+def store_token_ids(
     tokens: DataFrame,
     folder: str,
+    id_type: str = "<u4",
     id_column: str = "doc_id",
     ids_column: str = "token_ids",
     block_tokens: int = BLOCK_TOKENS,
 ) -> None:
-    """Write documents' packed ids to a new store; other columns are left out.
+    """Write documents' token ids, packed as the NumPy type ``id_type``, to a new store.
 
-    Blocks are coded before the sort, so only compressed bytes are shuffled. Null ids are stored
-    as none. Documents without an id come first, and those that share one are all kept, in an
-    order fixed by their tokens. An empty table gives a store that reads back empty.
+    Blocks are coded before the sort, so only compressed bytes are shuffled. Other columns are
+    left out, and null is stored as no tokens. Documents without an id come first, and those that
+    share one are all kept, in an order fixed by their tokens. An empty table gives a store that
+    reads back empty.
     """
     ids = F.coalesce(as_column(ids_column), F.lit(b""))
+    size = F.floor(F.length(ids) / np.dtype(id_type).itemsize)
     with scratch_scope():
-        packed = tokens.select(as_column(id_column).alias("id"), ids.alias("ids"))
-        sized = packed.select("*", F.expr("length(ids) div 4").alias("n_tokens"), F.xxhash64("ids").alias("ids_hash"))
-        stored = materialize(sized, compression="zstd")
-        counted = stored.select("ids").mapInArrow(_count_ids, "token bigint, count bigint").groupBy("token").sum("count")
-        frequencies = scaled_frequencies(dict(counted.collect()))
+        sized = tokens.select(as_column(id_column), ids, size, F.xxhash64(ids))
+        stored = materialize(sized.toDF("id", "ids", "n_tokens", "ids_hash"))
+        counts = stored.select("ids").mapInArrow(partial(_count_ids, id_type), "token bigint, count bigint")
+        frequencies = scaled_frequencies(dict(counts.groupBy("token").sum("count").collect()))
         table = from_records(tokens.sparkSession, frequencies.items(), "token bigint, frequency int")
         table.coalesce(1).write.parquet(f"{folder}/frequencies")
 
         coder = per_worker(tokens.sparkSession, partial(RansCoder, frequencies))
-        encode = in_slices(lambda rows: _to_blocks(rows, coder(), block_tokens), _BLOCKS_TYPE, _CODING_SLICE_BYTES)
+        encode = in_slices(
+            lambda rows: _to_blocks(from_binary(rows, id_type), coder(), block_tokens), _BLOCKS_TYPE, _CODING_BYTES
+        )
         sums = PrefixSums.of(stored, [F.col("id")], {"start": F.col("n_tokens")})
         coded = sums.add_to(stored.withColumn("blocks", encode(F.col("ids"))).drop("ids"), [F.col("ids_hash")])
         documents = coded.select(F.col("id").alias(id_column), "start", "n_tokens", "blocks")
@@ -88,37 +101,37 @@ def write_token_store(
 
 
 def read_token_store(spark: SparkSession, folder: str, where: str = "true") -> DataFrame:
-    """The id, ``start``, ``n_tokens`` and packed ``token_ids`` of the stored documents.
+    """The id, ``start``, ``n_tokens`` and ``token_ids``, as little-endian 32-bit integers, of stored documents.
 
     ``where`` is a condition on the first three; only the documents that meet it are decoded. A
     block that fails its checksum raises :class:`~gridlark.llm.rans.CorruptBlock`.
     """
     frequencies = dict(spark.read.parquet(f"{folder}/frequencies").collect())
     coder = per_worker(spark, partial(RansCoder, frequencies))
-    decode = in_slices(lambda blocks: _from_blocks(blocks, coder()), "binary", _CODING_SLICE_BYTES // 3)
+    decode = in_slices(lambda blocks: _from_blocks(blocks, coder()), "binary", _CODING_BYTES)
     documents = spark.read.parquet(f"{folder}/documents").where(where)
     return documents.withColumn("token_ids", decode(F.col("blocks"))).drop("blocks")
 
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
 class _TextEncoder:
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = PieceTokenizer(definition)
-        self._known = PieceCache(lambda pieces: map(_packed, self._tokenizer.encode(pieces)))
+    def __init__(self, definition: str, id_type: str) -> None:
+        self._tokenizer, self._id_type = PieceTokenizer(definition), id_type
+        self._known = PieceCache(self._encode_pieces)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         pieces = self._tokenizer.cut(texts)
-        return pieces.assemble(pa.array(self._known.get(as_strings(pieces.distinct)), pa.large_binary()))
+        return pieces.assemble(self._known.get(pieces.distinct))
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        ids, offsets = self._tokenizer.encode(pieces)
+        return Ragged(ids.astype(self._id_type), offsets).to_binary()
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_ids(id_type: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = np.zeros(0, np.int64)
     for rows in (batch.column(0) for batch in batches):
-        for start, end in slice_bounds(rows, _CODING_SLICE_BYTES):
-            counts = np.bincount(from_binary(rows[start:end], "<u4").values, minlength=len(totals))
+        for start, end in slice_bounds(rows, _CODING_BYTES):
+            counts = np.bincount(from_binary(rows[start:end], id_type).values, minlength=len(totals))
             counts[: len(totals)] += totals
             totals = counts
     yield pa.record_batch({"token": np.flatnonzero(totals), "count": totals[totals > 0]})
@@ -128,11 +141,10 @@ def _checksums(blocks: Ragged) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, blocks.rows()), np.int64)
 
 
-def _to_blocks(packed_ids: pa.Array, coder: RansCoder, block_tokens: int) -> pa.Array:
-    documents = from_binary(packed_ids, "<u4")
-    numbers = runs(np.zeros(len(packed_ids), np.int64), -(-documents.lengths // block_tokens))
+def _to_blocks(documents: Ragged, coder: RansCoder, block_tokens: int) -> pa.Array:
+    numbers = runs(np.zeros_like(documents.lengths), -(-documents.lengths // block_tokens))
     starts = documents.offsets[numbers.owners] + numbers.values * block_tokens
-    blocks = Ragged(documents.values, np.append(starts, len(documents.values)))
+    blocks = Ragged(documents.values.astype("<u4"), np.append(starts, len(documents.values)))
     checkpoints, words = coder.encode(blocks)
     records = record_of(
         n_tokens=blocks.lengths,
