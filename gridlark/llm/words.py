@@ -42,7 +42,8 @@ def extend_chains(
     hashes: np.ndarray, words: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int, step: int = 1
 ) -> np.ndarray:
     """Each hash combined with up to ``length`` words, taken from its start in steps until its end."""
-    for link in range(length if len(words) else 0):
+    words = words if len(words) else np.zeros(1, np.uint64)
+    for link in range(length):
         places = starts + link * step
         hashes = hashes * GOLDEN + words.take(places, mode="clip") * (places < ends)
     return scramble(hashes)
