@@ -82,8 +82,8 @@ def fit_language_model(
     last fifth sets the temperature. The model depends neither on row order nor on the cluster.
     Without labelled rows it knows no language, and more than ``MAX_LANGUAGES`` are refused.
     """
-    labelled = docs.select(_if_it_has_letters(text_column), as_column(label_column).cast("string")).toDF("text", "label")
-    labelled = labelled.dropna()
+    labelled = docs.select(_if_it_has_letters(text_column), as_column(label_column).cast("string"))
+    labelled = labelled.toDF("text", "label").dropna()
     sizes = dict(collect_bounded(labelled.groupBy("label").count(), MAX_LANGUAGES, "languages"))
     idf = np.log((1 + sum(sizes.values())) / (1 + _document_frequencies(labelled, ngrams)), dtype=np.float32) + 1
     model = LanguageModel(sorted(sizes), ngrams, idf, np.empty(0, np.int64), np.empty((0, len(sizes)), np.float32))
@@ -192,7 +192,8 @@ def _one_pass(
     shared = per_worker(shards.sparkSession, lambda: (model, features, state))
 
     def examples_of(rows: pa.Table, model: LanguageModel) -> Iterator[Example]:
-        texts, labels = _with_excerpts(rows.sort_by([("draw", "ascending"), ("label", "ascending")]), model.languages, seed)
+        in_order = rows.sort_by([("draw", "ascending"), ("label", "ascending")])
+        texts, labels = _with_excerpts(in_order, model.languages, seed)
         order = np.random.default_rng(seed).permutation(len(labels))
         texts, labels = texts.take(order), labels[order]
         for start, end in slice_bounds(texts):

@@ -182,7 +182,8 @@ def _visits_of_firsts(members: DataFrame, scheme: SetScheme) -> DataFrame:
 
 def _visits_of_strays(members: DataFrame, stars: DataFrame, scheme: SetScheme, tile_documents: int) -> DataFrame:
     """Send each stray of a bucket to the homes of the members of other components that it may match."""
-    labelled = look_up(members, stars, ["id"], frequency=F.lit(1)).withColumn("component", F.coalesce("component", "id"))
+    labelled = look_up(members, stars, ["id"], frequency=F.lit(1))
+    labelled = labelled.withColumn("component", F.coalesce("component", "id"))
     entries = labelled.withColumn("bucket", F.explode("buckets.bucket")).drop("buckets")
     mixed = (
         entries.groupBy("bucket", "component")
@@ -235,8 +236,8 @@ def _confirm(visits: DataFrame, texts: DataFrame, scheme: SetScheme) -> DataFram
     def documents(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for part in parts:
             for start, end in slice_bounds(part["text"]):
-                batch = part[start:end]
-                yield from zip(*batch.select(["id", "host", "guest"]).to_pydict().values(), scheme.sets(batch["text"]).rows())
+                roles = part[start:end].select(["id", "host", "guest"]).to_pydict().values()
+                yield from zip(*roles, scheme.sets(part["text"][start:end]).rows())
 
     def link(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         arrivals, host_ids, host_sets, guests = documents(parts), [], [], []

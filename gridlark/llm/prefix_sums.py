@@ -38,10 +38,11 @@ class KeyRanges:
         listed, size = sampled.select(F.to_json(chosen), F.size(chosen)).first()
         bounds = F.from_json(F.lit(listed), sampled.schema["keys"].dataType)
         halvings = F.array(*(F.lit(2**power) for power in range(size.bit_length(), -1, -1)))
-        bounds_passed = F.aggregate(
-            halvings, F.lit(0), lambda low, jump: F.when(key >= F.get(bounds, low + jump - 1), low + jump).otherwise(low)
-        )
-        return cls(keys, bounds_passed, size + 1)
+
+        def bisect(passed: Column, jump: Column) -> Column:
+            return F.when(key >= F.get(bounds, passed + jump - 1), passed + jump).otherwise(passed)
+
+        return cls(keys, F.aggregate(halvings, F.lit(0), bisect), size + 1)
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,7 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlark.functions.numeric import finite
 from gridlark.llm import spot_signatures
 from gridlark.llm.byte_bpe import encode_texts
 from gridlark.llm.curriculum import Schedules, Source, plan_mix
@@ -86,7 +87,7 @@ def spot_signature_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth vector, the ten others with the highest inner product after quantization."""
-    steps = F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(QUANTIZATION_STEPS * x.cast("double"))))
+    steps = F.transform("embedding", lambda x: F.floor(QUANTIZATION_STEPS * finite(x.cast("double"))))
     vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", steps.alias("embedding"))
     return top_inner_products(vectors.where("vec_id % 100 = 0"), vectors, k=10, exclude_own_id=True)
 
@@ -115,7 +116,10 @@ def byte_pair_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     """Encode and decode every text, and report digests of its ids and of the decoded bytes."""
     docs = on_all_cores(read_documents(spark, data_dir))
     return encode_texts(docs, tokenizer_file(BYTE_RANKS, tokenizer_dir), decode_again=True).select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

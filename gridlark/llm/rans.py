@@ -101,7 +101,9 @@ class RansCoder:
             slots = state & (TOTAL_FREQUENCY - 1)
             symbols = self._symbol_in_slot.take(slots).astype(np.int64)
             grid[layout.first_rows[:active] + step] = symbols
-            state[:] = self._frequency.take(symbols) * (state >> PRECISION_BITS) + slots - self._first_slot.take(symbols)
+            state >>= PRECISION_BITS
+            state *= self._frequency.take(symbols)
+            state += slots - self._first_slot.take(symbols)
             # Lanes that have run low take their block's next words, in the order of the lanes.
             low = np.flatnonzero(state < _LOWEST_STATE)
             needed = np.bincount(low // LANES, minlength=active)

@@ -10,7 +10,8 @@ WITH lines AS (
     FROM lines
 ), shaped AS (
     SELECT doc_id, copy, line_no, len(words) || ' ' || array_to_string(masked[1:2], ' ') AS leaf,
-           CASE WHEN 2 * len([word FOR word IN masked IF word <> '<*>']) >= len(words) THEN masked ELSE words END AS shape,
+           CASE WHEN 2 * len([word FOR word IN masked IF word <> '<*>']) >= len(words)
+                THEN masked ELSE words END AS shape,
            md5(array_to_string(shape, ' ')) AS shape_id
     FROM split WHERE len(words) > 0
 ), tokens AS (
@@ -44,13 +45,15 @@ WITH RECURSIVE worded AS (
 ), words AS (
     SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded
 ), shingles AS (
-    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w) AS shingle
+    SELECT DISTINCT doc_id,
+           concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w) AS shingle
     FROM words WINDOW w AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(n_words - 3, 1)
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), links AS (
     SELECT a, b
-    FROM (SELECT l.doc_id AS a, r.doc_id AS b, count(*) AS common FROM shingles l JOIN shingles r USING (shingle) GROUP BY ALL)
+    FROM (SELECT l.doc_id AS a, r.doc_id AS b, count(*) AS common
+          FROM shingles l JOIN shingles r USING (shingle) GROUP BY ALL)
     JOIN sizes l ON l.doc_id = a JOIN sizes r ON r.doc_id = b
     WHERE 100 * common >= 80 * (l.n_shingles + r.n_shingles - common)
 ), reached(doc_id, other) AS (
