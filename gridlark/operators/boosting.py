@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from gridlark.functions.categories import best_label
 from gridlark.operators.encoding import FEATURES
-from gridlark.operators.execution import arranged, task_count
+from gridlark.operators.execution import arranged
 from gridlark.operators.stages import ColumnStage, Stage, param
 from gridlark.session import run_together
 from gridlark.sources.scratch import checkpoint, materialize
 
-_MIN_ROWS_PER_TASK = 50_000
+_ROWS_PER_TASK = 65_536
 
 
 class BoostedClassifier(Stage, Estimator):
@@ -33,6 +33,7 @@ class BoostedClassifier(Stage, Estimator):
     trees = param("trees", "number of boosting steps")
     max_depth = param("max_depth", "depth of each tree")
     learning_rate = param("learning_rate", "weight of each new tree")
+    bins = param("bins", "most values of a feature that trees tell apart")
     seed = param("seed", "random seed")
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
@@ -42,7 +43,7 @@ class BoostedClassifier(Stage, Estimator):
         size = merged.count()
         if not size:
             return PipelineModel([WidestMargin(classes=[])])
-        merged = arranged(merged, [FEATURES], task_count(merged, size, _MIN_ROWS_PER_TASK))
+        merged = arranged(merged, [FEATURES], size, _ROWS_PER_TASK)
         fits = [partial(self._fit_class, merged, index) for index in range(len(classes))]
         return PipelineModel([*run_together(dataset.sparkSession, fits), WidestMargin(classes=classes)])
 
@@ -53,6 +54,7 @@ class BoostedClassifier(Stage, Estimator):
             maxIter=self.get("trees"),
             maxDepth=self.get("max_depth"),
             stepSize=self.get("learning_rate"),
+            maxBins=self.get("bins"),
             seed=self.get("seed"),
             weightCol="weight",
         )

@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import count
 from typing import Any
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gridlark.functions.categories import indicator, recode
 from gridlark.functions.numeric import finite
 from gridlark.operators.execution import collect_bounded
+from gridlark.operators.quantiles import exact_quantiles
 from gridlark.operators.stages import ColumnStage, Stage, param
 
 FEATURES = "features"
 MAX_LEVELS = 10_000
 
+_MOMENT_DIGITS = 10
+
 
 def distinct_levels(rows: DataFrame, columns: Sequence[str], limit: int = MAX_LEVELS) -> dict[str, list[Any]]:
     """Each column's non-null values in ascending order, text by code point, found in one pass.
@@ -28,7 +33,10 @@ def distinct_levels(rows: DataFrame, columns: Sequence[str], limit: int = MAX_LE
     if not columns:
         return {}
     values = rows.groupingSets([[name] for name in columns], *columns).agg(F.count("*")).select(*columns)
-    found = collect_bounded(values.dropna("all"), limit, f"levels of {', '.join(columns)}")
+    return _levels_in(collect_bounded(values.dropna("all"), limit, f"levels of {', '.join(columns)}"), columns)
+
+
+def _levels_in(found: Sequence[Row], columns: Sequence[str]) -> dict[str, list[Any]]:
     return {name: sorted(row[name] for row in found if row[name] is not None) for name in columns}
 
 
@@ -72,17 +80,26 @@ class Standardizer(Stage, Estimator):
     inputs = param("inputs", "numeric columns to standardize")
 
     def _fit(self, dataset: DataFrame) -> StandardizerModel:
-        def moments(name: str) -> Column:
-            value = finite(F.col(name).cast("double"))
-            varies = (F.min(value) < F.max(value)) & (F.stddev_pop(value) > 0)
-            mean = F.when(varies, F.avg(value)).otherwise(F.min(value))
-            return F.array(mean, F.when(varies, F.stddev_pop(value)).otherwise(0.0)).alias(name)
+        return _scaler(dataset.agg(_moments(self.get("inputs"))).first()[0].asDict())
+
+
+def _moments(columns: Sequence[str]) -> Column:
+    """Aggregate: a struct with the mean and the population deviation of each column's finite values."""
+
+    def pair(name: str) -> Column:
+        value = finite(F.col(name).cast("double"))
+        varies = (F.min(value) < F.max(value)) & (F.stddev_pop(value) > 0)
+        mean = F.when(varies, F.avg(value)).otherwise(F.min(value))
+        return F.array(mean, F.when(varies, F.stddev_pop(value)).otherwise(0.0)).alias(name)
+
+    return F.struct(*map(pair, columns))
+
 
-        found = dataset.agg(*map(moments, self.get("inputs"))).first().asDict()
-        return StandardizerModel(
-            means={name: mean for name, (mean, _) in found.items()},
-            deviations={name: deviation for name, (_, deviation) in found.items()},
-        )
+def _scaler(moments: Mapping[str, Sequence[float | None]]) -> StandardizerModel:
+    return StandardizerModel(
+        means={name: mean for name, (mean, _) in moments.items()},
+        deviations={name: deviation for name, (_, deviation) in moments.items()},
+    )
 
 
 class StandardizerModel(ColumnStage):
@@ -99,21 +116,36 @@ class StandardizerModel(ColumnStage):
         }
 
 
-class FeatureAssembler(Stage, Estimator):
-    """Learns the levels of the categorical inputs of a model."""
+class FeatureEncoder(Stage, Estimator):
+    """Learns a model's scaling and its category levels in one pass; the fitted stages are those two.
 
-    numeric = param("numeric", "columns that enter the vector as they are")
+    Means and deviations are kept to ``_MOMENT_DIGITS`` digits. Further ones depend on the order
+    in which rows are added up, and could tip a row over one of a tree's thresholds.
+    """
+
+    numeric = param("numeric", "columns that enter the vector standardized")
     categorical = param("categorical", "columns that get one 0/1 slot per level")
 
-    def _fit(self, dataset: DataFrame) -> FeatureAssemblerModel:
-        levels = distinct_levels(dataset, self.get("categorical"))
-        return FeatureAssemblerModel(numeric=self.get("numeric"), levels=levels)
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        numeric, categorical = self.get("numeric"), self.get("categorical")
+        groups = dataset.groupingSets([[], *([name] for name in categorical)], *categorical)
+        is_total = F.grouping_id() == 2 ** len(categorical) - 1
+        summary = groups.agg(is_total.alias("_is_total"), _moments(numeric).alias("_moments"))
+        found = collect_bounded(summary, MAX_LEVELS, f"levels of {', '.join(categorical)}")
+        overall = next((row._moments for row in found if row._is_total), dict.fromkeys(numeric, (None, 0.0)))
+        rounded = {name: [*map(_rounded, overall[name])] for name in numeric}
+        assembler = FeatureAssembler(numeric=[*map(scaled_name, numeric)], levels=_levels_in(found, categorical))
+        return PipelineModel([_scaler(rounded), assembler])
+
 
+def _rounded(moment: float | None) -> float | None:
+    return None if moment is None else float(f"{moment:.{_MOMENT_DIGITS}g}")
 
-class FeatureAssemblerModel(ColumnStage):
+
+class FeatureAssembler(ColumnStage):
     """Adds the vector ``features``: the numeric columns, then a 0/1 slot for every known level.
 
-    Vectors cannot hold nulls, so a missing number enters as 0, the mean of a standardized column.
+    Models take no nulls, so a missing number enters as 0, the mean of a standardized column.
     """
 
     numeric = param("numeric", "columns that enter the vector as they are")
@@ -129,7 +161,19 @@ class FeatureAssemblerModel(ColumnStage):
         chosen = [recode(name, dict(zip(values, slots))) for name, values in self.get("levels").items()]
         return F.array_compact(F.array(*chosen).cast("array<int>"))
 
+    def vector(self, missing: float = 0.0) -> Column:
+        """The vector, with ``missing`` in the slot of a number that is null."""
+        numbers = [F.coalesce(name, F.lit(missing)) for name in self.get("numeric")]
+        return array_to_vector(F.array(*numbers, *level_indicators(self.get("levels"))).cast("array<double>"))
+
     def columns(self) -> dict[str, Column]:
-        numbers = [F.coalesce(name, F.lit(0.0)) for name in self.get("numeric")]
-        slots = F.array(*numbers, *level_indicators(self.get("levels"))).cast("array<double>")
-        return {FEATURES: array_to_vector(slots)}
+        return {FEATURES: self.vector()}
+
+
+def quantile_bins(rows: DataFrame, columns: Mapping[str, str], bins: int) -> Bucketizer:
+    """A stage that cuts each column at its exact quantiles, into the column of bin numbers that it maps to."""
+    values = rows.unpivot([], list(columns), "column", "value")
+    found = exact_quantiles(values, "value", ["column"], {f"edge_{edge}": edge / bins for edge in range(1, bins)})
+    edges = {name: inner for name, _, *inner in found.collect()}
+    splits = [sorted({-math.inf, *edges.get(name, [0.0]), math.inf}) for name in columns]
+    return Bucketizer(splitsArray=splits, inputCols=list(columns), outputCols=list(columns.values()))

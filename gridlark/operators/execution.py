@@ -1,15 +1,16 @@
-"""Caching, sizing tasks, and fetching small results behind a size check."""
+"""Sizing tasks, and fetching small results behind a size check."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
 
 MAX_ROWS_PER_TASK = 1_000_000
 
+_SMALL_TASKS = 1024
+
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a result that must be small, such as a vocabulary; fails if it is not."""
@@ -24,32 +25,17 @@ def has_more_rows(rows: DataFrame, limit: int) -> bool:
     return bool(rows.select().offset(limit).take(1))
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a table cached inside the block. Partitions of a lost executor are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def task_count(rows: DataFrame, size: int, min_rows_per_task: int) -> int:
-    """Tasks for one pass over ``size`` rows: one per core, unless that makes them tiny or huge."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, size // min_rows_per_task), math.ceil(size / MAX_ROWS_PER_TASK))
-
-
 def spread_out(rows: DataFrame, size: int, min_rows_per_task: int) -> DataFrame:
-    """A table too small to occupy all cores, dealt out among them; a larger one is not shuffled."""
-    tasks = task_count(rows, size, min_rows_per_task)
-    return rows if tasks > rows.sparkSession.sparkContext.defaultParallelism else rows.repartition(tasks)
+    """A table of ``size`` rows dealt out among the cores if it is small; a larger one is not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if size > cores * MAX_ROWS_PER_TASK else rows.repartition(max(1, min(cores, size // min_rows_per_task)))
 
 
-def arranged(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
-    """Rows spread evenly in an order fixed by their unique ``keys``.
+def arranged(rows: DataFrame, keys: Sequence[str], size: int, rows_per_task: int) -> DataFrame:
+    """A table of ``size`` rows in partitions and an order that are fixed by their unique ``keys``.
 
-    Seeded training then draws the same rows however the input was stored, and again when a
-    partition has to be recomputed.
+    Seeded training then draws the same rows on any cluster, however the input was stored, and
+    again when a partition has to be recomputed. Tasks grow once there are many of them.
     """
+    tasks = max(1, min(math.ceil(size / rows_per_task), _SMALL_TASKS), math.ceil(size / MAX_ROWS_PER_TASK))
     return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)

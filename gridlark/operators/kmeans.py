@@ -1,46 +1,45 @@
 """K-means with several starts and several values of k, all advanced in the same passes.
 
 MLlib runs one start for one k at a time, so an elbow curve of ten starts would scan the table
-thousands of times. Here the starts are seeded on a small weighted sample (a lightweight coreset;
-Bachem, Lucic and Krause, 2018), and the most promising are compared on all rows in one pass. The
-winner for each k is then refined by Lloyd's algorithm on all rows, until hardly any of them
-changes cluster.
+thousands of times. Here every start is seeded from all rows by greedy k-means++ and iterated on
+all rows by Lloyd's algorithm, but one scan serves every run that is still moving.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial
 from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlark.functions.categories import best_label
-from gridlark.operators.execution import cached, spread_out
-from gridlark.operators.matrices import reduce_rows
+from gridlark.operators.execution import spread_out
+from gridlark.operators.matrices import cached_blocks, reduce_blocks
 from gridlark.operators.splits import DEFAULT_SEED
 
-SETTLED_SHARE = 0.004
+TOLERANCE = 1e-4
+MAX_PASSES = 300
 
-_SEEDING_POINTS = 4096
-_FINALISTS = 3
-_MAX_PASSES = 300
-_MIN_ROWS_PER_TASK = 20_000
-
-# Columns of a tally, which has one row per cluster. The coordinate sums follow them.
-_SIZE, _COST, _MOVED, _SUMS = 0, 1, 2, slice(3, None)
+_CANDIDATES = 4
+_BLOCK_ROWS = 2048
+_MIN_ROWS_PER_TASK = 10_000
 
 
 class Clustering(NamedTuple):
-    """Centres, ordered by their clusters' means; the rows counted; their squared distances' sum."""
+    """Centres, ordered by their clusters' means; the rows counted; the sum of their squared distances.
+
+    ``start_inertias`` holds that sum, over all rows, for every start that competed.
+    """
 
     centres: np.ndarray
     points: int
     inertia: float
+    start_inertias: tuple[float, ...] = ()
 
 
 def fit_kmeans(
@@ -50,34 +49,38 @@ def fit_kmeans(
     cluster_counts: Sequence[int],
     starts: int = 10,
     seed: int = DEFAULT_SEED,
+    tolerance: float = TOLERANCE,
 ) -> dict[int, Clustering]:
     """The best of ``starts`` clusterings for each k in ``cluster_counts``, on standardized ``axes``.
 
-    A k above the number of distinct points is lowered to it. Inertia never rises with k.
+    A start ends once the squared moves of its centres add up to ``tolerance`` or less, or after
+    ``MAX_PASSES``; the best then goes on to a tenth of that tolerance. Seeds are drawn by a hash
+    of the id, so they do not depend on how rows are stored. A k above the number of distinct
+    points is lowered to it. Inertia never rises with k.
     """
-    point = F.array(*axes).cast("array<double>").alias("point")
-    draw = F.xxhash64(F.lit(f"clusters {seed}"), id_column).alias("draw")
-    spread = sum(F.col(axis) * F.col(axis) for axis in axes)
-    size, total_spread = rows.agg(F.count("*"), F.sum(spread)).first()
+    size = rows.count()
     if not size:
         return {}
-    # Far-off points are drawn more often, and weigh less for it, so that small groups are not missed.
-    chance = F.least(F.lit(1.0), _SEEDING_POINTS / 2 * (1 / size + spread / (total_spread or 1.0)))
-    table = rows.select(point, draw, chance.alias("chance"))
-    with cached(spread_out(table, size, _MIN_ROWS_PER_TASK)) as table:
-        sample, weights = _seeding_sample(table, max(cluster_counts))
-        distinct = np.unique(sample, axis=1).shape[1]
-        seeds = []
-        for k in sorted({min(k, distinct) for k in cluster_counts}):
-            tried = [_seed(sample, weights, k, np.random.default_rng([seed, k, start])) for start in range(starts)]
-            seeds += sorted(tried, key=lambda centres: _tally(sample, weights, centres)[:, _COST].sum())[:_FINALISTS]
-        points = table.select("point")
-        fits = _refine(points, seeds)
-        for smaller, k in pairwise(sorted(fits)):
+    # A row's random draw travels as the first of its doubles, which holds 53 bits.
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(f"clusters {seed}"), id_column), 11)
+    table = spread_out(rows.select(F.array(draw, *axes).cast("array<double>")), size, _MIN_ROWS_PER_TASK)
+    random = np.random.default_rng(seed)
+    with cached_blocks(table, _BLOCK_ROWS) as blocks:
+        seeds = _add_centres(blocks, np.empty((starts, 0, len(axes))), max(cluster_counts), random)
+        counts = sorted({min(k, seeds.shape[1]) for k in cluster_counts})
+        ended = _iterate(blocks, [centres[:k] for k in counts for centres in seeds], tolerance)
+        contests = [ended[first : first + starts] for first in range(0, len(ended), starts)]
+        winners = [min(rivals, key=lambda fit: fit.inertia).centres for rivals in contests]
+        fits = {
+            k: fit._replace(start_inertias=tuple(rival.inertia for rival in rivals))
+            for k, fit, rivals in zip(counts, _iterate(blocks, winners, tolerance / 10), contests)
+        }
+        for smaller, k in pairwise(counts):
             if fits[k].inertia > fits[smaller].inertia:
-                grown = _add_centres(fits[smaller].centres, sample, weights, k, np.random.default_rng(seed))
-                fits |= _refine(points, [grown])
-    return dict(sorted(fits.items()))
+                extended = _add_centres(blocks, fits[smaller].centres[None], k, random)
+                (grown,) = _iterate(blocks, extended, tolerance / 10)
+                fits[k] = grown._replace(start_inertias=fits[k].start_inertias)
+    return fits
 
 
 def nearest_centre(axes: Sequence[str], centres: np.ndarray) -> Column:
@@ -90,91 +93,83 @@ def nearest_centre(axes: Sequence[str], centres: np.ndarray) -> Column:
     return best_label(dict(enumerate(map(closeness, centres.tolist()))))
 
 
-def _refine(points: DataFrame, starts: Sequence[np.ndarray]) -> dict[int, Clustering]:
-    """Run Lloyd's algorithm on all rows from the cheapest of the ``starts``, sorted by k, for each k."""
-    compared = zip(starts, _tally_table(points, [(centres, None) for centres in starts]))
-    rivals_by_k = groupby(compared, key=lambda start: len(start[0]))
-    moving = [min(rivals, key=lambda start: start[1][:, _COST].sum()) for _, rivals in rivals_by_k]
-    fits = {}
-    for _ in range(_MAX_PASSES):
-        steps = [(_means(tally, centres), centres) for centres, tally in moving]
-        moving = []
-        for (means, centres), tally in zip(steps, _tally_table(points, steps)):
-            totals = tally.sum(axis=0)
-            # Only for the clusters around `centres` is it known how many rows lie nearer another mean.
-            by_mean = np.lexsort(means.round(9).T[::-1])
-            fits[len(means)] = Clustering(centres[by_mean], int(totals[_SIZE]), float(totals[_COST]))
-            if totals[_MOVED] > SETTLED_SHARE * totals[_SIZE]:
-                moving.append((means, tally))
-        if not moving:
-            break
-    return fits
-
-
-def _tally_table(points: DataFrame, runs: Sequence[tuple[np.ndarray, np.ndarray | None]]) -> list[np.ndarray]:
-    def add(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
-        return [one + other for one, other in zip(left, right)]
-
-    def tally_blocks(blocks: Iterator[np.ndarray]) -> list[np.ndarray]:
-        by_axis = (np.ascontiguousarray(block.T) for block in blocks)
-        return reduce(add, ([_tally(block, np.ones(block.shape[1]), *run) for run in runs] for block in by_axis))
-
-    return reduce_rows(points, tally_blocks, add)
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """One row per centre and one column per point, for ``points`` laid out with one row per axis."""
-    distances = -2 * centres @ points
-    distances += (centres**2).sum(axis=1)[:, None]
-    distances += (points**2).sum(axis=0)
-    return distances.clip(min=0, out=distances)
+def _add_centres(blocks: RDD[np.ndarray], centres: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++ for all starts at once: draw a few badly served points and add the most useful.
 
+    ``centres`` is indexed by start, centre and axis. Adding stops at k, or when every point is a centre.
+    """
 
-def _tally(
-    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, previous: np.ndarray | None = None
-) -> np.ndarray:
-    distances = _squared_distances(points, centres)
-    nearest = distances.argmin(axis=0)
-    moved = 0 if previous is None else nearest != _squared_distances(points, previous).argmin(axis=0)
-    figures = (1, distances.min(axis=0), moved, *points)
-    return np.column_stack([np.bincount(nearest, weights * figure, len(centres)) for figure in figures])
+    def earlier(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.where(left[..., :1] <= right[..., :1], left, right)
 
+    while centres.shape[1] < k:
+        multipliers = random.integers(2**64, size=(len(centres), _CANDIDATES, 1), dtype=np.uint64) | 1
+        drawn = reduce_blocks(blocks, partial(_draw_candidates, centres, multipliers), earlier)
+        if np.isinf(drawn[..., 0]).any():
+            break
+        candidates = drawn[..., 1:]
+        chosen = 0
+        if centres.shape[1]:
+            chosen = reduce_blocks(blocks, partial(_costs_with, centres, candidates), np.add).argmin(axis=1)
+        centres = np.concatenate([centres, candidates[np.arange(len(centres)), chosen][:, None]], axis=1)
+    return centres
 
-def _means(tally: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    sizes = tally[:, [_SIZE]]
-    return np.divide(tally[:, _SUMS], sizes, out=centres.copy(), where=sizes > 0)
 
+def _squared_distances(centres: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """By start, centre and row; exactly 0 for a row that is the centre."""
+    return sum((centres[..., [axis]] - values) ** 2 for axis, values in enumerate(block[:, 1:].T.copy()))
 
-def _seeding_sample(table: DataFrame, wanted_distinct: int) -> tuple[np.ndarray, np.ndarray]:
-    """About ``_SEEDING_POINTS`` weighted points, ``wanted_distinct`` different ones if there are that many."""
-    drawn = table.where(F.col("draw") / 2.0**64 + 0.5 <= F.col("chance")).orderBy("draw").take(2 * _SEEDING_POINTS)
-    weighted = [(tuple(row.point), 1 / row.chance) for row in drawn]
-    seen = {point for point, _ in weighted}
-    if len(seen) < wanted_distinct:
-        rare = {tuple(row.point) for row in table.select("point").distinct().orderBy("point").take(wanted_distinct)}
-        weighted += [(point, 1.0) for point in sorted(rare - seen)]
-    points, weights = zip(*weighted)
-    return np.ascontiguousarray(np.array(points).T), np.array(weights)
 
+def _draw_candidates(centres: np.ndarray, multipliers: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """For each multiplier, the finishing time and the coordinates of the row that wins a race.
 
-def _seed(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Starting centres: k-means++ on the sample, followed by Lloyd's algorithm on it."""
-    first = points.T[random.choice(len(weights), size=1, p=weights / weights.sum())]
-    centres = _add_centres(first, points, weights, k, random)
-    for _ in range(_MAX_PASSES):
-        previous, centres = centres, _means(_tally(points, weights, centres), centres)
-        if ((centres - previous) ** 2).sum() < 1e-4:
+    With exponential times divided by its cost, a row wins with a chance in proportion to that cost.
+    """
+    costs = _squared_distances(centres, block).min(axis=1, keepdims=True) if centres.shape[1] else 1.0
+    uniform = ((block[:, 0].astype(np.uint64) * multipliers >> 12) + 0.5) / 2**52
+    with np.errstate(divide="ignore"):
+        times = -np.log1p(-uniform) / costs
+    return np.concatenate([times.min(axis=2, keepdims=True), block[times.argmin(axis=2), 1:]], axis=2)
+
+
+def _costs_with(centres: np.ndarray, candidates: np.ndarray, block: np.ndarray) -> np.ndarray:
+    costs = _squared_distances(centres, block).min(axis=1, keepdims=True)
+    return np.minimum(costs, _squared_distances(candidates, block)).sum(axis=2)
+
+
+def _iterate(blocks: RDD[np.ndarray], runs: Sequence[np.ndarray], tolerance: float) -> list[Clustering]:
+    """Lloyd's algorithm from each run's centres; runs of equal k should follow each other."""
+    moving, fits = dict(enumerate(runs)), {}
+    for _ in range(MAX_PASSES):
+        stacks = [np.stack(list(alike)) for _, alike in groupby(moving.values(), len)]
+        tallies = reduce_blocks(blocks, partial(_tally, stacks), np.add)
+        by_run = np.split(tallies, np.cumsum([len(centres) for centres in moving.values()]))
+        for (run, centres), tally in zip(list(moving.items()), by_run):
+            sums, sizes, squares = np.split(tally, [-2, -1], axis=1)
+            means = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
+            inertia = squares.sum() + (centres * (sizes * centres - 2 * sums)).sum()
+            by_mean = np.lexsort(means.round(9).T[::-1])
+            fits[run], moving[run] = Clustering(centres[by_mean], int(sizes.sum()), max(float(inertia), 0.0)), means
+            if ((means - centres) ** 2).sum() <= tolerance:
+                del moving[run]
+        if not moving:
             break
-    return centres
-
-
-def _add_centres(
-    centres: np.ndarray, points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Greedy k-means++: draw a few badly served points and add the most useful, until there are k."""
-    while len(centres) < k:
-        costs = weights * _squared_distances(points, centres).min(axis=0) + np.finfo(float).tiny
-        candidates = points.T[random.choice(len(costs), size=2 + int(math.log(k)), p=costs / costs.sum())]
-        remaining = np.minimum(costs, weights * _squared_distances(points, candidates)).sum(axis=1)
-        centres = np.vstack([centres, candidates[remaining.argmin()]])
-    return centres
+    return list(fits.values())
+
+
+def _tally(stacks: Sequence[np.ndarray], block: np.ndarray) -> np.ndarray:
+    """For every centre of every run, its nearest rows' coordinate sums, their number and their squared lengths."""
+    points = block[:, 1:]
+    figures = np.column_stack([points, np.ones(len(points)), (points**2).sum(axis=1)])
+    tallies = []
+    for centres in stacks:
+        # Closeness is linear in the point, and ranks centres as the distance does.
+        planes = np.concatenate([2 * centres, -(centres**2).sum(axis=2, keepdims=True)], axis=2)
+        closeness = (planes.reshape(-1, planes.shape[2]) @ figures[:, :-1].T).reshape(*centres.shape[:2], -1)
+        is_nearest = closeness == closeness.max(axis=1, keepdims=True)
+        unassigned = np.ones_like(is_nearest[:, 0])
+        for members in is_nearest.swapaxes(0, 1):
+            members &= unassigned
+            unassigned ^= members
+        tallies.append(is_nearest.reshape(-1, len(points)).astype(float) @ figures)
+    return np.vstack(tallies)

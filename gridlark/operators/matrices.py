@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import math
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 from itertools import chain
+from operator import itemgetter
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 Summary = TypeVar("Summary")
+Merge = Callable[[Summary, Summary], Summary]
 
 MERGE_FAN_IN = 64
 
@@ -23,29 +28,68 @@ def as_matrix(arrays: pa.Array) -> np.ndarray:
 
 
 def reduce_rows(
-    vectors: DataFrame,
-    summarize: Callable[[Iterator[np.ndarray]], Summary],
-    merge: Callable[[Summary, Summary], Summary],
-    fan_in: int = MERGE_FAN_IN,
+    vectors: DataFrame, summarize: Callable[[Iterator[np.ndarray]], Summary], merge: Merge, fan_in: int = MERGE_FAN_IN
 ) -> Summary | None:
     """Summarize each partition of a one-column table and merge the fixed-size summaries.
 
-    ``summarize`` sees its partition as a stream of small matrices. More than ``fan_in`` summaries
-    are merged in a tree on the executors. An empty table gives ``None``.
+    ``summarize`` sees its partition as a stream of small matrices. An empty table gives ``None``.
     """
+    return _merge_in_order(_map_matrices(vectors, lambda matrices: [summarize(matrices)]), merge, fan_in)
 
-    def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (as_matrix(batch.column(0)) for batch in batches if batch.num_rows)
-        first = next(blocks, None)
-        summary = None if first is None else summarize(chain([first], blocks))
-        yield pa.record_batch({"summary": [pickle.dumps(summary)]})
-
-    def merge_present(left: Summary | None, right: Summary | None) -> Summary | None:
-        if left is None or right is None:
-            return right if left is None else left
-        return merge(left, right)
-
-    partials = vectors.toDF("row").mapInArrow(summarize_partition, "summary binary").rdd
-    if partials.getNumPartitions() > fan_in:
-        return partials.map(lambda row: pickle.loads(row.summary)).treeReduce(merge_present, depth=3)
-    return reduce(merge_present, (pickle.loads(row.summary) for row in partials.collect()), None)
+
+@contextmanager
+def cached_blocks(vectors: DataFrame, block_rows: int) -> Iterator[RDD[np.ndarray]]:
+    """A one-column table as matrices of up to ``block_rows`` rows, for :func:`reduce_blocks`.
+
+    An iterative fit then pays for neither planning nor conversion in each pass. The blocks of a
+    lost executor are recomputed.
+    """
+
+    def cut(matrices: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+        pending = None
+        for matrix in matrices:
+            pending = matrix if pending is None else np.vstack([pending, matrix])
+            *full, pending = np.split(pending, range(block_rows, len(pending), block_rows))
+            yield from full
+        yield pending
+
+    blocks = _map_matrices(vectors, cut).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield blocks
+    finally:
+        blocks.unpersist()
+
+
+def reduce_blocks(blocks: RDD[np.ndarray], summarize: Callable[[np.ndarray], Summary], merge: Merge) -> Summary | None:
+    """Summarize every block and merge the summaries; ``None`` if there are no blocks."""
+    return _merge_in_order(blocks.map(summarize), merge, MERGE_FAN_IN)
+
+
+def _map_matrices(vectors: DataFrame, function: Callable[[Iterator[np.ndarray]], Iterable[Summary]]) -> RDD[Summary]:
+    """What ``function`` makes of each partition that has rows."""
+
+    def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matrices = (as_matrix(batch.column(0)) for batch in batches if batch.num_rows)
+        if (first := next(matrices, None)) is not None:
+            for result in function(chain([first], matrices)):
+                yield pa.record_batch({"result": [pickle.dumps(result)]})
+
+    return vectors.toDF("row").mapInArrow(over_partition, "result binary").rdd.map(lambda row: pickle.loads(row.result))
+
+
+def _merge_in_order(summaries: RDD[Summary], merge: Merge, fan_in: int) -> Summary | None:
+    """Merge in a tree of at most ``fan_in`` branches, in partition order, so that sums round alike on every run."""
+
+    def merge_partition(index: int, own: Iterator[Summary]) -> Iterator[tuple[int, Summary]]:
+        for first in own:
+            yield index, reduce(merge, own, first)
+
+    def in_order(numbered: Iterable[tuple[int, Summary]]) -> Iterator[Summary]:
+        return map(itemgetter(1), sorted(numbered, key=itemgetter(0)))
+
+    merged = summaries.mapPartitionsWithIndex(merge_partition)
+    while merged.getNumPartitions() > fan_in:
+        gathered = merged.partitionBy(math.ceil(merged.getNumPartitions() / fan_in), lambda index: index // fan_in)
+        merged = gathered.mapPartitions(in_order).mapPartitionsWithIndex(merge_partition)
+    remaining = merged.collect()
+    return reduce(merge, in_order(remaining)) if remaining else None

@@ -106,23 +106,29 @@ def split_chronologically(
     test_share: Fraction = Fraction(1, 5),
     validation_share: Fraction = Fraction(1, 10),
     gap: int = 0,
+    reused: bool = False,
 ) -> DataFrame:
     """Add ``sample_no`` (from 1), ``split_name`` and ``opens_test`` to :func:`sliding_samples`.
 
     The last ``test_share`` of a series' samples are test and the last ``validation_share`` of the
     others validation, both rounded up. Neighbouring samples overlap; to keep the sets apart, the
     last ``gap`` samples before each boundary can be marked as belonging to neither.
+
+    If the result is ``reused``, the samples are stored as they are numbered. Their window then
+    runs once, instead of once for counting them and once for every use.
     """
     block = ["block", *series.keys]
+    numbered = samples.withColumn("_place", F.row_number().over(Window.partitionBy(*block).orderBy("position")))
+    if reused:
+        numbered = materialize(numbered)
     # This window sees one count per block, and the blocks are a few per shuffle partition.
     whole = Window.partitionBy(*series.keys)
-    blocks = samples.groupBy(*block).count()
+    blocks = numbered.groupBy(*block).count()
     offsets = blocks.select(
         *block,
         (F.sum("count").over(whole.orderBy("block")) - F.col("count")).alias("_before"),
         F.sum("count").over(whole).alias("_total"),
     )
-    place = F.row_number().over(Window.partitionBy(*block).orderBy("position"))
     number = F.col("_before") + F.col("_place")
     validation_end = _whole_part(F.col("_total"), 1 - test_share)
     train_end = _whole_part(validation_end, 1 - validation_share)
@@ -132,7 +138,7 @@ def split_chronologically(
         .when(number <= train_end - gap, TRAIN)
         .otherwise(GAP)
     )
-    placed = samples.withColumn("_place", place).join(materialize(offsets), block)
+    placed = numbered.join(materialize(offsets), block)
     return placed.select(
         *samples.columns,
         number.alias("sample_no"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridlark.operators import kmeans, lstm
 from gridlark.operators.forecasting import backtest
-from gridlark.operators.matrices import reduce_rows
+from gridlark.operators.matrices import reduce_blocks
 from gridlark.operators.metrics import binary_metrics
 from gridlark.operators.ordering import number_rows
 from gridlark.plans.air import queries as air
@@ -32,10 +32,10 @@ def lose_executor(spark):
 def losing_it_before_every_pass(spark, module):
     def reduce_after_loss(*arguments):
         lose_executor(spark)
-        return reduce_rows(*arguments)
+        return reduce_blocks(*arguments)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(module, "reduce_rows", reduce_after_loss)
+        patch.setattr(module, "reduce_blocks", reduce_after_loss)
         yield
 
 

@@ -8,11 +8,18 @@ from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 from pytest import approx
 
-from gridlark.operators.encoding import FeatureAssembler, Standardizer, distinct_levels, dummy_names, with_dummies
+from gridlark.operators.encoding import (
+    FeatureEncoder,
+    Standardizer,
+    distinct_levels,
+    dummy_names,
+    quantile_bins,
+    with_dummies,
+)
 from gridlark.operators.imputation import GroupMedianImputer, ModeImputer, RegressionImputer
 from gridlark.operators.least_squares import fit_least_squares
 from gridlark.operators.matrices import reduce_rows
-from gridlark.sources.tables import load_model, save_model
+from gridlark.sources.outputs import load_model, save_model
 from tests import brute_force
 from tests.compare import assert_same_rows
 
@@ -37,10 +44,9 @@ def test_least_squares_takes_the_smallest_best_fit(table, design):
     assert fit.coefficients == approx(coefficients.T, abs=1e-9) and fit.intercepts == approx(intercepts)
 
 
-def test_many_summaries_are_merged_in_a_tree(spark):
-    vectors = spark.range(0, 10, numPartitions=16).select(F.array(F.col("id") * 1.0, F.lit(1.0)))
-    total = reduce_rows(vectors, lambda blocks: sum(block.sum(axis=0) for block in blocks), np.add, fan_in=2)
-    assert list(total) == [45, 10]
+def test_many_summaries_are_merged_in_a_tree_and_in_order(spark):
+    vectors = spark.range(0, 10, numPartitions=16).select(F.array("id"))
+    assert reduce_rows(vectors, lambda blocks: [block.item() for block in blocks], list.__add__, 2) == list(range(10))
 
 
 def test_standardizing_uses_the_population_deviation(table):
@@ -52,11 +58,19 @@ def test_standardizing_uses_the_population_deviation(table):
 
 def test_unseen_and_null_levels_set_no_slot(table):
     schema = "x double, kind string, size int"
-    encoder = FeatureAssembler(numeric=["x"], categorical=["kind", "size"])
-    model = encoder.fit(table([(1.0, "b", 10), (2.0, "B", 9), (3.0, None, 9)], schema))
-    encoded = model.transform(table([(5.0, "b", 9), (None, "z", None)], schema)).select("features", model.hot_slots())
-    assert model.slot_names() == ["x", "kind_B", "kind_b", "size_9", "size_10"]
-    assert [(list(vector), hot) for vector, hot in encoded.collect()] == [([5, 0, 1, 1, 0], [2, 3]), ([0] * 5, [])]
+    encoder = FeatureEncoder(numeric=["x"], categorical=["kind", "size"])
+    model = encoder.fit(table([(1.0, "b", 10), (None, "B", 9), (5.0, None, 9)], schema))
+    encoded, assembler = model.transform(table([(13.0, "b", 9), (None, "z", None)], schema)), model.stages[-1]
+    known, unknown = encoded.select("features", assembler.hot_slots(), assembler.vector(math.nan)).collect()
+    assert assembler.slot_names() == ["x_z", "kind_B", "kind_b", "size_9", "size_10"]
+    assert [(list(vector), hot) for vector, hot, _ in (known, unknown)] == [([5, 0, 1, 1, 0], [2, 3]), ([0] * 5, [])]
+    assert math.isnan(unknown[2][0])
+
+
+def test_bins_are_cut_at_exact_quantiles(spark):
+    rows = spark.range(101, numPartitions=7).selectExpr("double(id * id) AS square", "1d AS flat")
+    edges = quantile_bins(rows, {"square": "square_bin", "flat": "flat_bin"}, bins=4).getSplitsArray()
+    assert edges == [[-math.inf, 625, 2500, 5625, math.inf], [-math.inf, 1, math.inf]]
 
 
 def test_dummies_get_names_that_spark_can_tell_apart(table):

@@ -1,26 +1,26 @@
-"""Forests, their nested grid search, and boosting."""
+"""Forests, their grid search, and boosting."""
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
+from pyspark.ml import Pipeline
 from pytest import approx
 
+from gridlark.operators import forest as forests
 from gridlark.operators.boosting import BoostedClassifier
-from gridlark.operators.encoding import FeatureAssembler
+from gridlark.operators.encoding import FeatureEncoder
 from gridlark.operators.forest import (
+    MAX_TRAINING_ROWS,
     UNLIMITED_DEPTH,
     Forest,
     ForestSetting,
-    grow_forest,
+    grow_grove,
     out_of_fold_scores,
     score,
     training_examples,
 )
-from gridlark.operators.forest_search import best_setting, cut_off_votes, search_forests
+from gridlark.operators.forest_search import best_setting, search_forests
 
-ENCODER = FeatureAssembler(numeric=["a", "b"], categorical=[])
+ENCODER = FeatureEncoder(numeric=["a", "b"], categorical=[])
 
 
 @pytest.fixture(scope="module")
@@ -39,24 +39,16 @@ def encoded(rows):
 
 
 def forest(label, *setting):
-    return Forest(id_column="id", label=label, setting=ForestSetting(*setting), seed=1)
+    return Forest(id_column="id", label=label, setting=ForestSetting(*setting), max_rows=MAX_TRAINING_ROWS, seed=1)
 
 
-def test_a_cut_off_tree_predicts_like_one_grown_with_that_limit(encoded):
-    def grown(depth):
-        return RandomForestClassifier(
-            labelCol="coin", numTrees=1, bootstrap=False, featureSubsetStrategy="all", maxDepth=depth
-        ).fit(encoded)
-
-    def shares(model):
-        return model.transform(encoded).orderBy("id").select(vector_to_array("probability")[1]).toArrow()[0].to_numpy()
-
-    deep = grown(8)
-    votes = cut_off_votes(deep, encoded, ["id"], [(8, 2), (3, 2), (8, 601)]).orderBy("cutoff", "id")
-    whole, shallow, stump = votes.toArrow()["votes"].to_numpy().reshape(3, -1)
-    assert whole == approx(shares(deep))
-    assert list(shallow > 0.5) == list(shares(grown(3)) > 0.5)
-    assert stump == approx(encoded.agg(F.avg("coin")).first()[0])
+def test_a_grid_score_is_that_of_fitting_the_setting_directly(rows, monkeypatch):
+    monkeypatch.setattr(forests, "GROVE_TREES", 2)
+    settings = [ForestSetting(2, 3, 10), ForestSetting(5, 3, 10)]
+    for setting, accuracy in search_forests(rows, ENCODER, "id", "label", settings, seed=1).items():
+        direct = Pipeline(stages=[ENCODER, forest("label", *setting)])
+        scores = out_of_fold_scores(rows, direct, 3, ["label"]).toArrow().to_pandas()
+        assert (scores.predicted == scores.label).groupby(scores.fold).mean().mean() == approx(accuracy, abs=1e-12)
 
 
 def test_the_search_prefers_trees_deep_enough_for_the_pattern(rows):
@@ -84,10 +76,25 @@ def test_a_forest_does_not_depend_on_how_rows_are_stored(encoded):
     assert probabilities(encoded) == probabilities(encoded.repartition(7, "a"))
 
 
-def test_trees_of_unlimited_depth_stay_bounded(encoded):
-    examples, unlimited = training_examples(encoded, "id", "coin", 600), ForestSetting(2, UNLIMITED_DEPTH, 2)
-    assert min(tree.numNodes for tree in grow_forest(examples, unlimited, 1).trees) > 100
-    assert max(tree.numNodes for tree in grow_forest(examples, unlimited, 1, max_leaves=10).trees) < 20
+def test_leaf_minimums_do_not_rise_with_the_table(spark, tmp_path):
+    axes = [f"axis_{number}" for number in range(4)]
+    noise = [f"double(hash(id, '{axis}')) AS {axis}" for axis in axes]
+    many = spark.range(140_000).selectExpr("id", *noise, "pmod(hash(id), 2) AS coin")
+    encoded = FeatureEncoder(numeric=axes, categorical=[]).fit(many).transform(many)
+    examples = training_examples(encoded, "id", "coin", MAX_TRAINING_ROWS, 1)
+    assert examples.count() == 140_000
+    for min_split, min_leaf in [(2, 1), (5, 3), (10, 5)]:
+        grow_grove(examples, ForestSetting(2, 9, min_split), range(2), 1).save(f"{tmp_path}/{min_split}")
+        leaves = spark.read.parquet(f"{tmp_path}/{min_split}/data").where("nodeData.leftChild < 0")
+        assert leaves.selectExpr("min(nodeData.rawCount)").first()[0] == min_leaf
+
+
+def test_a_larger_table_is_sampled_to_exactly_the_bound(encoded):
+    def drawn(table):
+        return sorted(row.id for row in training_examples(table, "id", "label", 100, 1).select("id").collect())
+
+    sample = drawn(encoded)
+    assert len(sample) == 100 and sample[-1] - sample[0] > 500 and sample == drawn(encoded.repartition(7, "a"))
 
 
 @pytest.mark.parametrize(("condition", "probability"), [("label = 0", 0.0), ("label = 1", 1.0), ("false", 0.5)])
@@ -101,5 +108,5 @@ def test_boosting_separates_three_classes_and_weighs_repeats(table):
     points = [(a, 0.0, label) for a, labels in outcomes.items() for label in labels]
     rows = table(points, "a double, b double, c string")
     encoded = ENCODER.fit(rows).transform(rows)
-    booster = BoostedClassifier(label="c", classes=list("xyz"), trees=3, max_depth=2, learning_rate=0.1, seed=1)
+    booster = BoostedClassifier(label="c", classes=[*"xyz"], trees=3, max_depth=2, learning_rate=0.1, bins=32, seed=1)
     assert dict(booster.fit(encoded).transform(encoded).select("a", "predicted").collect()) == {0: "x", 1: "y", 2: "z"}
