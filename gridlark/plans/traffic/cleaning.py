@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from gridlark.functions.categories import recode
 from gridlark.operators.cleaning import drop_incomplete, missing_audit, why_incomplete
+from gridlark.sources.outputs import read_stored, store_all
 from gridlark.sources.schemas import TRAFFIC_OBSERVATIONS
-from gridlark.sources.tables import read_stored, store_all
 
 # The accepted categories, with the Vietnamese names under which the clean table publishes them.
 VEHICLE_NAMES = {"Car": "o_to", "Motorcycle": "xe_may", "Bus": "xe_buyt"}

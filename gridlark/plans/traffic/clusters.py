@@ -13,8 +13,8 @@ from gridlark.operators.kmeans import Clustering, fit_kmeans, nearest_centre
 from gridlark.operators.splits import DEFAULT_SEED
 from gridlark.plans.traffic.cleaning import density_code
 from gridlark.plans.traffic.features import with_time_and_cell
+from gridlark.sources.outputs import store
 from gridlark.sources.records import from_records
-from gridlark.sources.tables import store
 
 CLUSTER_COUNT = 5
 ELBOW_COUNTS = range(1, 11)

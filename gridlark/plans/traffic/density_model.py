@@ -5,27 +5,27 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import QuantileDiscretizer
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlark.functions.columns import all_of
 from gridlark.functions.numeric import is_finite, ratio_or_zero
 from gridlark.operators.boosting import BoostedClassifier, WidestMargin
-from gridlark.operators.encoding import FeatureAssembler, Standardizer, scaled_name
+from gridlark.operators.encoding import FeatureAssembler, FeatureEncoder, quantile_bins, scaled_name
 from gridlark.operators.metrics import classification_report, confusion_matrix
 from gridlark.operators.profiling import describe
 from gridlark.operators.splits import DEFAULT_SEED, random_sample
 from gridlark.plans.traffic.cleaning import DENSITIES
 from gridlark.plans.traffic.features import large_vehicle_ratios, with_features
+from gridlark.sources.outputs import load_model, read_stored, save_model, store
 from gridlark.sources.records import from_records
-from gridlark.sources.scratch import materialize
-from gridlark.sources.tables import load_model, read_stored, save_model, store
+from gridlark.sources.scratch import materialize, scratch_scope
 
 NUMERIC_INPUTS = ["x_coord", "y_coord", "hour_of_day", "day_of_week", "rush_hour", "large_vehicle_ratio"]
 TEST_SHARE = Fraction(1, 5)
 TREES = 100
+BINS = 32
 
 # The what-if situations: the statistic of the coordinates that places them, then hour, weekday,
 # rush flag, large-vehicle ratio and vehicle type.
@@ -36,7 +36,6 @@ SCENARIOS = (
 )
 
 _CONTINUOUS_INPUTS = ["x_coord", "y_coord", "large_vehicle_ratio"]
-_BINS = 32
 
 
 def with_holdout(observations: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -45,29 +44,39 @@ def with_holdout(observations: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame
     return observations.withColumn("is_test", is_test)
 
 
-def fit_model(training: DataFrame, trees: int = TREES, seed: int = DEFAULT_SEED) -> PipelineModel:
+def fit_model(training: DataFrame, trees: int = TREES, seed: int = DEFAULT_SEED, bins: int = BINS) -> PipelineModel:
     """Fit scaling, encoding and trees as one unit that adds ``predicted`` to rows with features.
 
-    MLlib's trees split a continuous input only at 32 quantiles anyway. Binning it beforehand
-    lets equal rows merge, so that the cost of boosting levels off as observations grow.
+    MLlib's trees split a continuous input only at a few quantiles anyway. Cutting it into
+    ``bins`` beforehand lets equal rows merge, so that the cost of boosting levels off as
+    observations grow. The edges are exact quantiles, and so the same however rows are stored.
     """
-    if training.isEmpty():
-        return PipelineModel([WidestMargin(classes=[])])
-    binned = {scaled_name(name): f"{name}_bin" for name in _CONTINUOUS_INPUTS}
-    slots = [binned.get(name, name) for name in map(scaled_name, NUMERIC_INPUTS)]
-    stages = [
-        Standardizer(inputs=NUMERIC_INPUTS),
-        QuantileDiscretizer(inputCols=list(binned), outputCols=list(binned.values()), numBuckets=_BINS),
-        FeatureAssembler(numeric=slots, categorical=["vehicle_type"]),
-        BoostedClassifier(
-            label="traffic_density", classes=DENSITIES, trees=trees, max_depth=3, learning_rate=0.1, seed=seed
-        ),
-    ]
-    return Pipeline(stages=stages).fit(training)
+    with scratch_scope():
+        training = materialize(training.select(*NUMERIC_INPUTS, "vehicle_type", "traffic_density"))
+        if training.isEmpty():
+            return PipelineModel([WidestMargin(classes=[])])
+        scaler, unbinned = FeatureEncoder(numeric=NUMERIC_INPUTS, categorical=["vehicle_type"]).fit(training).stages
+        binned = {scaled_name(name): f"{name}_bin" for name in _CONTINUOUS_INPUTS}
+        slots = [binned.get(name, name) for name in unbinned.get("numeric")]
+        encoding = [
+            scaler,
+            quantile_bins(scaler.transform(training), binned, bins),
+            FeatureAssembler(numeric=slots, levels=unbinned.get("levels")),
+        ]
+        booster = BoostedClassifier(
+            label="traffic_density",
+            classes=DENSITIES,
+            trees=trees,
+            max_depth=3,
+            learning_rate=0.1,
+            bins=max(bins, BINS),
+            seed=seed,
+        )
+        return PipelineModel([*encoding, booster.fit(PipelineModel(encoding).transform(training))])
 
 
 def train(
-    observations: DataFrame, output: str, trees: int = TREES, seed: int = DEFAULT_SEED
+    observations: DataFrame, output: str, trees: int = TREES, seed: int = DEFAULT_SEED, bins: int = BINS
 ) -> tuple[PipelineModel, DataFrame]:
     """Fit the model on four fifths of the clean observations and save it in ``output``.
 
@@ -75,8 +84,8 @@ def train(
     Returns the model and the observations with their features and ``is_test``.
     """
     ratios = store(large_vehicle_ratios(observations), output, "large_vehicle_ratios")
-    examples = materialize(with_features(with_holdout(observations, seed), ratios))
-    model = fit_model(examples.where(~F.col("is_test")), trees, seed)
+    examples = with_features(with_holdout(observations, seed), ratios)
+    model = fit_model(examples.where(~F.col("is_test")), trees, seed, bins)
     save_model(observations.sparkSession, model, f"{output}/density_model")
     return model, examples
 

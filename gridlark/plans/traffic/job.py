@@ -14,11 +14,13 @@ from gridlark.plans.traffic.cleaning import audit, clean
 from gridlark.plans.traffic.clusters import ELBOW_COUNTS, fit_clusters
 from gridlark.plans.traffic.features import with_severity
 from gridlark.session import run_together
+from gridlark.sources.outputs import store, store_all
 from gridlark.sources.readers import read_input
 from gridlark.sources.schemas import TRAFFIC_OBSERVATIONS
-from gridlark.sources.tables import store, store_all
+from gridlark.sources.scratch import scratch_scope
 
 
+@scratch_scope()
 def run(
     spark: SparkSession, source: str, output: str, trees: int = density_model.TREES, seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -15,10 +15,10 @@ from gridlark.operators.profiling import column_profile, describe, sketch_quanti
 from gridlark.plans.traffic import cleaning, clusters, density_model, features, job, reports
 from gridlark.plans.traffic.refresh import CellFigures
 from gridlark.sources.csv_lines import load_parsed, loaded_lines, parse_by_position
+from gridlark.sources.outputs import read_stored
 from gridlark.sources.readers import read_table, stream_table, table_path
 from gridlark.sources.schemas import TRAFFIC_CSV_LINES, TRAFFIC_NEW_POINTS, TRAFFIC_OBSERVATIONS
 from gridlark.sources.scratch import scratch_path
-from gridlark.sources.tables import read_stored
 from gridlark.streaming import traffic as streams
 
 

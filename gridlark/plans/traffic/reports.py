@@ -14,7 +14,7 @@ from gridlark.operators.metrics import confusion_matrix
 from gridlark.operators.ordering import top_ranked
 from gridlark.plans.traffic.cleaning import DENSITIES, VEHICLE_NAMES
 from gridlark.plans.traffic.features import CELL, is_high_density, with_time_and_cell
-from gridlark.sources.tables import store
+from gridlark.sources.outputs import store
 
 NUMERIC_COLUMNS = ("x_coord", "y_coord", "speed")
 PERCENTILES = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}

@@ -21,6 +21,22 @@ class Location:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._resolve()[1].getName()
+
+    @property
+    def parent(self) -> Location:
+        """The folder that holds this one."""
+        system, path = self._resolve()
+        return Location(self.spark, system.makeQualified(path).getParent().toString())
+
+    def exists(self) -> bool:
+        """Whether a file or folder is there."""
+        system, path = self._resolve()
+        return system.exists(path)
+
     def is_file(self) -> bool:
         """Whether a file, not a folder, is there."""
         system, path = self._resolve()
@@ -36,6 +52,13 @@ class Location:
         system, path = self._resolve()
         system.create(path, False).close()
 
+    def move_to(self, target: Location) -> None:
+        """Give this folder another path on the same file system; fail if that is taken."""
+        (system, path), (_, new_path) = self._resolve(), target._resolve()
+        system.mkdirs(new_path.getParent())
+        if system.exists(new_path) or not system.rename(path, new_path):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
     def delete(self) -> None:
         """Remove a folder that this application has made, with all that it holds."""
         system, path = self._resolve()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,9 @@ from gridlark.functions.csv_fields import EXPORTED
 from gridlark.sources.csv_files import read_lines
 from gridlark.sources.csv_lines import OK, files_lacking_columns, parse_by_header
 from gridlark.sources.filesystem import Location
+from gridlark.sources.outputs import read_output
 from gridlark.sources.schemas import Dataset
-from gridlark.sources.scratch import materialize
-from gridlark.sources.tables import Table
+from gridlark.sources.scratch import scratch_scope
 
 CATALOG_PREFIX = "table:"
 
@@ -60,11 +61,14 @@ def read_input(spark: SparkSession, location: str, dataset: Dataset) -> DataFram
 
     ``location`` names headed CSV files, Parquet files, what another job has stored or exported,
     or, as ``table:NAME``, a catalog table. Anything unreadable raises instead of being skipped.
+    Rows of CSV files are numbered by their lines, unless all files carry the id column.
     """
     if location.startswith(CATALOG_PREFIX):
         rows = spark.read.table(location.removeprefix(CATALOG_PREFIX))
+    elif is_csv(spark, location):
+        rows = _read_csv(spark, location, dataset)
     else:
-        rows = _read_files(spark, location, dataset)
+        rows = read_output(spark, location)
     id_column = dataset.schema.names[0]
     if id_column not in rows.columns:
         rows = rows.withColumnRenamed("line_id", id_column)
@@ -74,23 +78,20 @@ def read_input(spark: SparkSession, location: str, dataset: Dataset) -> DataFram
     return rows.to(dataset.schema)
 
 
-def _read_files(spark: SparkSession, location: str, dataset: Dataset) -> DataFrame:
-    stored = Table(spark, location)
-    files = stored.newest_path() if stored.exists() else location
-    if is_csv(spark, files):
-        return _read_csv(spark, files, dataset)
-    return stored.read() if stored.exists() else spark.read.parquet(location)
-
-
 def _read_csv(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
-    lines = read_lines(spark, path)
-
-    def file_named(file_id: int) -> str:
-        return lines.where(F.col("file_id") == file_id).first()["file_path"]
-
-    if incomplete := files_lacking_columns(lines, dataset).first():
-        raise UnreadableInput(f"{file_named(incomplete.file_id)} lacks the columns {', '.join(incomplete.absent)}")
-    parsed = materialize(parse_by_header(lines, dataset, EXPORTED).drop("line_text"))
-    if bad := parsed.where(F.col("status") != OK).orderBy("line_id").first():
-        raise UnreadableInput(f"{file_named(bad.file_id)}, line {bad.line_no}: {bad.reason}")
-    return parsed
+    with scratch_scope() as scope:
+        lines = read_lines(spark, path)
+
+        def file_named(file_id: int) -> str:
+            return lines.where(F.col("file_id") == file_id).first()["file_path"]
+
+        if lacking := files_lacking_columns(lines, dataset).first():
+            raise UnreadableInput(f"{file_named(lacking.file_id)} lacks the columns {', '.join(lacking.absent)}")
+        id_column = dataset.schema.names[0]
+        with_ids = replace(dataset, csv_headers={id_column: id_column, **dataset.csv_headers})
+        has_ids = files_lacking_columns(lines, with_ids).isEmpty()
+        parsed = scope.keep(parse_by_header(lines, with_ids if has_ids else dataset, EXPORTED).drop("line_text"))
+        unusable = (F.col("status") != OK) | F.col(id_column if has_ids else "line_id").isNull()
+        if bad := parsed.where(unusable).orderBy("line_id").first():
+            raise UnreadableInput(f"{file_named(bad.file_id)}, line {bad.line_no}: {bad.reason or f'no {id_column}'}")
+        return parsed

@@ -1,32 +1,29 @@
-"""Stored results that survive failed and repeated runs.
+"""Stored state that is changed by key, or in several parts at once, and survives failed runs.
 
 Every write goes to a new numbered subfolder and counts only once a marker file is in it. A write
-that stops half-way therefore changes nothing, a reader never sees a partial table, and nothing
-is ever deleted. Subfolders before the newest finished ``full`` one are no longer read and may be
-expired by the storage's retention policy. Each location takes one writer at a time.
+that stops half-way therefore changes nothing, and a reader never sees a partial table. Subfolders
+before the newest finished ``full`` one are no longer read. A long-running writer removes those
+that it wrote itself once they are two ``full`` writes old; all others are left to the storage's
+retention policy. Each location takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial, reduce
-from itertools import groupby
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridlark.operators.joins import attach
-from gridlark.session import run_together
 from gridlark.sources.filesystem import Location
 
-FULL, APPEND, UPSERT = "full", "append", "upsert"
+FULL, UPSERT = "full", "upsert"
 
 _MARKER = "_COMMITTED"
-_VERSION = re.compile(rf"(?P<number>\d{{8}})-(?P<kind>{FULL}|{APPEND}|{UPSERT})(?:-(?P<token>.+))?")
+_VERSION = re.compile(rf"(?P<number>\d{{8}})-(?P<kind>{FULL}|{UPSERT})(?:-(?P<token>.+))?")
 
 
 class Version(NamedTuple):
@@ -43,6 +40,8 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.location = Location(spark, path)
+        self._own_current: list[Location] = []
+        self._own_superseded: list[Location] = []
 
     def _attempts(self) -> list[re.Match]:
         return [found for name in self.location.names("[0-9]*-*") if (found := _VERSION.fullmatch(name))]
@@ -79,10 +78,15 @@ class VersionedFolder:
         folder = self.location / (f"{number:08d}-{kind}" + (f"-{token}" if token else ""))
         yield folder.path
         (folder / _MARKER).touch()
+        if kind == FULL:
+            for expired in self._own_superseded:
+                expired.delete()
+            self._own_superseded, self._own_current = self._own_current, []
+        self._own_current.append(folder)
 
 
 class Table(VersionedFolder):
-    """A Parquet table that can be replaced, appended to, or changed by key.
+    """A Parquet table that can be replaced or changed by key.
 
     An upsert writes only the changed rows, and reading lays them over what came before. Every
     ``compact_every`` writes they are folded into a new full version.
@@ -94,29 +98,12 @@ class Table(VersionedFolder):
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned frame."""
-        rows = None
-        for are_upserts, run in groupby(self._existing_versions(), lambda version: version.kind == UPSERT):
-            paths = [version.path for version in run]
-            if are_upserts:
-                rows = _overlay(rows, [self.spark.read.parquet(path) for path in paths])
-            else:
-                added = self.spark.read.parquet(*paths)
-                rows = added if rows is None else rows.unionByName(added)
-        return rows
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content and return the stored copy."""
-        return self.spark.read.schema(rows.schema).parquet(self._write(rows, FULL))
-
-    def add_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append the rows whose keys are not stored yet, so that a rerun adds nothing twice.
-
-        Name the coarsest key first: only stored rows that share it with a new row are shuffled.
-        """
-        if self.exists():
-            related = attach(self.read().select(*keys), rows.select(keys[0]).distinct(), keys[:1], "inner")
-            rows = rows.join(related, list(keys), "left_anti").select(*rows.columns)
-        self._write(rows, APPEND)
+        base, *changes = (self.spark.read.parquet(version.path) for version in self._existing_versions())
+        return _overlay(base, changes) if changes else base
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content."""
+        self._write(rows, FULL)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], deleted: DataFrame | None = None, token: str | None = None
@@ -142,10 +129,9 @@ class Table(VersionedFolder):
             self._write(changes, UPSERT, token)
         return True
 
-    def _write(self, rows: DataFrame, kind: str, token: str | None = None) -> str:
+    def _write(self, rows: DataFrame, kind: str, token: str | None = None) -> None:
         with self.new_version(kind, token) as path:
             rows.write.parquet(path)
-        return path
 
 
 def _overlay(base: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
@@ -157,29 +143,3 @@ def _overlay(base: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
         newest = changed.withColumn("_recency", recency).where("_recency = 1")
     untouched = base.join(changed.select(*keys), keys, "left_anti")
     return newest.where(~F.col("_deleted")).select(*base.columns).unionByName(untouched)
-
-
-def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Replace the table ``name`` in an output folder and return the stored copy."""
-    return Table(rows.sparkSession, f"{folder}/{name}").replace(rows)
-
-
-def store_all(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
-    """Replace several tables in an output folder, side by side."""
-    run_together(spark, [partial(store, rows, folder, name) for name, rows in tables.items()])
-
-
-def read_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The current rows of the table ``name`` in an output folder."""
-    return Table(spark, f"{folder}/{name}").read()
-
-
-def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
-    """Publish a fitted model; scoring jobs keep seeing the previous one until it is complete."""
-    with VersionedFolder(spark, path).new_version() as version:
-        model.write().session(spark).save(version)
-
-
-def load_model(spark: SparkSession, path: str) -> PipelineModel:
-    """The model most recently published by :func:`save_model`."""
-    return PipelineModel.read().session(spark).load(VersionedFolder(spark, path).newest_path())

@@ -56,16 +56,15 @@ def upsert_to(
     changes: Callable[[DataFrame, Table], DataFrame] = lambda batch, table: batch,
 ) -> StreamJob:
     """Upsert each batch's updated rows, or the ``changes`` made of them, into the table ``name``."""
-    spark, path = stream.sparkSession, f"{output}/{name}"
+    spark = stream.sparkSession
+    table = Table(spark, f"{output}/{name}")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table = Table(batch.sparkSession, path)
         if not table.upsert(changes(batch, table), keys, token=f"batch{batch_id}"):
             # Aggregation state is committed only as the batch is consumed, even a replayed one.
             batch.write.format("noop").mode("append").save()
 
     def read() -> DataFrame:
-        table = Table(spark, path)
         return table.read() if table.exists() else changes(from_records(spark, [], stream.schema), table)
 
     return StreamJob(_writer(stream, output, name).outputMode("update").foreachBatch(write_batch), read)

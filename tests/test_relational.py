@@ -6,12 +6,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from gridlark.operators import joins
 from gridlark.operators.cleaning import align_columns, why_incomplete
 from gridlark.operators.execution import collect_bounded
 from gridlark.operators.joins import attach
 from gridlark.operators.ordering import number_rows
 from gridlark.operators.profiling import most_frequent, value_counts
 from gridlark.operators.splits import draws_at_ranks, random_sample, stratified_folds
+from gridlark.streaming.jobs import append_to
 from tests.compare import assert_same_rows, plan_of
 
 
@@ -39,6 +41,27 @@ def test_a_large_lookup_is_not_broadcast_and_hot_keys_are_split(table, skewed):
     assert max(Counter(salted.select(F.spark_partition_id(), "notes").toArrow()[0].to_pylist()).values()) < 200
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_slices_grow_when_too_many_keys_are_hot(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_SLICES", 3)
+    rows = spark.range(1600).selectExpr("id", "if(id < 800, 0, id div 10) AS key")
+    salted = attach(rows, spark.range(160).toDF("key"), ["key"], "inner", broadcast_bytes=0, rows_per_task=2)
+    per_task = Counter(salted.select(F.spark_partition_id()).toArrow()[0].to_pylist())
+    assert per_task.total() == 1600 and max(per_task.values()) < 400
+
+
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("frequency", [None, "seen"])
+def test_the_hot_key_of_a_stream_is_split(spark, table, skewed, tmp_path, frequency):
+    skewed.write.parquet(f"{tmp_path}/inbox")
+    stream = spark.readStream.schema(skewed.schema).parquet(f"{tmp_path}/inbox")
+    lookup = table([(0, 300)], "key int, seen int")
+    joined = attach(stream, lookup, ["key"], "inner", frequency, broadcast_bytes=0, rows_per_task=10)
+    written = append_to(joined.withColumn("task", F.spark_partition_id()), str(tmp_path), "joined").catch_up()
+    per_task = Counter(row.task for row in written.collect())
+    assert per_task.total() == 300 and max(per_task.values()) < 150
+
+
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("keep_sorted", [False, True])
 def test_rows_are_numbered_across_ranges(skewed, keep_sorted):

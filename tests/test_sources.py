@@ -9,14 +9,15 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from gridlark.sources import schemas
 from gridlark.sources.csv_files import export_csv, read_export, read_lines
 from gridlark.sources.csv_lines import load_parsed, parse_by_header, parse_by_position
+from gridlark.sources.outputs import read_stored, store
 from gridlark.sources.readers import UnreadableInput, read_input, read_table
-from gridlark.sources.scratch import local_fallback, materialize
-from gridlark.sources.tables import Table, VersionedFolder, read_stored
+from gridlark.sources.scratch import local_fallback, materialize, scratch_scope
+from gridlark.sources.tables import Table
 from tests.awkward_data import TRAFFIC_FILES, TRAFFIC_HEADER, lines
 from tests.compare import assert_same_rows
 
@@ -54,11 +55,31 @@ def test_an_export_reads_back_without_loss(spark, table, tmp_path_factory, value
 def test_an_export_replaces_the_last_one_and_suits_other_readers(spark, table, output):
     for name in ["earlier", ' Quorn, "Abe"\n']:
         export_csv(table([(1, name), (2, "")], "id int, name string").coalesce(1), output)
-    (file,) = Path(VersionedFolder(spark, output).newest_path()).glob("*.csv")
+    (file,) = Path(output).rglob("*.csv")
     with file.open(newline="") as exported:
         assert list(csv.reader(exported, strict=True)) == [["id", "name"], ["1", name], ["2", ""]]
 
 
+def test_plain_readers_see_exactly_the_last_run(spark, output):
+    for rows in (spark.range(10), spark.range(20, 30)):
+        export_csv(rows, f"{output}/export")
+        store(rows, output, "table")
+    with pytest.raises(SparkRuntimeException):
+        store(spark.range(5).selectExpr("if(id < 3, id, raise_error('stopped on purpose'))"), output, "table")
+    for recursive in (False, True):
+        exported = spark.read.csv(f"{output}/export", "id bigint", header=True, recursiveFileLookup=recursive)
+        assert_same_rows(exported, rows)
+        assert_same_rows(spark.read.parquet(f"{output}/table", recursiveFileLookup=recursive), rows)
+    (earlier,) = Path(output).glob("_superseded/table-*")
+    assert_same_rows(spark.read.parquet(str(earlier)), spark.range(10))
+
+
+def test_an_export_does_not_displace_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        export_csv(spark.range(1), str(tmp_path))
+
+
 def test_lines_are_numbered_across_file_splits(spark, tmp_path):
     contents = {"a.csv": [f"line {number}" for number in range(500)], "b.csv": ["head", "", "tail"]}
     for name, text in contents.items():
@@ -100,13 +121,14 @@ def test_csv_input_may_be_written_as_common_tools_do(spark, tmp_path):
 def test_an_export_is_valid_input_down_to_the_microsecond(spark, table, output):
     values = (datetime(2024, 3, 10, 2, 30, 0, 123456), 0.1 + 0.2, 1e-7, ' "Car", ', None, "Low")
     export_csv(table([(1, *values)], TRAFFIC.schema).withColumnsRenamed(TRAFFIC.csv_headers), output)
-    assert read_input(spark, output, TRAFFIC).drop("obs_id").collect() == [values]
+    assert read_input(spark, output, TRAFFIC).collect() == [(1, *values)]
 
 
 @pytest.mark.parametrize(
     ("content", "complaint"),
     [
         (f"{TRAFFIC_HEADER}\n{RECORD}\nyesterday,1,2,Car,3,Low", "a.csv, line 3: unreadable ts"),
+        (f"obs_id,{TRAFFIC_HEADER}\n7,{RECORD}\n,{RECORD}", "a.csv, line 3: no obs_id"),
         ("timestamp,x_coord,y_coord,vehicle_type\n", "a.csv lacks the columns speed, traffic_density"),
     ],
 )
@@ -154,6 +176,24 @@ def test_upserts_and_deletes_survive_compaction(spark, table, output):
         assert len(stored.versions()) <= 3
 
 
+def test_a_writer_removes_only_its_own_expired_versions(spark, output):
+    Table(spark, output).replace(spark.range(1))
+    stored = Table(spark, output)
+    for size in range(2, 7):
+        stored.replace(spark.range(size))
+    assert sorted(int(folder.name[:8]) for folder in Path(output).iterdir()) == [1, 5, 6]
+
+
+def test_a_scope_deletes_the_tables_that_it_does_not_keep(spark):
+    with scratch_scope():
+        with scratch_scope() as inner:
+            step = materialize(spark.range(3))
+            kept = inner.keep(step.where("id > 0"))
+        files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in (step, kept)]
+        assert [file.exists() for file in files] == [False, True] and kept.count() == 2
+    assert not files[1].exists()
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
