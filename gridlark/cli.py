@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlark.plans.air import job as air_job
+from gridlark.plans.air import scoring
 from gridlark.plans.air.forecast import LEARNERS, publish_next_readings
 from gridlark.plans.air.revisions import RevisedReadings, RevisedTrends
 from gridlark.plans.passengers import job as passenger_job
 from gridlark.plans.passengers import survival_model
 from gridlark.plans.passengers.preparation import publish_preparation
+from gridlark.plans.passengers.survival_model import Sampling
 from gridlark.plans.traffic import density_model
 from gridlark.plans.traffic import job as traffic_job
 from gridlark.plans.traffic.cleaning import clean
@@ -21,8 +24,8 @@ from gridlark.session import build_session
 from gridlark.sources import schemas
 from gridlark.sources.csv_files import export_csv, read_lines
 from gridlark.sources.csv_lines import infer_file_schemas, last_line_id, load_parsed, parse_by_header
+from gridlark.sources.outputs import read_output, store
 from gridlark.sources.readers import is_csv, read_input, read_stream
-from gridlark.sources.tables import Table, store
 from gridlark.streaming import air, passengers, traffic
 
 _DELIVERIES = {
@@ -63,12 +66,13 @@ def _air(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _passengers(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the whole passenger job."""
-    passenger_job.run(spark, args.labelled, args.unlabelled, args.output)
+    passenger_job.run(spark, args.labelled, args.unlabelled, args.output, sampling=Sampling(max_rows=args.max_rows))
 
 
 def _fit_density(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit and save the traffic density model."""
-    density_model.train(clean(read_input(spark, args.observations, schemas.TRAFFIC_OBSERVATIONS)), args.output)
+    observations = clean(read_input(spark, args.observations, schemas.TRAFFIC_OBSERVATIONS))
+    density_model.train(observations, args.output, bins=args.bins)
 
 
 def _score_points(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -78,7 +82,8 @@ def _score_points(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _fit_survival(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit and save the survival model together with its preparation."""
-    survival_model.train(read_input(spark, args.labelled, schemas.PASSENGERS_LABELLED), args.output)
+    labelled = read_input(spark, args.labelled, schemas.PASSENGERS_LABELLED)
+    survival_model.train(labelled, args.output, sampling=Sampling(max_rows=args.max_rows))
 
 
 def _score_survival(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -92,6 +97,16 @@ def _fit_preparation(spark: SparkSession, args: argparse.Namespace) -> None:
     publish_preparation(read_input(spark, args.labelled, schemas.PASSENGERS_LABELLED), args.output)
 
 
+def _fit_hotspots(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Find and save the hotspots against which new readings are scored."""
+    scoring.publish_history(read_input(spark, args.readings, schemas.AIR_READINGS), args.output)
+
+
+def _score_readings(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give new readings their saved hotspot, its risk and their weather index."""
+    scoring.score_readings(read_input(spark, args.readings, schemas.AIR_READINGS), args.model, args.output)
+
+
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     """Forecast the next six pm25 readings of every location."""
     readings = read_input(spark, args.readings, schemas.AIR_READINGS)
@@ -111,7 +126,7 @@ def _infer_schemas(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export a table that a job has stored as CSV files."""
-    export_csv(Table(spark, args.table).read(), args.output)
+    export_csv(read_output(spark, args.table), args.output)
 
 
 def _refresh_cells(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -161,12 +176,19 @@ def _parser() -> argparse.ArgumentParser:
     command("traffic", _traffic, "observations")
     whole_air = command("air", _air, "readings")
     whole_air.add_argument("--per-location", action="store_true", help="forecast each location's own series")
-    command("passengers", _passengers, "labelled", "unlabelled")
-    command("fit-density", _fit_density, "observations")
+    whole_passengers = command("passengers", _passengers, "labelled", "unlabelled")
+    command("fit-density", _fit_density, "observations").add_argument(
+        "--bins", type=int, default=density_model.BINS, metavar="N", help="quantile bins per continuous input"
+    )
     command("score-points", _score_points, "points", "model")
-    command("fit-survival", _fit_survival, "labelled")
+    for foresting in (whole_passengers, command("fit-survival", _fit_survival, "labelled")):
+        foresting.add_argument(
+            "--max-rows", type=int, default=Sampling.max_rows, metavar="N", help="most rows that a forest learns from"
+        )
     command("score-survival", _score_survival, "unlabelled", "model")
     command("fit-preparation", _fit_preparation, "labelled")
+    command("fit-hotspots", _fit_hotspots, "readings")
+    command("score-readings", _score_readings, "readings", "model")
     for forecasting in (whole_air, command("forecast", _forecast, "readings")):
         forecasting.add_argument("--forecaster", choices=LEARNERS, default="linear")
     command("load-csv", _load_csv, "deliveries").add_argument("kind", choices=_DELIVERIES)
@@ -185,4 +207,6 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in the active session, or in a new one."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     args.run(SparkSession.getActiveSession() or build_session(), args)

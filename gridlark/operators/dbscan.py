@@ -22,7 +22,7 @@ from gridlark.operators.components import connected_components
 from gridlark.operators.joins import attach
 from gridlark.operators.ordering import number_rows
 from gridlark.session import run_together
-from gridlark.sources.scratch import materialize
+from gridlark.sources.scratch import materialize, scratch_scope
 
 NOISE = -1
 
@@ -40,22 +40,66 @@ def dbscan(
     joined as well, which limits how finely boxes are ever subdivided.
     """
     grid = _Grid(tuple(axes), radius, radius * (1 + slack))
-    located = rows.withColumn("_point", F.struct(*axes)).withColumn("_cell", grid.cell("_point"))
-    points = located.select(F.col(id_column).cast("bigint"), "_point", "_cell").toDF("id", "point", "cell")
     dense_node = F.when(F.col("size") >= min_points, F.col("first_id"))
-    cells = materialize(grid.boxes(points, ["cell"]).withColumn("dense_node", dense_node))
-
-    contacts, pairs = run_together(
-        rows.sparkSession, [lambda: _loner_contacts(points, cells, grid, min_points), lambda: _dense_pairs(cells, grid)]
-    )
-    components = _core_components(points, pairs, contacts, grid)
-    labels = materialize(_label_nodes(components, contacts)).withColumnRenamed("node", "_node")
+    with scratch_scope() as scope:
+        points = materialize(grid.points(rows, F.col(id_column)))
+        cells = materialize(grid.boxes(points, ["cell"]).withColumn("dense_node", dense_node))
+        contacts, pairs = run_together(
+            rows.sparkSession,
+            [lambda: _loner_contacts(points, cells, grid, min_points), lambda: _dense_pairs(cells, grid)],
+        )
+        components = _core_components(points, pairs, contacts, grid)
+        labels = scope.keep(_label_nodes(components, contacts)).withColumnRenamed("node", "_node")
+        cells = scope.keep(cells).select("cell", "dense_node", "size").toDF("_cell", "_node", "_size")
 
-    nodes = attach(located, cells.select("cell", "dense_node").toDF("_cell", "_node"), ["_cell"])
+    located = rows.withColumn("_point", F.struct(*axes)).withColumn("_cell", grid.cell("_point"))
+    nodes = attach(located, cells, ["_cell"], frequency="_size")
     labelled = attach(nodes.withColumn("_node", F.coalesce("_node", id_column)), labels, ["_node"])
     return labelled.select(*rows.columns, "cluster_id", "is_core").fillna({"cluster_id": NOISE, "is_core": False})
 
 
+def core_cells(cores: DataFrame, id_column: str, axes: Sequence[str], radius: float) -> DataFrame:
+    """An index of core points for :func:`assign_to_clusters`: each ``cell``'s one ``cluster_id`` and its ``box``."""
+    grid = _Grid(tuple(axes), radius, radius)
+    boxes = grid.boxes(grid.points(cores, F.col(id_column), "cluster_id"), ["cell", "cluster_id"])
+    return boxes.select("cell", "cluster_id", "box")
+
+
+def assign_to_clusters(
+    rows: DataFrame, id_column: str, axes: Sequence[str], radius: float, cores: DataFrame, cells: DataFrame
+) -> DataFrame:
+    """Each new point's id and the lowest ``cluster_id`` of the ``cores`` within ``radius``, or ``NOISE``.
+
+    Most points are settled a whole cell at a time, from the boxes in :func:`core_cells`, and most
+    of the others from one member of each box. Only the rest are measured against core points.
+    """
+    grid, cluster = _Grid(tuple(axes), radius, radius), F.col("cluster_id")
+
+    def lowest_where(reached: Column, key: str) -> Column:
+        return F.min(F.when(reached, cluster)).over(Window.partitionBy(key))
+
+    is_lower = F.col("sure").isNull() | (cluster < F.col("sure"))
+    with scratch_scope() as scope:
+        points = materialize(grid.points(rows, F.col(id_column)))
+        homes = grid.boxes(points, ["cell"]).selectExpr("cell", "cell AS home", "box AS home_box", "size AS arrivals")
+        near = grid.nearby_cells(homes).join(cells, "cell")
+        near = near.where(grid.gap("home_box.low", "home_box.high", "box") <= radius)
+        near = near.withColumn("sure", lowest_where(grid.span("box.member", "home_box") <= radius, "home"))
+        open_cells = F.collect_list(F.when(is_lower, F.struct(*cells.columns))).alias("open_cells")
+        by_home = materialize(near.groupBy("home", "arrivals", "sure").agg(open_cells))
+        placed = attach(points.toDF("id", "origin", "home"), by_home, ["home"], frequency="arrivals")
+
+        probes = placed.select("id", "origin", F.inline("open_cells"))
+        probes = probes.where(grid.gap("origin", "origin", "box") <= radius)
+        probes = probes.withColumn("sure", lowest_where(grid.distance("origin", "box.member") <= radius, "id"))
+        probes = materialize(probes.drop("box"))
+        measured = attach(grid.points(cores, F.lit(None)).drop("id"), probes.where(is_lower), ["cell"], "inner")
+        reached = measured.where(grid.distance("origin", "point") <= radius).select("id", cluster)
+        found = placed.select("id", "sure").union(probes.select("id", "sure")).union(reached)
+        lowest = found.groupBy("id").agg(F.coalesce(F.min("sure"), F.lit(NOISE)))
+        return scope.keep(lowest.toDF(id_column, "cluster_id"))
+
+
 @dataclass(frozen=True)
 class _Grid:
     """Geometry on struct columns with one field per axis. A box has ``low``, ``high`` and a ``member``."""
@@ -72,6 +116,11 @@ class _Grid:
         side = self.radius / math.sqrt(len(self.axes)) * (1 - 1e-6) / _SUBDIVISIONS**level
         return self._vector(lambda axis: F.rint(F.col(point)[axis] / side) + 0.0)
 
+    def points(self, rows: DataFrame, row_id: Column, *others: str) -> DataFrame:
+        """The ``id``, ``point`` and ``cell`` of each row."""
+        narrow = rows.select(row_id.cast("bigint").alias("id"), F.struct(*self.axes).alias("point"), *others)
+        return narrow.withColumn("cell", self.cell("point"))
+
     def nearby_cells(self, cells: DataFrame, one_way: bool = False) -> DataFrame:
         """Repeat each row for every ``cell`` in reach of its own; ``one_way`` lists a pair only once."""
         reach = math.floor(math.sqrt(len(self.axes))) + 1
@@ -104,6 +153,12 @@ class _Grid:
             lambda axis: f"greatest({box}.low.`{axis}` - {high}.`{axis}`, {low}.`{axis}` - {box}.high.`{axis}`, 0)"
         )
 
+    def span(self, point: str, box: str) -> Column:
+        """The greatest distance between a point and anything in ``box``."""
+        return self._length(
+            lambda axis: f"greatest({point}.`{axis}` - {box}.low.`{axis}`, {box}.high.`{axis}` - {point}.`{axis}`)"
+        )
+
     def compare(self, pairs: DataFrame) -> DataFrame:
         """Drop pairs of boxes that are surely apart, and mark those that surely touch as ``linked``."""
         linked = self.distance("box_a.member", "box_b.member") <= self.link_radius
@@ -112,22 +167,31 @@ class _Grid:
 
 
 def _loner_contacts(points: DataFrame, cells: DataFrame, grid: _Grid, min_points: int) -> DataFrame:
-    """Each ``loner``, whether it ``is_core``, and every ``node`` within its reach, itself included."""
+    """Each ``loner``, whether it ``is_core``, and every ``node`` within its reach, itself included.
+
+    A dense cell's points are measured only if its box and its one member leave something open.
+    """
     sparse_cells = cells.where(F.col("dense_node").isNull()).select("cell")
     loners = attach(points, sparse_cells, ["cell"], "inner").toDF("loner", "origin", "cell")
-    probes = (
+    per_loner, sure = Window.partitionBy("loner"), F.col("sure")
+    reaches_member = (grid.distance("origin", "box.member") <= grid.radius).cast("int")
+    needs_no_count = (sure > 0) & (F.sum(sure).over(per_loner) >= min_points)
+    probes = materialize(
         grid.nearby_cells(loners)
         .join(cells, "cell")
         .where(grid.gap("origin", "origin", "box") <= grid.radius)
-        .select("cell", "dense_node", "loner", "origin")
+        .withColumn("sure", F.when(grid.span("origin", "box") <= grid.radius, F.col("size")).otherwise(reaches_member))
+        .select("cell", "dense_node", "loner", "origin", sure)
+        .withColumn("settled", F.col("dense_node").isNotNull() & needs_no_count)
     )
     contacts = (
-        attach(points, materialize(probes), ["cell"], "inner")
+        attach(points, probes.where("NOT settled").drop("sure", "settled"), ["cell"], "inner")
         .where(grid.distance("origin", "point") <= grid.radius)
         .groupBy("loner", F.coalesce("dense_node", "id").alias("node"))
         .count()
+        .union(probes.where("settled").select("loner", "dense_node", sure))
     )
-    is_core = F.sum("count").over(Window.partitionBy("loner")) >= min_points
+    is_core = F.sum("count").over(per_loner) >= min_points
     return materialize(contacts.select("loner", is_core.alias("is_core"), "node"))
 
 

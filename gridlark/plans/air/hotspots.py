@@ -10,7 +10,7 @@ from gridlark.operators.dbscan import NOISE, dbscan
 from gridlark.operators.encoding import Standardizer, scaled_name
 from gridlark.plans.air.indices import measured, risk_figures
 from gridlark.plans.air.series import LOCATION
-from gridlark.sources.tables import save_model
+from gridlark.sources.outputs import save_model
 
 # The neighbourhood, in standard deviations, and the readings within it that make a point core.
 RADIUS, MIN_POINTS = 0.3, 5
@@ -32,12 +32,19 @@ def publish_scaling(readings: DataFrame, output: str) -> DataFrame:
     return scaling.transform(measured(readings))
 
 
+def cluster_points(
+    points: DataFrame, radius: float = RADIUS, min_points: int = MIN_POINTS, slack: float = 0.0
+) -> DataFrame:
+    """Add ``cluster_id`` and ``is_core`` to scaled readings."""
+    return dbscan(points, "reading_id", AXES, radius, min_points, slack)
+
+
 def find_hotspots(
     readings: DataFrame, radius: float = RADIUS, min_points: int = MIN_POINTS, slack: float = 0.0
 ) -> DataFrame:
     """The readings with a location and pm25, with ``cluster_id`` and ``is_core``. Clean air clusters too."""
     points = fit_scaling(readings).transform(measured(readings))
-    return dbscan(points, "reading_id", AXES, radius, min_points, slack).drop(*AXES)
+    return cluster_points(points, radius, min_points, slack).drop(*AXES)
 
 
 def _without_noise(clustered: DataFrame) -> DataFrame:

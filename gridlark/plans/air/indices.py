@@ -41,10 +41,16 @@ def location_risk(readings: DataFrame) -> DataFrame:
     return measured(readings).groupBy(*LOCATION).agg(F.count("*").alias("readings"), *span, *risk_figures())
 
 
-def with_weather_index(readings: DataFrame) -> DataFrame:
-    """Add ``weather_index`` and its three terms, scaled by the extremes of the whole table."""
+def weather_extremes(readings: DataFrame) -> DataFrame:
+    """One row with the lowest and highest temperature and the highest wind speed."""
     temperature, wind = finite("temperature"), finite("wind_speed")
-    coldest, hottest, windiest = readings.agg(F.min(temperature), F.max(temperature), F.max(wind)).first()
+    return readings.agg(F.min(temperature), F.max(temperature), F.max(wind)).toDF("coldest", "hottest", "windiest")
+
+
+def with_weather_index(readings: DataFrame, extremes: DataFrame | None = None) -> DataFrame:
+    """Add ``weather_index`` and its three terms, scaled by :func:`weather_extremes`, by default the table's own."""
+    temperature, wind = finite("temperature"), finite("wind_speed")
+    coldest, hottest, windiest = (weather_extremes(readings) if extremes is None else extremes).first()
     terms = {
         "temperature_norm": min_max_scaled(temperature, coldest, hottest),
         "humidity_norm": finite("humidity") / 100,

@@ -6,31 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlark.operators.forecasting import POOLED
+from gridlark.operators.joins import attach
 from gridlark.operators.series import TEST
-from gridlark.plans.air.forecast import LEARNERS, publish_backtest
+from gridlark.plans.air.forecast import publish_backtest
 from gridlark.plans.air.hotspots import find_hotspots, hotspot_outlook, hotspot_risk
 from gridlark.plans.air.indices import with_weather_index
 from gridlark.plans.air.series import BY_LOCATION, LOCATION, WHOLE_TABLE
 from gridlark.plans.air.trends import location_trends, publish_enriched
 from gridlark.session import run_together
+from gridlark.sources.outputs import read_stored, store, store_all
 from gridlark.sources.readers import read_input
 from gridlark.sources.schemas import AIR_READINGS
-from gridlark.sources.tables import read_stored, store, store_all
+from gridlark.sources.scratch import scratch_scope
 
 
+@scratch_scope()
 def run(spark: SparkSession, source: str, output: str, model: str = "linear", per_location: bool = False) -> DataFrame:
     """Analyse the readings at ``source`` and write every result as a table in ``output``.
 
     ``model`` is ``linear`` or ``lstm``. Forecasting treats all readings as one series in time
     order, unless ``per_location`` is set. Returns the test forecasts with their pooled ``rmse``.
     """
-    learn, series = LEARNERS[model], BY_LOCATION if per_location else WHOLE_TABLE
+    series = BY_LOCATION if per_location else WHOLE_TABLE
     readings = with_weather_index(read_input(spark, source, AIR_READINGS))
     trends = store(location_trends(readings), output, "location_trends")
     forecasts, *_ = run_together(
         spark,
         [
-            lambda: publish_backtest(readings, series, output, learn),
+            lambda: publish_backtest(readings, series, output, model),
             lambda: publish_enriched(readings, trends, output),
             lambda: _publish_hotspots(readings, trends, output),
         ],
@@ -40,6 +43,16 @@ def run(spark: SparkSession, source: str, output: str, model: str = "linear", pe
     return forecasts.withColumn("rmse", F.lit(pooled.rmse if pooled else None).cast("double"))
 
 
+def results_by_reading(spark: SparkSession, output: str) -> DataFrame:
+    """What :func:`run` wrote about each reading: its hotspot and risk, place in time, weather index and trend."""
+    readings = read_stored(spark, output, "enriched_readings")
+    clusters = read_stored(spark, output, "hotspots").select("reading_id", "cluster_id")
+    risks = read_stored(spark, output, "hotspot_risk").select("cluster_id", "risk")
+    return attach(readings.join(clusters, "reading_id", "left"), risks, ["cluster_id"]).select(
+        "reading_id", "ts", *LOCATION, "pm25", "cluster_id", "risk", "row_no", "weather_index", "trend"
+    )
+
+
 def _publish_hotspots(readings: DataFrame, trends: DataFrame, output: str) -> None:
     points = readings.select("reading_id", *LOCATION, "pm25", "weather_index")
     clustered = store(find_hotspots(points), output, "hotspots")

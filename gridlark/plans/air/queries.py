@@ -7,15 +7,16 @@ to the session's scratch folder; call the job itself to keep it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridlark.operators.lstm import learn_lstm
-from gridlark.plans.air import forecast, hotspots, indices, job, trends
+from gridlark.plans.air import forecast, hotspots, indices, job, scoring, trends
 from gridlark.plans.air.revisions import RevisedReadings, RevisedTrends
 from gridlark.plans.air.series import BY_LOCATION, LOCATION, WHOLE_TABLE
-from gridlark.sources.csv_lines import load_parsed, loaded_lines, parse_by_header
+from gridlark.sources.csv_lines import OK, load_parsed, loaded_lines, parse_by_header
+from gridlark.sources.outputs import read_stored
 from gridlark.sources.readers import read_table, stream_table, table_path
 from gridlark.sources.schemas import AIR_CSV_LINES, AIR_READINGS, AIR_REVISIONS
-from gridlark.sources.scratch import materialize, scratch_path
+from gridlark.sources.scratch import materialize, scratch_path, scratch_scope
 from gridlark.streaming import air as streams
 
 
@@ -115,6 +116,17 @@ def hotspot_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotspots.hotspot_outlook(hotspots.find_hotspots(readings), trends.location_trends(readings))
 
 
+@scratch_scope()
+def delivery_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known hotspot, its risk and the weather index of every readable line of the CSV deliveries."""
+    output = _output(spark)
+    scoring.publish_history(_readings(spark, data_dir), output)
+    parsed = parse_by_header(read_table(spark, data_dir, AIR_CSV_LINES), AIR_READINGS).where(F.col("status") == OK)
+    delivered = materialize(parsed.select("line_id", *AIR_READINGS.csv_headers))
+    scored = scoring.score_readings(delivered, output, output, "line_id")
+    return scored.select("line_id", "cluster_id", "risk", "weather_index")
+
+
 # Forecasts
 
 
@@ -143,13 +155,13 @@ def persistence_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear forecaster's error per set and horizon."""
-    split = forecast.split_samples(_readings(spark, data_dir), BY_LOCATION)
+    split = forecast.split_samples(_readings(spark, data_dir), BY_LOCATION, reused=True)
     return forecast.errors_by_set(split, forecast.train(split))
 
 
 def forecast_versus_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear forecast against actual pm25 for each location's first test sample."""
-    split = forecast.split_samples(_readings(spark, data_dir), BY_LOCATION)
+    split = forecast.split_samples(_readings(spark, data_dir), BY_LOCATION, reused=True)
     steps = forecast.first_test_forecasts(split, BY_LOCATION, forecast.train(split))
     return steps.select(*LOCATION, "horizon", "start_id", "actual", "predicted")
 
@@ -161,7 +173,15 @@ def location_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recurrent_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts for every test sample from one LSTM trained on all locations' histories."""
-    return forecast.publish_backtest(_readings(spark, data_dir), BY_LOCATION, _output(spark), learn_lstm)
+    return forecast.publish_backtest(_readings(spark, data_dir), BY_LOCATION, _output(spark), "lstm")
+
+
+@scratch_scope()
+def recurrent_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The LSTM's training and validation loss in every epoch."""
+    output = _output(spark)
+    forecast.train_lstm(forecast.split_samples(_readings(spark, data_dir), BY_LOCATION, reused=True), output)
+    return read_stored(spark, output, "loss_history")
 
 
 def next_readings(spark: SparkSession, data_dir: str) -> DataFrame:

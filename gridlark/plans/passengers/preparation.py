@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlark.functions.columns import as_column
+from gridlark.operators.cleaning import align_columns, present
 from gridlark.operators.encoding import (
     FEATURES,
-    FeatureAssembler,
-    Standardizer,
+    FeatureEncoder,
     distinct_levels,
     dummy_names,
     level_names,
@@ -22,8 +23,8 @@ from gridlark.operators.encoding import (
 from gridlark.operators.imputation import GroupMedianImputer, ModeImputer, RegressionImputer
 from gridlark.plans.passengers.features import FamilyFeatures, feature_stages, with_features
 from gridlark.session import run_together
+from gridlark.sources.outputs import load_model, save_model, store
 from gridlark.sources.records import from_records
-from gridlark.sources.tables import load_model, save_model, store
 
 NUMERIC_INPUTS = ["age", "sibsp", "parch", "fare", "family_size", "fare_per_person"]
 CATEGORICAL_INPUTS = ["pclass", "sex", "embarked", "title", "deck", "is_alone"]
@@ -98,10 +99,9 @@ def publish_model_tables(passengers: DataFrame, output: str) -> tuple[DataFrame,
     return training, scoring
 
 
-def encoder() -> Pipeline:
+def encoder() -> FeatureEncoder:
     """Standardizes the numeric inputs and one-hot encodes the categorical ones into one vector."""
-    assembler = FeatureAssembler(numeric=SCALED_INPUTS, categorical=CATEGORICAL_INPUTS)
-    return Pipeline(stages=[Standardizer(inputs=NUMERIC_INPUTS), assembler])
+    return FeatureEncoder(numeric=NUMERIC_INPUTS, categorical=CATEGORICAL_INPUTS)
 
 
 def slot_names(encoding: PipelineModel) -> list[str]:
@@ -113,6 +113,7 @@ def publish_feature_matrix(training: DataFrame, scoring: DataFrame, output: str)
     """Encode both tables as learned from ``training``; write ``feature_slots`` and ``feature_vectors``.
 
     Returns the vectors together with their scaled values and the numbers of their set 0/1 slots.
+    A missing number stays null in its column, and is NaN in the vector, which cannot hold nulls.
     """
     encoding = encoder().fit(training)
     scaler, assembler = encoding.stages
@@ -122,17 +123,43 @@ def publish_feature_matrix(training: DataFrame, scoring: DataFrame, output: str)
     ]
     described = from_records(training.sparkSession, slots, "slot int, name string, mean double, deviation double")
     store(described, output, "feature_slots")
-    vectors = encoding.transform(training.unionByName(scoring)).select(
+    vectors = scaler.transform(training.unionByName(scoring)).select(
         "labelled",
         "passenger_id",
         *SCALED_INPUTS,
         assembler.hot_slots().alias("hot_slots"),
         F.lit(len(slots)).alias("width"),
-        FEATURES,
+        assembler.vector(missing=math.nan).alias(FEATURES),
     )
     return store(vectors, output, "feature_vectors")
 
 
+def publish_age_inputs(passengers: DataFrame, output: str) -> DataFrame:
+    """Write ``age_inputs``: the passengers without an age, with exactly the age model's input columns.
+
+    They are encoded by their own levels and then conformed: a fitted level that none of them has
+    becomes a column of zeros, and a level that the model has no column for is dropped. Returns
+    the table in long form, with each ``term``'s ``column_no`` and ``input_value``. If no age is
+    known there is no model, and so there are no terms.
+    """
+    featured, key = with_features(passengers), ["labelled", "passenger_id"]
+    model = age_imputer().fit(featured)
+    ageless = featured.where(~present(featured, "age")).select(*key, *model.get("numeric"), *model.get("levels"))
+    own_levels, columns = distinct_levels(ageless, list(model.get("levels"))), list(model.get("numeric"))
+    for name, fitted in model.get("levels").items():
+        names = dummy_names(name, list(dict.fromkeys([*fitted, *own_levels[name]])))
+        ageless = with_dummies(ageless, name, {level: names[level] for level in own_levels[name]})
+        columns += [names[level] for level in fitted]
+    terms = {column: term for column, (term, _) in zip(columns, model.terms()[1:])}
+    wide = store(align_columns(ageless, [*key, *terms]), output, "age_inputs")
+    cells = (
+        F.struct(F.lit(number), F.lit(term), as_column(column).cast("bigint").alias("input_value"))
+        for number, (column, term) in enumerate(terms.items(), 1)
+    )
+    listed = F.array(*cells).cast("array<struct<column_no: int, term: string, input_value: bigint>>")
+    return wide.select(*key, F.inline(listed))
+
+
 def publish_port_dummies(passengers: DataFrame, output: str) -> DataFrame:
     """Write ``port_dummies``, with one 0/1 column per port in place of ``embarked``.
 

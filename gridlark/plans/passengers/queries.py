@@ -112,6 +112,11 @@ def age_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_records(spark, fill.terms(), "term string, coefficient double")
 
 
+def aligned_age_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inputs of every passenger without an age, conformed to the age model's columns."""
+    return preparation.publish_age_inputs(_everyone(spark, data_dir), _output(spark))
+
+
 def filled_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passenger's age, estimated where it was missing."""
     featured = features.with_features(_everyone(spark, data_dir))

@@ -50,6 +50,11 @@ def dbscan(
     return labels, core
 
 
+def lowest_cluster_in_reach(points: np.ndarray, cores: np.ndarray, clusters: np.ndarray, radius: float) -> list[int]:
+    """For each point, the lowest cluster of the core points within the radius, or -1."""
+    return [min(clusters[distances(point[None], cores)[0] <= radius].tolist(), default=-1) for point in points]
+
+
 def kmeans_inertia(points: np.ndarray, k: int, starts: int = 10) -> float:
     """The lowest sum of squares that k-means++ and Lloyd's algorithm reach in several starts."""
     random, best = np.random.default_rng(0), math.inf

@@ -53,10 +53,23 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
+def given_folder(name):
+    """One of the given data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     """The smallest of the given data folders."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return given_folder("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def learnable_dir():
+    """The smallest data folder with enough rows to demand accuracy of every model."""
+    return given_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

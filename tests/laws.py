@@ -186,6 +186,7 @@ def evaluation_follows_from_its_counts(result, data_dir):
     assert report.recall_score.to_numpy() == approx(right / support.clip(min=1))
     assert report.f1_score.to_numpy() == approx(2 * right / (support + guessed).clip(min=1))
     assert report.accuracy.to_numpy() == approx(right.sum() / matrix.sum())
+    assert matrix.sum() < LEARNABLE_ROWS or support.max() / matrix.sum() + 0.1 <= right.sum() / matrix.sum() < 0.8
 
 
 @law(traffic.what_if_scenarios)
@@ -270,6 +271,22 @@ def hotspot_figures_follow_from_their_points(result, data_dir):
     assert_equal(result, pd.DataFrame([figures(points) for _, points in clusters]), ["cluster_id"])
 
 
+@law(air.delivery_scores)
+def deliveries_join_the_lowest_hotspot_in_reach(result, data_dir):
+    history, axes = brute_force.hotspots(data_dir), [*LOCATION, "pm25"]
+    rows, cores = sql_frame(data_dir, f"FROM ({air_sql.CSV_LOAD}) WHERE status = 'ok'"), history[history.is_core]
+    like = history[axes].to_numpy()
+    points, core_points = (brute_force.standardize(part[axes].to_numpy(), like) for part in (rows, cores))
+    lowest = pd.Series(brute_force.lowest_cluster_in_reach(points, core_points, cores.cluster_id.to_numpy(), 0.3))
+    levels = history.query("cluster_id >= 0").groupby("cluster_id").pm25
+    risks = levels.agg(lambda pm25: 0.7 * pm25.mean() + 0.3 * (pm25 > 50).mean())
+    past = sql_frame(data_dir, "SELECT temperature, wind_speed FROM air_readings").where(np.isfinite)
+    heat = (rows.temperature - past.temperature.min()) / (past.temperature.max() - past.temperature.min())
+    weather = 0.3 * heat + 0.4 * rows.humidity / 100 + 0.3 * (1 - rows.wind_speed / past.wind_speed.max())
+    clusters = lowest.where(rows[axes].notna().all(axis=1))
+    assert_equal(result, rows.assign(cluster_id=clusters, risk=clusters.map(risks), weather_index=weather), ["line_id"])
+
+
 @law(air.linear_forecast_errors)
 def forecast_errors_equal_least_squares(result, data_dir):
     steps = brute_force.linear_forecasts(data_dir).eval("miss = predicted - actual")
@@ -293,6 +310,20 @@ def forecasts_beat_persistence(result, data_dir, per_location=True):
     assert rmse(steps.predicted - steps.actual) < margin * rmse(steps.last_input - steps.actual)
 
 
+@law(air.recurrent_loss_history)
+def losses_cover_all_samples_and_fall(result, data_dir):
+    sets, losses = dict(list(brute_force.linear_forecasts(data_dir).groupby("split_name"))), result.sort_values("epoch")
+    training, validation = sets["train"], sets["validation"]
+    assert list(losses.epoch) == list(range(1, 51))
+    assert (6 * losses.train_samples == len(training)).all()
+    assert (6 * losses.validation_samples == len(validation)).all()
+    assert 0 < losses.train_loss.iloc[-1] < losses.train_loss.iloc[0]
+    if len(validation) >= 6 * LEARNABLE_ROWS:
+        assert losses.validation_loss.iloc[-1] < rmse(validation.last_input - validation.actual) ** 2
+        assert 0.25 < losses.train_loss.min() / training.actual.var(ddof=0) < 0.96
+        assert 0.25 < losses.validation_loss.min() / validation.actual.var(ddof=0) < 0.96
+
+
 @law(air.quality_job)
 def air_job_reports_its_own_error(result, data_dir):
     forecasts_beat_persistence(result, data_dir, per_location=False)
@@ -356,6 +387,20 @@ def age_model_equals_least_squares(result, data_dir):
     assert dict(result.to_numpy()) == approx(brute_force.age_model(everyone, everyone)[0], abs=1e-8)
 
 
+@law(passengers.aligned_age_inputs)
+def aligned_inputs_are_those_of_the_age_model(result, data_dir):
+    everyone = featured_passengers(data_dir)
+    ageless = everyone[everyone.age.isna()]
+
+    def inputs(term: str) -> pd.Series:
+        name, _, level = term.partition("_")
+        return (ageless[name] == level).astype(int) if level else ageless[name]
+
+    _, *terms = brute_force.age_model(everyone, ageless)[0]
+    columns = [ageless.assign(column_no=at, term=term, input_value=inputs(term)) for at, term in enumerate(terms, 1)]
+    assert_equal(result, pd.concat(columns), [*PASSENGER, "column_no"])
+
+
 @law(passengers.filled_ages)
 def only_missing_ages_are_estimated(result, data_dir):
     everyone = featured_passengers(data_dir)

@@ -6,9 +6,9 @@ from gridlark.cli import main
 from gridlark.plans.air import sql as air_sql
 from gridlark.plans.traffic import sql as traffic_sql
 from gridlark.sources.csv_files import read_export
+from gridlark.sources.outputs import read_stored
 from gridlark.sources.readers import read_input
 from gridlark.sources.schemas import AIR_READINGS
-from gridlark.sources.tables import read_stored
 from tests import laws
 from tests.awkward_data import TRAFFIC_FILES
 from tests.compare import assert_same_rows, assert_same_table, run_sql
@@ -38,6 +38,21 @@ def test_rows_of_separate_deliveries_get_different_ids(spark, run, output):
     assert read_stored(spark, output, "rows").select("line_id").distinct().count() == 6
 
 
+def test_a_new_delivery_under_an_old_name_is_loaded_once(spark, run, tmp_path, output):
+    run("load-csv traffic --deliveries {inbox}/0.csv")
+    (tmp_path / "inbox/0.csv").write_bytes((tmp_path / "inbox/1.csv").read_bytes())
+    for _ in range(2):
+        run("load-csv traffic --deliveries {inbox}/0.csv")
+    assert spark.read.parquet(f"{output}/rows").count() == 6
+
+
+def test_readings_of_the_history_are_scored_into_their_own_hotspots(spark, run, awkward_dir, output):
+    run("fit-hotspots --readings {data}/air_readings.parquet")
+    run(f"score-readings --readings {{data}}/air_readings.parquet --model {output}")
+    scored = read_stored(spark, output, "scored_readings").select("reading_id", "cluster_id").dropna()
+    laws.hotspots_equal_textbook_dbscan(scored.toArrow().to_pandas(), awkward_dir)
+
+
 def test_infer_schemas(spark, run, output):
     run("infer-schemas --deliveries {inbox}/1.csv")
     inferred = read_stored(spark, output, "file_schemas").orderBy("column_no").collect()

@@ -5,7 +5,7 @@ import pytest
 from pytest import approx
 
 from gridlark.operators.components import connected_components
-from gridlark.operators.dbscan import dbscan
+from gridlark.operators.dbscan import assign_to_clusters, core_cells, dbscan
 from gridlark.operators.kmeans import fit_kmeans, nearest_centre
 from tests import brute_force
 from tests.compare import assert_same_rows
@@ -48,6 +48,18 @@ def test_dbscan_equals_the_textbook_algorithm(table, layout):
     assert found["cluster_id"] == list(labels) and found["is_core"] == list(core)
 
 
+@pytest.mark.parametrize("layout", [scattered, on_the_edge])
+def test_new_points_join_the_lowest_cluster_in_reach(table, layout):
+    known = layout()
+    labels, core = brute_force.dbscan(known, 0.3, 5)
+    points = np.vstack([known, known + np.random.default_rng(1).normal(0, 0.2, known.shape), known[:1] + 1e300])
+    rows, axes = as_table(table, points)
+    cores = as_table(table, np.column_stack([known[core], labels[core]]))[0].toDF("id", *axes, "cluster_id")
+    found = assign_to_clusters(rows, "id", axes, 0.3, cores, core_cells(cores, "id", axes, 0.3)).toArrow().sort_by("id")
+    expected = brute_force.lowest_cluster_in_reach(points[:-1], known[core], labels[core], 0.3)
+    assert found["cluster_id"].to_pylist() == [*expected, -1] and expected[: len(known)] == list(labels)
+
+
 def test_slack_only_ever_merges_clusters_that_nearly_touch(table):
     points = np.repeat([[0.0], [0.31], [0.65]], 5, axis=0)
     rows, axes = as_table(table, points)
@@ -77,6 +89,17 @@ def test_kmeans_finds_blobs_and_a_few_far_points(table):
     assert fits[4].inertia == approx(sum(points[found == k].var(axis=0).sum() * (found == k).sum() for k in range(4)))
 
 
+def test_all_ten_starts_run_on_all_rows_and_the_cheapest_wins(table):
+    random = np.random.default_rng(9)
+    points = brute_force.standardize(random.normal(np.repeat(random.normal(size=(60, 3)), 200, axis=0), 0.05))
+    rows, axes = as_table(table, points)
+    for fit in fit_kmeans(rows, "id", axes, [6, 9]).values():
+        cheapest = min(fit.start_inertias)
+        assert fit.points == len(points) and len(set(fit.start_inertias)) == 10
+        assert fit.inertia == approx((brute_force.distances(points, fit.centres).min(axis=1) ** 2).sum())
+        assert 0.995 * cheapest <= fit.inertia <= cheapest < 0.995 * max(fit.start_inertias)
+
+
 def test_kmeans_makes_no_more_clusters_than_there_are_distinct_points(table):
     rows, axes = as_table(table, np.array([[-1.0]] * 20_000 + [[1.0]] * 20_000 + [[0.0]]))
     fits = fit_kmeans(rows, "id", axes, range(1, 6))

@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gridlark.plans.air import queries as air
 from gridlark.plans.passengers import queries as passengers
+from gridlark.plans.traffic import density_model
 from gridlark.plans.traffic import queries as traffic
 from gridlark.plans.traffic.cleaning import clean
 from gridlark.sources import schemas
@@ -50,3 +52,35 @@ def test_windows_and_their_numbering_share_one_shuffle(spark, small_dir):
 def test_filtering_parsed_lines_does_not_parse_them_again(spark, small_dir):
     parsed = parse_by_position(read_table(spark, small_dir, schemas.TRAFFIC_CSV_LINES), schemas.TRAFFIC_OBSERVATIONS)
     assert plan_of(clean(parsed)).count("regexp_extract_all") == 1
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan and the columns of every table that is written during a test."""
+    written, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **options):
+        written.append((writer._df._jdf.queryExecution().executedPlan().toString(), writer._df.columns))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return written
+
+
+def test_fit_and_backtest_share_one_run_of_the_sample_window(spark, small_dir, written_plans):
+    air.location_forecast(spark, small_dir)
+    (windowed,) = (plan for plan, _ in written_plans if "collect_list" in plan or "lead(" in plan)
+    assert shuffles(windowed) == 1
+    assert sum(plan.count("air_readings.parquet") for plan, _ in written_plans) == 1
+
+
+def test_dbscan_scans_its_input_once_to_cluster_and_once_to_label(spark, awkward_dir, written_plans):
+    labelling = plan_of(air.hotspot_members(spark, awkward_dir))
+    assert sum(plan.count("air_readings.parquet") for plan, _ in written_plans) == 1
+    assert labelling.count("air_readings.parquet") == 1 and shuffles(labelling) == 0
+
+
+def test_the_density_model_copies_only_its_inputs(spark, small_dir, output, written_plans):
+    density_model.train(clean(read_table(spark, small_dir, schemas.TRAFFIC_OBSERVATIONS)), output, trees=1)
+    _, (copying, columns) = (written for written in written_plans if "traffic_observations.parquet" in written[0])
+    assert shuffles(copying) == 0 and columns == [*density_model.NUMERIC_INPUTS, "vehicle_type", "traffic_density"]
