@@ -128,7 +128,7 @@ class SpotSigs:
 
 def signatures_of(text: Column, scheme: SpotSigs = SpotSigs()) -> Column:
     """A text's signatures as an array without repeats. Texts that are null or have no words have none."""
-    return in_slices(lambda texts: scheme.sets(texts).to_lists(), "array<bigint>")(text)
+    return in_slices(lambda texts: scheme.sets(texts).to_lists(), "array<bigint>", streamed=False)(text)
 
 
 def with_signatures(docs: DataFrame, scheme: SpotSigs = SpotSigs(), text_column: str = "text") -> DataFrame:

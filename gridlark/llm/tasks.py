@@ -42,12 +42,13 @@ def slice_bounds(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterable[t
 
 
 def in_slices(
-    function: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
+    function: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES, streamed: bool = True
 ) -> Callable[[Column], Column]:
     """Make a column function of one that maps an Arrow array to an equally long one.
 
-    Spark's batches are cut by their bytes, so working memory does not depend on how long
-    texts are, but for the single longest one.
+    Spark's batches are cut by their bytes, so working memory does not depend on how long texts
+    are, but for the single longest one. If ``streamed``, each slice's result is handed on at once.
+    Otherwise a batch's results are held, and in return several columns can share one worker.
     """
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
@@ -57,8 +58,11 @@ def in_slices(
             for start, end in slice_bounds(batch, slice_bytes):
                 yield function(batch[start:end]).cast(arrow_type)
 
+    def over_batch(batch: pa.Array) -> pa.Array:
+        return pa.chunked_array(list(over_slices(iter([batch]))), arrow_type).combine_chunks()
+
     # The function is deterministic, but Catalyst would call it again for a filter on its result.
-    return F.arrow_udf(over_slices, spark_type).asNondeterministic()
+    return F.arrow_udf(over_slices if streamed else over_batch, spark_type).asNondeterministic()
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
