@@ -172,18 +172,23 @@ def location_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recurrent_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecasts for every test sample from one LSTM trained on all locations' histories."""
-    return forecast.publish_backtest(_readings(spark, data_dir), BY_LOCATION, _output(spark), "lstm")
+    """Forecasts for every test sample from an LSTM trained on the whole table as one series in time order."""
+    return forecast.publish_backtest(_readings(spark, data_dir), WHOLE_TABLE, _output(spark), "lstm")
 
 
 @scratch_scope()
 def recurrent_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The LSTM's training and validation loss in every epoch."""
+    """The training and validation loss, in every epoch, of the LSTM behind :func:`recurrent_forecast`."""
     output = _output(spark)
-    forecast.train_lstm(forecast.split_samples(_readings(spark, data_dir), BY_LOCATION, reused=True), output)
+    forecast.train_lstm(forecast.split_samples(_readings(spark, data_dir), WHOLE_TABLE, reused=True), output)
     return read_stored(spark, output, "loss_history")
 
 
+def recurrent_location_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts for every test sample from one LSTM trained on all locations' own histories."""
+    return forecast.publish_backtest(_readings(spark, data_dir), BY_LOCATION, _output(spark), "lstm")
+
+
 def next_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next six pm25 readings expected at every location."""
     return forecast.publish_next_readings(_readings(spark, data_dir), _output(spark))

@@ -301,7 +301,7 @@ def first_test_forecasts_equal_least_squares(result, data_dir):
     assert_equal(result, first, ["start_id", "horizon"])
 
 
-@law(air.location_forecast, air.recurrent_forecast)
+@law(air.location_forecast, air.recurrent_location_forecast)
 def forecasts_beat_persistence(result, data_dir, per_location=True):
     tested = brute_force.linear_forecasts(data_dir, per_location).query("split_name == 'test'")
     steps = joined(result, tested, ["start_id", "horizon"])
@@ -310,10 +310,16 @@ def forecasts_beat_persistence(result, data_dir, per_location=True):
     assert rmse(steps.predicted - steps.actual) < margin * rmse(steps.last_input - steps.actual)
 
 
+@law(air.recurrent_forecast)
+def whole_table_forecasts_beat_persistence_and_the_mean(result, data_dir):
+    forecasts_beat_persistence(result, data_dir, per_location=False)
+    assert len(result) < 6 * LEARNABLE_ROWS or rmse(result.predicted - result.actual) < 0.98 * result.actual.std()
+
+
 @law(air.recurrent_loss_history)
 def losses_cover_all_samples_and_fall(result, data_dir):
-    sets, losses = dict(list(brute_force.linear_forecasts(data_dir).groupby("split_name"))), result.sort_values("epoch")
-    training, validation = sets["train"], sets["validation"]
+    sets = dict(list(brute_force.linear_forecasts(data_dir, per_location=False).groupby("split_name")))
+    training, validation, losses = sets["train"], sets["validation"], result.sort_values("epoch")
     assert list(losses.epoch) == list(range(1, 51))
     assert (6 * losses.train_samples == len(training)).all()
     assert (6 * losses.validation_samples == len(validation)).all()
