@@ -10,8 +10,9 @@ small sketch rules a pair out. The steps are then the same for every scheme:
    components, in tiles of bounded size. So no link that would join two components is lost.
 
 Whatever passes the sketches is confirmed on the full sets. For that, each document has a home, a
-bounded slice of its fullest bucket. A candidate visits the homes of its partners, so a text is
-sent once per home instead of once per pair, and only links that join components come back.
+bounded slice of those that meet the same lowest document in their buckets. A candidate visits the
+homes of its partners, so a text is sent once per home instead of once per pair, and only links
+that join components come back.
 """
 
 from __future__ import annotations
@@ -133,21 +134,21 @@ def _bucket_members(originals: DataFrame, home_documents: int) -> DataFrame:
     common passage draws together.
     """
     with scratch_scope() as scope:
-        entries = originals.select("id", "size", F.explode("buckets").alias("bucket"))
-        counted = entries.groupBy("bucket").agg(
-            F.count("*").alias("crowd"),
-            F.min("id").alias("first"),
-            F.ceil(F.greatest(F.count("*") / home_documents, F.sum("size") / HOME_FEATURES)).alias("homes"),
-        )
-        met = look_up(entries.drop("size"), materialize(counted.where("crowd > 1")), ["bucket"], "inner", "crowd")
-        listed = F.sort_array(F.collect_list(F.struct("crowd", "bucket", "first", "homes")), asc=False)
+        entries = originals.select("id", F.explode("buckets").alias("bucket"))
+        counted = entries.groupBy("bucket").agg(F.count("*").alias("crowd"), F.min("id").alias("first"))
+        met = look_up(entries, materialize(counted.where("crowd > 1")), ["bucket"], "inner", "crowd")
+        listed = F.sort_array(F.collect_list(F.struct("crowd", "bucket", "first")), asc=False)
         sketches = originals.select("id", "size", "sketch", "shared")
         members = met.groupBy("id").agg(listed.alias("met")).join(sketches.hint("merge"), "id")
-        fullest = F.col("met")[0]
-        home = F.xxhash64(fullest.bucket, F.pmod(F.xxhash64("id"), fullest.homes))
-        buckets = F.slice("met", F.col("shared"), F.size("met"))
-        members = members.where(F.size("met") >= F.col("shared"))
-        return scope.keep(members.select("id", "size", "sketch", home.alias("home"), buckets.alias("buckets")))
+        members = scope.keep(
+            members.where(F.size("met") >= F.col("shared"))
+            .select("id", "size", "sketch", F.slice("met", F.col("shared"), F.size("met")).alias("buckets"))
+            .withColumn("lowest", F.array_min("buckets.first"))
+        )
+        homes = F.ceil(F.greatest(F.count("*") / home_documents, F.sum("size") / HOME_FEATURES))
+        divided = scope.keep(members.groupBy("lowest").agg(homes.alias("homes")).where("homes > 1"))
+    home = F.xxhash64("lowest", F.pmod(F.xxhash64("id"), "homes"))
+    return look_up(members, divided, ["lowest"]).select("id", "size", "sketch", home.alias("home"), "buckets")
 
 
 def _may_match(
