@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlark.functions.columns import as_column, unused_name
@@ -17,6 +17,8 @@ from gridlark.llm.ftrl import Example, Ftrl, fit_temperature, softmax
 from gridlark.llm.ragged import from_matrix
 from gridlark.llm.tasks import in_slices, per_worker, record_of, slice_bounds, with_fields
 from gridlark.operators.execution import collect_bounded
+from gridlark.sources.outputs import read_stored, store
+from gridlark.sources.records import from_records
 from gridlark.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
@@ -27,6 +29,10 @@ _SHARD_EXAMPLES = 1000
 _CALIBRATION_PARTS = 5
 # Besides its whole text, each example lends excerpts of these lengths, so that short texts are learned too.
 _EXCERPT_CHARACTERS = (12, 25, 50, 200)
+_MODEL_COLUMNS = (
+    "languages array<string>, longest int, hash_bits int, idf array<float>, features array<bigint>,"
+    " weights array<float>, temperature double"
+)
 
 
 @dataclass(frozen=True)
@@ -120,6 +126,22 @@ def keep_identified(
     return judged.where(accepted & (found.score >= min_score) & (found.score > 0)).drop(name)
 
 
+def save_language_model(spark: SparkSession, model: LanguageModel, folder: str) -> None:
+    """Write the model to ``folder`` as the one row of the Parquet table ``language_model``."""
+    arrays = (model.idf, model.features, model.weights.ravel())
+    record = (model.languages, model.ngrams.longest, model.ngrams.hash_bits, *arrays, model.temperature)
+    store(from_records(spark, [record], _MODEL_COLUMNS), folder, "language_model")
+
+
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """The model that :func:`save_language_model` wrote."""
+    row = read_stored(spark, folder, "language_model").first()
+    idf, features = np.array(row.idf, np.float32), np.array(row.features, np.int64)
+    weights = np.array(row.weights, np.float32).reshape(len(features), len(row.languages))
+    ngrams = CharacterNgrams(row.longest, row.hash_bits)
+    return LanguageModel(row.languages, ngrams, idf, features, weights, row.temperature)
+
+
 def _if_it_has_letters(text_column: str) -> Column:
     text = as_column(text_column)
     return F.when(text.rlike(r"\p{L}"), F.make_valid_utf8(text))
@@ -180,7 +202,7 @@ def _fit_weights(model: LanguageModel, examples: DataFrame, learner: Ftrl, round
         features = np.union1d(known, moved)
         state = np.zeros((len(features), *state.shape[1:]), np.float32)
         state[np.searchsorted(features, known)] = known_state
-        np.add.at(state, np.searchsorted(features, moved), steps / shards)
+        state[np.searchsorted(features, moved)] += steps / shards
     weights = learner.weights(state)
     return replace(model, features=features[weights.any(axis=1)], weights=weights[weights.any(axis=1)])
 
@@ -188,7 +210,7 @@ def _fit_weights(model: LanguageModel, examples: DataFrame, learner: Ftrl, round
 def _one_pass(
     shards: DataFrame, model: LanguageModel, learner: Ftrl, features: np.ndarray, state: np.ndarray, seed: int
 ) -> pa.Table:
-    """How one pass over each shard, a partition, changes the state of every feature that it touches."""
+    """How one pass changes the state of each feature, summed over the shards, which are partitions."""
     shared = per_worker(shards.sparkSession, lambda: (model, features, state))
 
     def examples_of(rows: pa.Table, model: LanguageModel) -> Iterator[Example]:
@@ -211,7 +233,11 @@ def _one_pass(
         moved = np.flatnonzero(own.any(axis=(1, 2)))
         yield pa.record_batch({"feature": moved, "change": from_matrix(own.reshape(len(own), -1)[moved]).to_lists()})
 
-    return shards.mapInArrow(learn, "feature bigint, change array<float>").toArrow()
+    nothing = F.array_repeat(F.lit(0).cast("float"), 2 * len(model.languages))
+    in_fixed_order = F.sort_array(F.collect_list("change"))
+    summed = F.aggregate(in_fixed_order, nothing, lambda total, change: F.zip_with(total, change, lambda a, b: a + b))
+    changes = shards.mapInArrow(learn, "feature bigint, change array<float>")
+    return changes.groupBy("feature").agg(summed.alias("change")).toArrow()
 
 
 def _calibrate(model: LanguageModel, examples: DataFrame, seed: int) -> LanguageModel:
