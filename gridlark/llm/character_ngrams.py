@@ -63,8 +63,11 @@ class CharacterNgrams:
         return Ragged((distinct & (self.size - 1)).astype(np.int64), np.searchsorted(distinct, text_keys)), counts
 
     def tf_idf(self, texts: pa.Array, idf: np.ndarray) -> tuple[Ragged, Ragged]:
-        """Each text's features and their values: one plus the log of the count, times ``idf``, at unit length."""
+        """Each text's features and their values: count times ``idf``, scaled to unit length.
+
+        Counts are not damped, so that in a text of two languages the longer part prevails.
+        """
         features, counts = self.count(texts)
-        values = (1 + np.log(counts, dtype=np.float32)) * idf[features.values]
+        values = counts.astype(np.float32) * idf[features.values]
         lengths = np.sqrt(np.add.reduceat(values * values, features.offsets[:-1]))
         return features, Ragged(values / np.repeat(lengths, features.lengths), features.offsets)
