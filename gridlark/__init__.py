@@ -5,4 +5,4 @@
 ``streaming`` their continuous counterparts.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridlark.operators.joins import attach
 from gridlark.plans.air.series import BY_LOCATION, LOCATION, members
 from gridlark.plans.air.trends import location_trends
-from gridlark.sources.scratch import materialize
+from gridlark.sources.scratch import materialize, scratch_scope
 from gridlark.sources.tables import Table
 
 _TREND_COLUMNS = (*LOCATION, "readings", "old_trend", "trend")
@@ -65,6 +65,7 @@ class RevisedTrends:
             original = location_trends(self.readings)
             self.trends.replace(original.withColumn("old_trend", F.col("trend")).select(*_TREND_COLUMNS))
 
+    @scratch_scope()
     def apply(self, revisions: DataFrame) -> None:
         """Recompute the locations that a delivery's readings leave or reach, and only those."""
         applied = self.applied.read() if self.applied.exists() else revisions.limit(0)

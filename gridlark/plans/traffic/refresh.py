@@ -15,7 +15,7 @@ from gridlark.plans.traffic.features import CELL, is_high_density, severity_scor
 from gridlark.sources.csv_lines import parse_by_position
 from gridlark.sources.records import from_records
 from gridlark.sources.schemas import TRAFFIC_OBSERVATIONS
-from gridlark.sources.scratch import materialize
+from gridlark.sources.scratch import materialize, scratch_scope
 from gridlark.sources.tables import VersionedFolder
 
 _SUMS = ("observations", "high_count", "code_sum", "speed_sum")
@@ -37,6 +37,7 @@ class CellFigures:
         if not self.exists():
             self._write(_contributions(history), from_records(self.spark, [], "file_id bigint"))
 
+    @scratch_scope()
     def merge(self, lines: DataFrame) -> None:
         """Add a delivery of whole CSV files, as a lines table. Files merged before are skipped."""
         known_files = self._read("files")
