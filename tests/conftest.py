@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import multiprocessing
 import os
 from functools import partial
 
@@ -9,30 +10,44 @@ import pytest
 
 from gridlark.session import build_session
 from gridlark.sources.records import from_records
-from tests import awkward_data
+from tests import awkward_data, full_size
+
+
+def session_settings(tmp_path_factory):
+    """The settings of a local session in a time zone whose clocks change within the data's four weeks."""
+    return {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "6g",
+        "spark.log.level": "ERROR",
+        "spark.sql.maxMetadataStringLength": "10000",
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.ui.showConsoleProgress": "false",
+    }
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a time zone whose clocks change within the data's four weeks."""
-    session = build_session(
-        "local[*]",
-        {
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.driver.memory": "6g",
-            "spark.log.level": "ERROR",
-            "spark.sql.maxMetadataStringLength": "10000",
-            "spark.sql.session.timeZone": "America/Los_Angeles",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    """The session, with a JVM that is tuned for many short queries."""
+    quick_compiler = {"spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"}
+    session = build_session("local[*]", session_settings(tmp_path_factory) | quick_compiler)
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def pending_models(request, tmp_path_factory):
+    """Starts training the full-size models that any selected test needs, so that other tests can run meanwhile."""
+    needed = [item.callspec.params["query"] for item in request.session.items if "model_result" in item.fixturenames]
+    if not needed or "TEST_DATA_DIR" not in os.environ:
+        yield None
+        return
+    arguments = [*dict.fromkeys(needed)], request.getfixturevalue("learnable_dir"), session_settings(tmp_path_factory)
+    with multiprocessing.get_context("spawn").Pool(1) as pool:
+        yield pool.apply_async(full_size.run_queries, arguments)
+
+
 @pytest.fixture(scope="session")
 def table(spark):
     """Builds a DataFrame from tuples and a schema string."""
