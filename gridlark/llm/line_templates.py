@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gridlark.functions.columns import as_column, unused_name
 from gridlark.llm.tasks import look_up
-from gridlark.llm.words import WORD, words_of
+from gridlark.llm.words import BLANKS, single_spaced
 from gridlark.sources.scratch import materialize, scratch_scope
 
 FIELD = "<*>"
@@ -123,20 +123,22 @@ def _lines_in_shared_leaves(docs: DataFrame, rules: TemplateRules, id_column: st
     def masked(tokens: Column) -> Column:
         return F.transform(tokens, lambda token: F.when(token.rlike(rules.field_pattern), FIELD).otherwise(token))
 
-    text, tokens = as_column(text_column), F.col("tokens")
+    text, line = as_column(text_column), F.col("line")
+    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
+    leading = F.split(F.substring_index(line, " ", rules.leading_tokens), " ")
     lines = (
         docs.select(as_column(id_column).alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
         .select("id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.col("line").rlike(WORD))
-        .select("id", "text_hash", "line_no", words_of(F.col("line")).alias("tokens"))
-        .withColumn("leaf", F.xxhash64(F.size(tokens), masked(F.slice(tokens, 1, rules.leading_tokens))))
+        .where(F.btrim(line, F.lit(BLANKS)) != "")
+        .withColumn("line", single_spaced(line))
+        .withColumn("leaf", F.xxhash64(spaces, masked(leading)))
     )
     leaves = materialize(lines.groupBy("leaf").count().where(F.col("count") >= rules.min_documents))
-    shared = look_up(lines, leaves, ["leaf"], "inner", "count").withColumn("masked", masked(tokens))
+    shared = look_up(lines, leaves, ["leaf"], "inner", "count").withColumn("masked", masked(F.split(line, " ")))
     # A line that is mostly fields, such as a row of figures, is content and must match exactly.
     has_wording = 2 * F.size(F.array_remove("masked", FIELD)) >= F.size("masked")
-    shaped = shared.withColumn("masked", F.array_join(F.when(has_wording, F.col("masked")).otherwise(tokens), " "))
-    return materialize(shaped.withColumn("shape", F.xxhash64("masked")).drop("tokens", "count"))
+    shaped = shared.withColumn("masked", F.when(has_wording, F.array_join("masked", " ")).otherwise(line))
+    return materialize(shaped.withColumn("shape", F.xxhash64("masked")).drop("line", "count"))
 
 
 def _generalise(shapes: DataFrame, rules: TemplateRules) -> DataFrame:

@@ -7,9 +7,11 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gridlark.functions.columns import any_of
 from gridlark.llm.hashing import GOLDEN, hash_spans, scramble
 from gridlark.llm.ragged import Ragged, from_binary, runs
 
+BLANKS = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
 # For each byte value, whether it can be part of a word.
@@ -17,9 +19,13 @@ NOT_BLANK = bytes(not bytes([value]).isspace() for value in range(256))
 ALPHANUMERIC = bytes(value > 127 or bytes([value]).isalnum() for value in range(256))
 
 
-def words_of(text: Column) -> Column:
-    """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+def single_spaced(text: Column) -> Column:
+    """The words, which are runs of characters between ASCII white space, parted by single spaces.
+
+    Most lines are like that already, and plain searches show so far faster than a pattern could.
+    """
+    is_irregular = any_of(text.contains(gap) for gap in ("  ", *BLANKS[1:]))
+    return F.trim(F.when(is_irregular, F.regexp_replace(text, f"[{BLANKS}]+", " ")).otherwise(text))
 
 
 def word_count(text: Column) -> Column:
