@@ -38,6 +38,8 @@ HOME_DOCUMENTS = 256
 HOME_FEATURES = 2**20
 TILE_DOCUMENTS = 4096
 
+_TEXTS_PER_TASK = 50_000
+
 
 class SetScheme(Protocol):
     """How to find the documents whose sets have a Jaccard similarity of ``threshold`` or more."""
@@ -197,8 +199,9 @@ def _visits_of_strays(members: DataFrame, stars: DataFrame, scheme: SetScheme, t
     entries = look_up(entries, materialize(mixed), ["bucket"], "inner", "crowd")
 
     # A bucket's tiles form a grid: strays are dealt over its rows, all members over its columns.
+    # Dealing them home by home keeps the list of homes that a tile reports short.
     rows, columns = F.ceil(F.col("strays") / tile_documents), F.ceil(F.col("crowd") / tile_documents)
-    is_stray, draw = F.col("component") != F.col("main"), F.xxhash64("bucket", "id")
+    is_stray, draw = F.col("component") != F.col("main"), F.xxhash64("bucket", "home")
 
     def tile(row: Column, column: Column, seeks: bool) -> Column:
         return F.struct(F.xxhash64("bucket", row, column).alias("tile"), F.lit(seeks).alias("seeks"))
@@ -219,12 +222,16 @@ def _visits_of_strays(members: DataFrame, stars: DataFrame, scheme: SetScheme, t
         for stray in np.flatnonzero(seeks):
             found = others[looked_at > components[stray]]
             found = found[_may_match(scheme, sizes[found], sketches[found], sizes[stray], sketches[stray])]
-            is_host[found] = True
-            yield from ((home, ids[stray], False, True) for home in set(homes[found].tolist()))
-        yield from ((homes[host], ids[host], True, False) for host in np.flatnonzero(is_host))
+            if len(found):
+                is_host[found] = True
+                yield ids[stray], False, sorted(set(homes[found].tolist()))
+        yield from ((ids[host], True, [homes[host]]) for host in np.flatnonzero(is_host))
 
     tiled = entries.select("id", "size", "sketch", "home", "component", is_stray.alias("stray"), tiles)
-    return map_groups(tiled, "tile", [], compare, "home bigint, id bigint, host boolean, guest boolean")
+    # A pair meets in many buckets, so each document's homes are merged before they become rows.
+    listed = map_groups(tiled, "tile", [], compare, "id bigint, host boolean, homes array<bigint>")
+    merged = listed.groupBy("id", "host").agg(F.array_distinct(F.flatten(F.collect_set("homes"))).alias("homes"))
+    return merged.selectExpr("explode(homes) AS home", "id", "host", "NOT host AS guest")
 
 
 def _confirm(visits: DataFrame, texts: DataFrame, scheme: SetScheme) -> DataFrame:
@@ -252,15 +259,17 @@ def _confirm(visits: DataFrame, texts: DataFrame, scheme: SetScheme) -> DataFram
         index, labels = _InvertedIndex(host_sets), np.array(host_ids)
         for doc_id, features in chain(guests, ((arrival[0], arrival[-1]) for arrival in arrivals)):
             common = index.overlaps(features)
-            linked = denominator * common >= numerator * (index.sizes + len(features) - common)
+            linked = denominator * common >= numerator * np.maximum(1, index.sizes + len(features) - common)
             reached = set(labels[linked].tolist())
             if len(reached) > 1:
                 labels[np.isin(labels, list(reached))] = min(reached)
             lowest = min(reached | {doc_id})
             yield from ((node, lowest) for node in (reached | {doc_id}) - {lowest})
 
-    roles = visits.groupBy("id", "home").agg(F.max("host").alias("host"), F.max("guest").alias("guest"))
-    sent = look_up(texts, materialize(roles), ["id"], "inner", F.lit(1))
+    roles = materialize(visits.groupBy("id", "home").agg(F.max("host").alias("host"), F.max("guest").alias("guest")))
+    # The first document of a huge group visits all of its homes, so many tasks share in sending its text.
+    travellers = materialize(look_up(texts, roles.groupBy("id").count(), ["id"], "inner", F.lit(1)))
+    sent = look_up(roles, travellers, ["id"], "inner", "count", rows_per_task=_TEXTS_PER_TASK)
     return map_groups(sent, "home", [F.desc("host"), "id"], link, "a bigint, b bigint")
 
 
