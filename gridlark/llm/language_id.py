@@ -15,7 +15,7 @@ from gridlark.functions.columns import as_column, unused_name
 from gridlark.llm.character_ngrams import CharacterNgrams
 from gridlark.llm.ftrl import Example, Ftrl, fit_temperature, softmax
 from gridlark.llm.ragged import from_matrix
-from gridlark.llm.tasks import in_slices, per_worker, record_of, slice_bounds, with_fields
+from gridlark.llm.tasks import in_slices, map_batches, per_worker, record_of, slice_bounds, with_fields
 from gridlark.operators.execution import collect_bounded
 from gridlark.sources.outputs import read_stored, store
 from gridlark.sources.records import from_records
@@ -164,8 +164,8 @@ def _document_frequencies(labelled: DataFrame, ngrams: CharacterNgrams) -> np.nd
                 totals += np.bincount(shared().count(texts[start:end])[0].values, minlength=ngrams.size)
         yield pa.record_batch({"feature": np.flatnonzero(totals), "texts": totals[totals > 0]})
 
-    counted = labelled.select("text").mapInArrow(count, "feature bigint, texts bigint").groupBy("feature").sum("texts")
-    features, texts = (column.to_numpy() for column in counted.toArrow().columns)
+    counted = map_batches(labelled.select("text"), count, "feature bigint, texts bigint")
+    features, texts = (column.to_numpy() for column in counted.groupBy("feature").sum("texts").toArrow().columns)
     return np.bincount(features, texts, ngrams.size)
 
 
@@ -236,7 +236,7 @@ def _one_pass(
     nothing = F.array_repeat(F.lit(0).cast("float"), 2 * len(model.languages))
     in_fixed_order = F.sort_array(F.collect_list("change"))
     summed = F.aggregate(in_fixed_order, nothing, lambda total, change: F.zip_with(total, change, lambda a, b: a + b))
-    changes = shards.mapInArrow(learn, "feature bigint, change array<float>")
+    changes = map_batches(shards, learn, "feature bigint, change array<float>")
     return changes.groupBy("feature").agg(summed.alias("change")).toArrow()
 
 
@@ -249,6 +249,6 @@ def _calibrate(model: LanguageModel, examples: DataFrame, seed: int) -> Language
                 texts, labels = _with_excerpts(batch[start:end], shared().languages, seed)
                 yield pa.record_batch({"logits": from_matrix(shared().logits(texts)).to_lists(), "label": labels})
 
-    scored = sorted(examples.mapInArrow(score, "logits array<double>, label bigint").collect())
+    scored = sorted(map_batches(examples, score, "logits array<double>, label bigint").collect())
     logits, labels = np.array([row.logits for row in scored]), np.array([row.label for row in scored])
     return replace(model, temperature=fit_temperature(logits, labels))

@@ -19,17 +19,38 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from gridlark.functions.columns import unused_name
+from gridlark.llm.ragged import offsets_of
 from gridlark.operators.joins import attach
 
 Resource = TypeVar("Resource")
 
 SLICE_BYTES = 2**20
+BATCH_BYTES = 6 * 2**20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _ROW_OVERHEAD_BYTES = 64
 
 # Lookups here have many narrow rows, whose hash table takes several times their size.
 look_up = partial(attach, broadcast_bytes=16 * 2**20)
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python ``BATCH_BYTES`` at a time.
+
+    A batch is held several times over outside the JVM's heap, and Spark's default is ten times as large.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def map_batches(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """``mapInArrow`` over batches of bounded size."""
+    _use_small_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 def slice_bounds(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterable[tuple[int, int]]:
     """Start and end of runs of whole values that hold about ``slice_bytes`` each."""
     if pa.types.is_list(values.type):
@@ -37,7 +58,8 @@ def slice_bounds(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterable[t
         sizes *= values.nbytes // max(1, sizes.sum())
     else:
         sizes = pc.binary_length(values).fill_null(0).to_numpy()
-    slice_no = np.cumsum(sizes + _ROW_OVERHEAD_BYTES, dtype=np.int64) // slice_bytes
+    starts = offsets_of(sizes + _ROW_OVERHEAD_BYTES)
+    slice_no = starts[:-1] * round(starts[-1] / slice_bytes) // max(1, starts[-1])
     return pairwise([*np.flatnonzero(np.diff(slice_no, prepend=-1)).tolist(), len(values)])
 
 
@@ -50,6 +72,7 @@ def in_slices(
     are, but for the single longest one. If ``streamed``, each slice's result is handed on at once.
     Otherwise a batch's results are held, and in return several columns can share one worker.
     """
+    _use_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -125,4 +148,4 @@ def map_groups(
         if found:
             yield pa.RecordBatch.from_struct_array(pa.array(found, arrow_type))
 
-    return rows.repartition(key).sortWithinPartitions(key, *order).mapInArrow(over_groups, schema)
+    return map_batches(rows.repartition(key).sortWithinPartitions(key, *order), over_groups, schema)

@@ -18,7 +18,7 @@ from gridlark.llm.perfect_hash import MISSING, PerfectHashTable
 from gridlark.llm.piece_cache import PieceCache
 from gridlark.llm.pieces import PIECE_SLICE_BYTES, PieceTokenizer, cut_into_pieces
 from gridlark.llm.ragged import Ragged, from_binary, from_matrix
-from gridlark.llm.tasks import in_slices, per_worker, slice_bounds
+from gridlark.llm.tasks import in_slices, map_batches, per_worker, slice_bounds
 
 TABLE_ENTRIES = 2**16
 LONGEST_ENTRY_BYTES = 32
@@ -89,7 +89,7 @@ def frequent_pre_tokens(docs: DataFrame, entries: int = TABLE_ENTRIES, text_colu
         yield pa.record_batch({"summary": [pickle.dumps(summary)]})
 
     corpus = docs.select(F.make_valid_utf8(as_column(text_column)).alias("text"))
-    summaries = corpus.mapInArrow(summarize, "summary binary")
+    summaries = map_batches(corpus, summarize, "summary binary")
     merged = summaries.rdd.map(lambda row: pickle.loads(row.summary)).treeAggregate(nothing, merge, merge, depth=3)
     return merged["piece"].combine_chunks()
 

@@ -33,7 +33,7 @@ from gridlark.llm.pieces import PIECE_SLICE_BYTES, PieceTokenizer
 from gridlark.llm.prefix_sums import PrefixSums
 from gridlark.llm.ragged import Ragged, from_binary, from_matrix, offsets_of, runs
 from gridlark.llm.rans import LANES, CorruptBlock, RansCoder, scaled_frequencies
-from gridlark.llm.tasks import in_slices, per_worker, record_of, slice_bounds
+from gridlark.llm.tasks import in_slices, map_batches, per_worker, record_of, slice_bounds
 from gridlark.sources.records import from_records
 from gridlark.sources.scratch import materialize, scratch_scope
 
@@ -85,7 +85,7 @@ def store_token_ids(
     with scratch_scope():
         sized = tokens.select(as_column(id_column), ids, size, F.xxhash64(ids))
         stored = materialize(sized.toDF("id", "ids", "n_tokens", "ids_hash"))
-        counts = stored.select("ids").mapInArrow(partial(_count_ids, id_type), "token bigint, count bigint")
+        counts = map_batches(stored.select("ids"), partial(_count_ids, id_type), "token bigint, count bigint")
         frequencies = scaled_frequencies(dict(counts.groupBy("token").sum("count").collect()))
         table = from_records(tokens.sparkSession, frequencies.items(), "token bigint, frequency int")
         table.coalesce(1).write.parquet(f"{folder}/frequencies")
