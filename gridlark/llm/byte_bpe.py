@@ -33,7 +33,8 @@ def encode_texts(docs: DataFrame, ranks_path: str, decode_again: bool = False, t
 
     A null text is encoded like an empty one, to no ids. There are no special tokens. Long texts
     and long words are encoded whole. With ``decode_again``, the same pass adds the ``decoded``
-    bytes of the ids, to audit that nothing was lost.
+    bytes of the ids, to audit that nothing was lost. Columns named like the added ones are
+    replaced and all others pass through; an empty table stays empty.
     """
     codec = _codec_per_worker(docs, ranks_path)
 

@@ -47,7 +47,9 @@ class Mix:
     def in_training_order(self) -> DataFrame:
         """The documents, once per use and sorted, with ``size``, ``epoch``, ``progress`` and ``position``.
 
-        ``position`` is the number of tokens that come before a document in the stream.
+        ``position`` is the number of tokens that come before a document in the stream. Of those due
+        at the same moment, the lowest id comes first. Columns named like the four are replaced,
+        and all others pass through.
         """
 
         def uses(rows: DataFrame, due: str) -> DataFrame:
@@ -90,7 +92,8 @@ def plan_mix(
 
     Null is a source like any other. A source without a schedule gives nothing, and a document
     without tokens, as with a null text, is never taken. Ids may be null or repeat; repeated rows
-    all count and are taken together. More than ``MAX_SOURCES`` sources are refused.
+    all count and are taken together. A long document is taken whole or not at all, and an empty
+    table gives an empty mix. More than ``MAX_SOURCES`` sources are refused.
     """
     source, text = as_column(source_column).cast("string"), as_column(text_column)
     tokens = word_count(text) if size is None else F.greatest(as_column(size).cast("bigint"), F.lit(0))

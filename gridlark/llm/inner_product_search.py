@@ -49,6 +49,7 @@ def top_inner_products(
     Rows with a null id, a null vector or a component that is null or not finite take no part.
     Shorter vectors are filled up with zeros. Repeated vectors are separate candidates. Query ids
     should be unique: rows that share one are merged if equal, and otherwise share one ranking.
+    Other columns are ignored, and if either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -73,7 +73,7 @@ class LanguageModel:
 def fit_language_model(
     docs: DataFrame,
     max_examples: int = MAX_EXAMPLES,
-    rounds: int = 2,
+    passes: int = 2,
     ngrams: CharacterNgrams = CharacterNgrams(),
     learner: Ftrl = Ftrl(),
     seed: int = 42,
@@ -84,7 +84,7 @@ def fit_language_model(
 
     Document frequencies are counted over all those rows. The classifier is fitted on at most
     ``max_examples`` distinct texts, drawn by a seeded hash in equal shares per language. Shards
-    of four fifths of them learn side by side and are averaged after each of the ``rounds``; the
+    of four fifths of them learn side by side and are averaged after each of the ``passes``; the
     last fifth sets the temperature. The model depends neither on row order nor on the cluster.
     Without labelled rows it knows no language, and more than ``MAX_LANGUAGES`` are refused.
     """
@@ -98,7 +98,7 @@ def fit_language_model(
     with scratch_scope():
         examples = materialize(_draw_examples(labelled, sizes, max(1, max_examples // len(sizes)), seed))
         calibrates = F.col("place") % _CALIBRATION_PARTS == 0
-        model = _fit_weights(model, examples.where(~calibrates), learner, rounds, seed)
+        model = _fit_weights(model, examples.where(~calibrates), learner, passes, seed)
         return _calibrate(model, examples.where(calibrates), seed)
 
 
@@ -107,6 +107,7 @@ def with_language(docs: DataFrame, model: LanguageModel, text_column: str = "tex
 
     A text that is null or has no letter is ``und`` with a score of 0, and so is every text if the
     model knows no language. Equal texts get equal results, and ties go to the first language.
+    Columns named like the two are replaced and all others pass through; an empty table stays empty.
     """
     return with_fields(docs, _prediction(docs, model, text_column))
 
@@ -189,13 +190,13 @@ def _with_excerpts(rows: pa.Table | pa.RecordBatch, languages: Sequence[str], se
     return pa.array(texts, pa.large_string()), np.array(labels, np.int64)
 
 
-def _fit_weights(model: LanguageModel, examples: DataFrame, learner: Ftrl, rounds: int, seed: int) -> LanguageModel:
+def _fit_weights(model: LanguageModel, examples: DataFrame, learner: Ftrl, passes: int, seed: int) -> LanguageModel:
     """Iterative parameter mixing: every shard makes a pass from the common state, then all are averaged."""
     shards = math.ceil(examples.count() / _SHARD_EXAMPLES)
     dealt = examples.withColumn("shard", F.col("draw") % shards).repartitionById(shards, F.col("shard").cast("int"))
     features, state = model.features, np.empty((0, 2, len(model.languages)), np.float32)
-    for round_no in range(rounds):
-        changes = _one_pass(dealt, model, learner, features, state, seed + round_no)
+    for number in range(passes):
+        changes = _one_pass(dealt, model, learner, features, state, seed + number)
         moved = changes["feature"].to_numpy()
         steps = changes["change"].combine_chunks().flatten().to_numpy().reshape(-1, *state.shape[1:])
         known, known_state = features, state

@@ -63,7 +63,9 @@ def drop_recurring_lines(
     Lines end at line feeds and are compared by their tokens, whatever white space parts them.
     Blank lines always stay, and so does a line that repeats within too few documents. Every row
     is returned: a null text stays null and has no lines, and a text that loses all lines becomes
-    empty. A null id counts as the lowest; repeated rows get the same result.
+    empty. Texts and lines of any length are parsed whole. A null id counts as the lowest, repeated
+    rows get the same result, and an empty table stays empty. Other columns pass through, unless
+    they are named like the two added ones.
     """
     text = as_column(text_column)
     text_hash, dropped, lines = (unused_name(stem, docs) for stem in ("text_hash", "dropped", "lines"))

@@ -74,7 +74,7 @@ def similar_groups(
     home_documents: int = HOME_DOCUMENTS,
     tile_documents: int = TILE_DOCUMENTS,
 ) -> DataFrame:
-    """Per row: its id, ``set_size``, ``component_id`` (the lowest id it is connected to) and ``kept``.
+    """Per row: its integer id, ``set_size``, ``component_id`` (the lowest id it reaches) and ``kept``.
 
     ``kept`` marks the document whose id is the component's. An empty set, as of a null text, is
     linked with nothing. So is a row without an id; it is kept and has no component. Rows that

@@ -97,8 +97,8 @@ def near_duplicate_groups(
 
     Documents are linked if the Jaccard similarity of their full shingle sets reaches the
     threshold. A text with fewer words than a shingle is one shingle. A null or blank text has
-    none and is linked with nothing; so is a row without an id. Rows that share an id stay or go
-    together, and an empty table gives an empty result.
+    none and is linked with nothing; so is a row without an id. Long texts count whole. Rows that
+    share an id stay or go together, other columns play no part, and no rows give no rows.
     """
     return similar_groups(docs, scheme, id_column, text_column).withColumnRenamed("set_size", "n_shingles")
 

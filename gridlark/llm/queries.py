@@ -141,6 +141,6 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_documents(spark, data_dir)
     sized = materialize(docs.select("doc_id", record_size().alias("size"), F.crc32(_text_bytes()).alias("text_crc32")))
-    return assign_shards(sized, SHARDS, "size", ties=["text_crc32"]).select(
+    return assign_shards(sized, SHARDS, "size").select(
         *sized.columns, F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )

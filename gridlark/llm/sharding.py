@@ -19,11 +19,7 @@ def record_size(text: ColumnLike = "text", overhead: int = RECORD_OVERHEAD_BYTES
 
 
 def assign_shards(
-    rows: DataFrame,
-    shards: int,
-    size: ColumnLike | None = None,
-    order: Sequence[ColumnLike] = ("doc_id",),
-    ties: Sequence[ColumnLike] = (),
+    rows: DataFrame, shards: int, size: ColumnLike | None = None, order: Sequence[ColumnLike] = ("doc_id",)
 ) -> DataFrame:
     """Sort the rows and add ``byte_offset``, ``shard`` and ``slot``, a row's place in its shard from 0.
 
@@ -31,9 +27,10 @@ def assign_shards(
     the shard that holds its middle. A shard therefore misses its target by at most the size of
     the largest row. ``size`` defaults to :func:`record_size`.
 
-    A null or negative size counts as 0, and null keys come first. Rows with equal keys are
-    ordered by ``ties``; repeated rows each get their own slot. A shard stays empty only if a
-    single row spans it. No rows give no rows.
+    A null or negative size counts as 0, and null keys come first. Rows with equal keys, repeated
+    ones included, share a task and get a slot each, the smaller first; end ``order`` with an id to
+    spread them. A shard stays empty only beside a row larger than the target. No rows give no rows.
+    Columns named like the three added ones are replaced, and all others pass through.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
@@ -41,7 +38,7 @@ def assign_shards(
     sums = PrefixSums.of(rows, [*map(as_column, order)], {"byte_offset": weight, "slot": F.lit(1)})
     twice_middle = (2 * F.col("byte_offset") + weight).cast("decimal(20, 0)")
     cut = F.call_function("div", twice_middle * shards, F.lit(max(1, 2 * sums.total("byte_offset"))))
-    placed = sums.add_to(rows, [*map(as_column, ties), weight])
+    placed = sums.add_to(rows, [weight])
     placed = placed.withColumn("shard", F.least(cut, F.lit(shards - 1)).cast("int"))
     first_rows = dict(placed.groupBy("shard").min("slot").collect())
     rows_before = constant_array((first_rows.get(shard, 0) for shard in range(shards)), "bigint")

@@ -128,11 +128,16 @@ class SpotSigs:
 
 def signatures_of(text: Column, scheme: SpotSigs = SpotSigs()) -> Column:
     """A text's signatures as an array without repeats. Texts that are null or have no words have none."""
-    return in_slices(lambda texts: scheme.sets(texts).to_lists(), "array<bigint>", streamed=False)(text)
+    sign = in_slices(lambda texts: scheme.sets(texts).to_lists(), "array<bigint>", streamed=False)
+    return sign(F.make_valid_utf8(text))
 
 
 def with_signatures(docs: DataFrame, scheme: SpotSigs = SpotSigs(), text_column: str = "text") -> DataFrame:
-    """Add ``signatures`` to every row, repeats included, without a shuffle. Equal texts get equal arrays."""
+    """Add ``signatures`` to every row, repeats included, without a shuffle.
+
+    Equal texts get equal arrays, null and empty ones an empty array, and long ones are read whole.
+    A column of that name is replaced and all others pass through; an empty table stays empty.
+    """
     return docs.withColumn("signatures", signatures_of(as_column(text_column), scheme))
 
 
@@ -165,4 +170,5 @@ def duplicate_groups(
     so no link is missed. Documents without signatures or without an id are linked with nothing,
     and rows that share an id stay or go together.
     """
+    docs = docs.withColumn(text_column, F.make_valid_utf8(as_column(text_column)))
     return similar_groups(docs, scheme, id_column, text_column).withColumnRenamed("set_size", "n_signatures")

@@ -14,14 +14,14 @@ def star_components(edges: DataFrame) -> DataFrame:
 
     The lowest nodes themselves get no row. Loops, repeats and edges with a null end are ignored.
     Both steps need only a node's lowest neighbour, which is an aggregate, so no task ever holds a
-    neighbourhood. The number of edges never grows, and each round's are stored.
+    neighbourhood. The edges never become more, and are stored after each pair of steps.
     """
     with scratch_scope() as scope:
         oriented = edges.where("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
         edges = materialize(oriented.distinct())
         while not (unsettled := materialize(_unsettled_nodes(edges))).isEmpty():
-            with scratch_scope() as this_round:
-                contracted = this_round.keep(_small_star(_large_star(edges, unsettled)))
+            with scratch_scope() as step:
+                contracted = step.keep(_small_star(_large_star(edges, unsettled)))
             scope.release(edges, unsettled)
             edges = contracted
         return scope.keep(edges).toDF("id", "component")

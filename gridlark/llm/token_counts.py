@@ -35,6 +35,7 @@ def with_token_counts(
 
     Every row is kept, repeats included, and none is shuffled. Null and empty texts have no
     tokens, long ones are counted whole, and a special token's string counts as that one token.
+    A column named ``n_tokens`` is replaced and all others pass through; an empty table stays empty.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     if frequent is None:
