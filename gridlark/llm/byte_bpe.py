@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from gridlark.functions.columns import as_column
 from gridlark.llm.perfect_hash import MISSING, PerfectHashTable
 from gridlark.llm.piece_cache import PieceCache
-from gridlark.llm.pieces import PIECE_SLICE_BYTES, PLAIN_WORD, cut_into_pieces
+from gridlark.llm.pieces import PLAIN_WORD, cut_into_pieces
 from gridlark.llm.ragged import as_strings, from_binary, from_lists, from_matrix, merged
 from gridlark.llm.tasks import in_slices, per_worker, record_of, with_fields
 from gridlark.llm.vocabularies import read_ranks
@@ -44,7 +44,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, decode_again: bool = False, t
         return record_of(token_ids=ids, n_tokens=from_binary(ids, "<u4").lengths, **audit)
 
     fields = "token_ids binary, n_tokens bigint" + (", decoded binary" if decode_again else "")
-    return with_fields(docs, in_slices(encode, fields, PIECE_SLICE_BYTES)(F.make_valid_utf8(as_column(text_column))))
+    return with_fields(docs, in_slices(encode, fields)(F.make_valid_utf8(as_column(text_column))))
 
 
 def decode_ids(rows: DataFrame, ranks_path: str, ids_column: str = "token_ids") -> DataFrame:
@@ -67,7 +67,7 @@ class BytePairCodec:
         self._ranks = ranks
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._whole_tokens = PerfectHashTable(pa.array(ranks.keys()), np.fromiter(ranks.values(), int))
-        self._merged = PieceCache(self._merge)
+        self._merged = PieceCache()
         tokens = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
 
@@ -79,7 +79,7 @@ class BytePairCodec:
         ranks = self._whole_tokens.get(pre_tokens)
         missed = ranks == MISSING
         hits = from_matrix(ranks[~missed, None].astype("<u4")).to_binary()
-        ids = merged(missed, self._merged.get(pre_tokens.filter(missed)), hits)
+        ids = merged(missed, self._merged.get(pre_tokens.filter(missed), self._merge), hits)
         return pieces.assemble(from_binary(ids).joined(matches.offsets.to_numpy()).to_binary())
 
     def decode(self, packed_ids: pa.Array) -> pa.Array:

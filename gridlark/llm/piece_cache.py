@@ -11,9 +11,9 @@ import pyarrow.compute as pc
 from gridlark.llm.hashing import hash_strings
 from gridlark.llm.ragged import Ragged, from_binary, merged
 
-CACHE_ENTRIES = 2**21
+CACHE_ENTRIES = 2**20
 
-_BYTES_PER_ENTRY = 16
+_MEAN_KEY_BYTES, _MEAN_VALUE_BYTES = 16, 20
 _LONGEST_KEY_BYTES = 64
 _FREE = -1
 
@@ -21,8 +21,8 @@ _FREE = -1
 class _Shelf:
     """Byte strings laid end to end in a buffer of fixed size."""
 
-    def __init__(self, entries: int) -> None:
-        self._data, self._offsets = np.empty(entries * _BYTES_PER_ENTRY, np.uint8), np.zeros(entries + 1, np.int64)
+    def __init__(self, entries: int, mean_bytes: int) -> None:
+        self._data, self._offsets = np.empty(entries * mean_bytes, np.uint8), np.zeros(entries + 1, np.int64)
         self.size = 0
 
     def has_room_for(self, strings: Ragged) -> bool:
@@ -40,23 +40,22 @@ class _Shelf:
 
 
 class PieceCache:
-    """Caches a function from strings to binary values, for whole arrays at a time.
+    """Caches binary values by string, for whole arrays at a time.
 
-    It is a hash table with linear probing over flat buffers, some 56 bytes for each of its
+    It is a hash table with linear probing over flat buffers, at most 60 bytes for each of its
     ``entries``. When it is full it starts afresh, and the frequent strings are soon back.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], entries: int = CACHE_ENTRIES) -> None:
-        self._compute = compute
+    def __init__(self, entries: int = CACHE_ENTRIES) -> None:
         self._slots = np.full(2 * entries, _FREE, np.int32)
-        self._keys, self._values = _Shelf(entries), _Shelf(entries)
+        self._keys, self._values = _Shelf(entries, _MEAN_KEY_BYTES), _Shelf(entries, _MEAN_VALUE_BYTES)
 
-    def get(self, pieces: pa.Array) -> pa.Array:
+    def get(self, pieces: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
         """The value of each piece. The unknown ones are computed together, each once."""
         entries = self._find(pieces.cast(pa.large_binary()))
         is_unknown = entries == _FREE
         unknown = pieces.filter(is_unknown).dictionary_encode()
-        computed = self._compute(unknown.dictionary)
+        computed = compute(unknown.dictionary)
         values = merged(is_unknown, computed.take(unknown.indices), self._values.take(entries[~is_unknown]))
         may_recur = from_binary(unknown.dictionary).lengths <= _LONGEST_KEY_BYTES
         self._add(unknown.dictionary.filter(may_recur), computed.filter(may_recur))

@@ -22,6 +22,7 @@ from gridlark.functions.columns import unused_name
 from gridlark.llm.ragged import offsets_of
 from gridlark.operators.joins import attach
 
+Batch = TypeVar("Batch")
 Resource = TypeVar("Resource")
 
 SLICE_BYTES = 2**20
@@ -43,12 +44,23 @@ def _use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
+def _returning_memory(batches: Iterator[Batch]) -> Iterator[Batch]:
+    """The batches, with freed memory handed back to the system after each.
+
+    Arrow's and NumPy's allocators would each hold on to their peak for as long as the worker lives.
+    """
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` over batches of bounded size."""
     _use_small_batches(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(lambda batches: function(_returning_memory(batches)), schema)
 
 
 def slice_bounds(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterable[tuple[int, int]]:
@@ -77,7 +89,7 @@ def in_slices(
     arrow_type = to_arrow_type(spark_type)
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in _returning_memory(batches):
             for start, end in slice_bounds(batch, slice_bytes):
                 yield function(batch[start:end]).cast(arrow_type)
 

@@ -53,14 +53,15 @@ class TokenCounter:
     def __init__(self, definition: str, frequent_lengths: PerfectHashTable) -> None:
         self._tokenizer = PieceTokenizer(definition)
         self._frequent_lengths = frequent_lengths
-        self._other_lengths = PieceCache(self._measure)
+        self._other_lengths = PieceCache()
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
         pieces = self._tokenizer.cut(texts)
         lengths = self._frequent_lengths.get(pieces.distinct)
         missed = lengths == MISSING
-        lengths[missed] = from_binary(self._other_lengths.get(pieces.distinct.filter(missed)), "<u4").values
+        cached = self._other_lengths.get(pieces.distinct.filter(missed), self._measure)
+        lengths[missed] = from_binary(cached, "<u4").values
         return Ragged(lengths[pieces.texts.values], pieces.texts.offsets).sums()
 
     def _measure(self, pieces: pa.Array) -> pa.Array:

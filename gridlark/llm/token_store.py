@@ -116,11 +116,11 @@ def read_token_store(spark: SparkSession, folder: str, where: str = "true") -> D
 class _TextEncoder:
     def __init__(self, definition: str, id_type: str) -> None:
         self._tokenizer, self._id_type = PieceTokenizer(definition), id_type
-        self._known = PieceCache(self._encode_pieces)
+        self._known = PieceCache()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         pieces = self._tokenizer.cut(texts)
-        return pieces.assemble(self._known.get(pieces.distinct))
+        return pieces.assemble(self._known.get(pieces.distinct, self._encode_pieces))
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         ids, offsets = self._tokenizer.encode(pieces)

@@ -60,10 +60,10 @@ def test_the_cache_computes_a_piece_again_only_after_it_was_full(entries, forget
         computed.update(pieces.to_pylist())
         return pa.array([piece[::-1] for piece in pieces.to_pylist()], pa.large_binary())
 
-    cache = PieceCache(reverse, entries)
+    cache = PieceCache(entries)
     for start in [*range(0, 1000, 10), 0]:
         pieces = ["", *words[start : start + 30] * 2]
-        assert cache.get(pa.array(pieces)).to_pylist() == [piece[::-1].encode() for piece in pieces]
+        assert cache.get(pa.array(pieces), reverse).to_pylist() == [piece[::-1].encode() for piece in pieces]
     assert (max(computed.values()) > 1) == forgets
 
 
