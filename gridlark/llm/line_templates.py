@@ -68,7 +68,7 @@ def drop_recurring_lines(
     they are named like the two added ones.
     """
     text = as_column(text_column)
-    text_hash, dropped, lines = (unused_name(stem, docs) for stem in ("text_hash", "dropped", "lines"))
+    text_hash, dropped = unused_name("text_hash", docs), unused_name("dropped", docs)
     with scratch_scope() as scope:
         candidates, shapes = _parse(docs, rules, id_column, text_column)
         doomed = look_up(candidates, shapes.select("shape", "lines", "first"), ["shape"], "inner", "lines")
@@ -82,14 +82,23 @@ def drop_recurring_lines(
         [id_column, text_hash],
         frequency=F.lit(1),
     )
-    kept_numbers = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), dropped)
-    cleaned = F.array_join(F.transform(kept_numbers, lambda number: F.get(lines, number)), "\n")
+
+    def rejoined(lines: Column) -> Column:
+        kept_numbers = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), dropped)
+        return F.array_join(F.transform(kept_numbers, lambda number: F.get(lines, number)), "\n")
+
+    # As an argument the lines are split once. As a column, a later filter would split them again for every line.
+    cleaned = F.transform(F.array(F.split(text, "\n")), rejoined)[0]
     results = {
-        text_column: F.coalesce(F.when(F.col(dropped).isNotNull(), cleaned), text),
-        "n_lines": F.coalesce(F.array_size(lines), F.lit(0)),
+        text_column: F.when(F.col(dropped).isNotNull(), cleaned).otherwise(text),
+        "n_lines": F.coalesce(_occurrences(text, "\n") + 1, F.lit(0)),
         "n_dropped": F.coalesce(F.array_size(dropped), F.lit(0)),
     }
-    return marked.withColumn(lines, F.split(text, "\n")).withColumns(results).drop(text_hash, dropped, lines)
+    return marked.withColumns(results).drop(text_hash, dropped)
+
+
+def _occurrences(text: Column, character: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
 
 
 def _place() -> Column:
@@ -126,14 +135,13 @@ def _lines_in_shared_leaves(docs: DataFrame, rules: TemplateRules, id_column: st
         return F.transform(tokens, lambda token: F.when(token.rlike(rules.field_pattern), FIELD).otherwise(token))
 
     text, line = as_column(text_column), F.col("line")
-    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
     leading = F.split(F.substring_index(line, " ", rules.leading_tokens), " ")
     lines = (
         docs.select(as_column(id_column).alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
         .select("id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.btrim(line, F.lit(BLANKS)) != "")
         .withColumn("line", single_spaced(line))
-        .withColumn("leaf", F.xxhash64(spaces, masked(leading)))
+        .withColumn("leaf", F.xxhash64(_occurrences(line, " "), masked(leading)))
     )
     leaves = materialize(lines.groupBy("leaf").count().where(F.col("count") >= rules.min_documents))
     shared = look_up(lines, leaves, ["leaf"], "inner", "count").withColumn("masked", masked(F.split(line, " ")))

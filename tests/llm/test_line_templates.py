@@ -1,10 +1,12 @@
 """Recurring line templates. The notices, names and addresses here are made up for the tests."""
 
+import re
+
 import pytest
 
 from gridlark.llm import queries, sql
 from gridlark.llm.line_templates import TemplateRules, drop_recurring_lines, recurring_templates
-from tests.compare import assert_same_rows, assert_same_table, run_sql
+from tests.compare import assert_same_rows, assert_same_table, plan_of, run_sql
 from tests.llm.samples import assert_extras_survive, prose, with_clashing_columns
 
 BODIES = [f"It was {prose(12, seed)}" for seed in range(6)]
@@ -34,6 +36,7 @@ def test_only_lines_that_recur_across_different_documents_go(documents):
     assert found[6:-2] == [(text, 0 if text is None else text.count("\n") + 1, 0) for text in untouched]
     assert found[-2] == ("", 1, 1) and found[-1].text == long_text.replace("\nAccept cookies", "")
     assert_extras_survive(result, docs)
+    assert not re.search(r"lambdafunction\(split\(", plan_of(result.where("text != ''")))
 
 
 def test_the_first_line_of_a_template_can_be_kept(table):
