@@ -4,27 +4,36 @@ Vectors are scanned by descending length, and a query stops once its length time
 reach its k-th best score. Before that, most pairs are ruled out cheaply: rotated onto the singular
 vectors of the collection, most of an inner product lies in the first coordinates, and the
 Cauchy-Schwarz inequality bounds the rest. Only pairs that survive both bounds are scored.
+
+The order by length also spans the cluster. Vectors fall into bands: the shorter half, the next
+quarter, and so on up to the longest. Every query first meets one block of the longest band, which
+gives it a score to beat, and is then sent only to the bands whose lengths can reach that score.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from gridlark.functions.columns import as_column
+from gridlark.functions.columns import as_column, constant_array
 from gridlark.functions.numeric import is_finite
+from gridlark.llm.tasks import in_slices, per_worker
 from gridlark.operators.matrices import reduce_rows
+from gridlark.sources.scratch import materialize
 
 BLOCK_COMPONENTS = 2**20
 HEAD_ENERGY = 0.8
 
+_LONGEST_SHARES = [2.0**-halvings for halvings in range(1, 13)]
 _STEP_COMPONENTS = 2**21
 _STEP_VECTORS = 512
 # Bounds are widened by this share of the lengths' product, far more than rounding can cost.
@@ -43,7 +52,8 @@ def top_inner_products(
     """Each query's ``k`` best vectors, or all if there are fewer: ``query_id``, ``rank``, id and ``score``.
 
     Both tables are cut into blocks of about ``block_components`` numbers, and each task searches
-    one block for one block of queries, so neither has to fit anywhere. Ties go to the lower id.
+    one block for one block of queries, so neither has to fit anywhere. One block is broadcast, and
+    vectors that are too short for every query are not shuffled. Ties go to the lower id.
     Integer vectors get exact integer scores, or an error should these not fit 64 bits.
 
     Rows with a null id, a null vector or a component that is null or not finite take no part.
@@ -57,33 +67,36 @@ def top_inner_products(
     integral = all(isinstance(table.schema[vector_column].dataType.elementType, IntegralType) for table in tables)
     number = "bigint" if integral else "double"
     queries, vectors = (_usable(table, id_column, vector_column, number) for table in tables)
-    (query_count, query_width), (vector_count, vector_width) = (
-        table.agg(F.count("*"), F.max(F.size("vector"))).first() for table in (queries, vectors)
-    )
-    width = max(query_width or 1, vector_width or 1)
+    quantiles = F.percentile_approx(_length(), [1 - share for share in _LONGEST_SHARES])
+    count, width, lengths = vectors.agg(F.count("*"), F.max(F.size("vector")), quantiles).first()
+    width = max(width or 1, queries.agg(F.max(F.size("vector"))).first()[0] or 1)
+    block_rows = max(1, block_components // width)
+    # The longest band is halved for as long as it exceeds a block.
+    cuts = sorted({cut for cut, share in zip(lengths or [], _LONGEST_SHARES) if 2 * share * count > block_rows})
+
     padded = F.concat("vector", F.array_repeat(F.lit(0).cast(number), width - F.size("vector")))
-    queries, vectors = queries.withColumn("vector", padded).distinct(), vectors.withColumn("vector", padded)
+    queries = queries.withColumn("vector", padded).distinct()
+    vectors = vectors.withColumns({"vector": padded, "band": _cuts_that(cuts, lambda cut, length: cut > length)})
     basis, head = _principal_axes(vectors.select("vector"), width)
+    prepare = partial(rotate, basis=basis, head=head)
+
+    # With one vector per id, leaving out a query's own id costs it at most one of them.
+    longest = dict(vectors.where("band = 0").select("id", "vector").take(block_rows))
+    queries = queries.withColumn("to_beat", _score_reached(queries, longest, k + exclude_own_id, prepare))
+    last_band = _cuts_that(cuts, lambda cut, length: cut * length >= F.col("to_beat"))
+    queries = materialize(queries.withColumn("band", last_band))
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64 if integral else float))]
         if len(asked) and len(offered):
-            found += search_block(rotate(asked, basis, head), rotate(offered, basis, head), k, exclude_own_id)
+            found += search_block(prepare(asked), prepare(offered), k, exclude_own_id)
         return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "id", "score"])
 
-    blocks = {
-        "query_block": max(1, math.ceil(query_count * width / block_components)),
-        "vector_block": max(1, math.ceil(vector_count * width / block_components)),
-    }
-
-    def tiled(table: DataFrame, own: str, other: str):
-        dealt = table.withColumn(own, F.pmod(F.hash("id"), blocks[own]))
-        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))).groupBy(*blocks)
-
-    tiles = tiled(queries, "query_block", "vector_block").cogroup(tiled(vectors, "vector_block", "query_block"))
+    asked, offered = deal_into_tiles(queries, vectors, len(cuts) + 1, block_rows)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return (
-        tiles.applyInArrow(search, f"query_id bigint, id bigint, score {number}")
+        asked.cogroup(offered)
+        .applyInArrow(search, f"query_id bigint, id bigint, score {number}")
         .select("query_id", rank.alias("rank"), F.col("id").alias(id_column), "score")
         .where(F.col("rank") <= k)
     )
@@ -95,6 +108,58 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str, number: str) ->
     return rows.toDF("id", "vector").where(F.col("id").isNotNull() & complete)
 
 
+def _length() -> Column:
+    return F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value))
+
+
+def _cuts_that(cuts: Sequence[float], holds: Callable[[Column, Column], Column]) -> Column:
+    """For how many cuts a condition on the cut and the vector's length holds; the length is computed once."""
+    listed = constant_array(cuts, "double")
+    return F.transform(F.array(_length()), lambda length: F.size(F.filter(listed, lambda cut: holds(cut, length))))[0]
+
+
+def _score_reached(
+    queries: DataFrame, vectors: dict[int, list], place: int, prepare: Callable[[pa.Table], Rotated]
+) -> Column:
+    """A score just below each query's ``place``-th best among one block of vectors."""
+    if len(vectors) < place:
+        return F.lit(-math.inf)
+    block = prepare(pa.table({"id": list(vectors), "vector": list(vectors.values())}))
+    shared = per_worker(queries.sparkSession, lambda: block)
+
+    def last_scores(asked: pa.Array) -> pa.Array:
+        numbered = prepare(pa.table({"id": np.arange(len(asked)), "vector": asked}))
+        lowest = np.full(len(asked), np.inf)
+        for rows, _, scores in search_block(numbered, shared(), place, exclude_own_id=False):
+            np.minimum.at(lowest, rows, scores)
+        return pa.array(lowest)
+
+    return in_slices(last_scores, "double")(F.col("vector")) - _length() * float(_ROUNDING * block.lengths[0])
+
+
+def deal_into_tiles(
+    queries: DataFrame, vectors: DataFrame, bands: int, block_rows: int
+) -> tuple[GroupedData, GroupedData]:
+    """Both tables grouped by pairs of blocks, so that a query meets the vectors of each ``band`` up to its own."""
+    band = F.col("band")
+
+    def first_blocks(table: DataFrame) -> Column:
+        sizes = dict(table.groupBy("band").count().collect())
+        blocks = (math.ceil(sizes.get(number, 0) / block_rows) for number in range(bands))
+        return constant_array(accumulate(blocks, initial=0), "int")
+
+    def tiled(table: DataFrame, own: str, firsts: Column, other: str, start: Column, end: Column) -> GroupedData:
+        block = firsts[band] + F.pmod(F.hash("id", "vector"), firsts[band + 1] - firsts[band])
+        met = F.explode(F.when(start < end, F.sequence(start, end - 1)))
+        return table.withColumn(own, block).withColumn(other, met).drop("band").groupBy("query_block", "vector_block")
+
+    of_queries, of_vectors = first_blocks(queries), first_blocks(vectors)
+    return (
+        tiled(queries, "query_block", of_queries, "vector_block", F.lit(0), of_vectors[band + 1]),
+        tiled(vectors, "vector_block", of_vectors, "query_block", of_queries[band], of_queries[bands]),
+    )
+
+
 def _principal_axes(vectors: DataFrame, width: int) -> tuple[np.ndarray, int]:
     """The right singular vectors of all rows, and how many of them carry most of their squared length."""
 
@@ -107,13 +172,17 @@ def _principal_axes(vectors: DataFrame, width: int) -> tuple[np.ndarray, int]:
 
 
 class Rotated(NamedTuple):
-    """Vectors by descending length, with their first rotated coordinates and the length of the rest."""
+    """Vectors by descending length, with their first rotated coordinates and the length of the rest.
+
+    For a query, ``to_beat`` is a score that enough vectors are already known to reach.
+    """
 
     ids: np.ndarray
     vectors: np.ndarray
     lengths: np.ndarray
     heads: np.ndarray
     tail_lengths: np.ndarray
+    to_beat: np.ndarray
 
     def part(self, rows: slice | np.ndarray) -> Rotated:
         """Some of the vectors."""
@@ -121,11 +190,13 @@ class Rotated(NamedTuple):
 
 
 def rotate(rows: pa.Table, basis: np.ndarray, head: int) -> Rotated:
-    """Prepare the ``id`` and ``vector`` columns of a block for :func:`search_block`."""
+    """Prepare a block's columns ``id``, ``vector`` and, if it has one, ``to_beat`` for :func:`search_block`."""
     vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
     turned = vectors @ basis
     lengths, tail_lengths = np.linalg.norm(turned, axis=1), np.linalg.norm(turned[:, head:], axis=1)
-    return Rotated(rows["id"].to_numpy(), vectors, lengths, turned[:, :head], tail_lengths).part(np.argsort(-lengths))
+    to_beat = rows["to_beat"].to_numpy() if "to_beat" in rows.column_names else np.full(len(rows), -np.inf)
+    block = Rotated(rows["id"].to_numpy(), vectors, lengths, turned[:, :head], tail_lengths, to_beat)
+    return block.part(np.argsort(-lengths))
 
 
 def search_block(queries: Rotated, vectors: Rotated, k: int, exclude_own_id: bool) -> Iterator[tuple[np.ndarray, ...]]:
@@ -139,7 +210,7 @@ def search_block(queries: Rotated, vectors: Rotated, k: int, exclude_own_id: boo
 
 def _scan(queries: Rotated, vectors: Rotated, k: int, exclude_own_id: bool) -> tuple[np.ndarray, ...]:
     askers, ids, scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, vectors.vectors.dtype)
-    to_beat = np.full(len(queries.ids), -np.inf)
+    to_beat = queries.to_beat.copy()
     start = 0
     while start < len(vectors.ids):
         reach = queries.lengths * vectors.lengths[start]

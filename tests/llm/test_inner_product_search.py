@@ -19,18 +19,53 @@ def skewed_vectors(count):
     return np.rint(200 * random.lognormal(size=(count, 1)) * slanted).astype(np.int64)
 
 
+def best_of_all_pairs(vectors, asked, k):
+    """The query, rank, id and score of each query's best other vectors."""
+    expected = []
+    for query in asked:
+        scores = vectors @ vectors[query]
+        best = [other for other in np.argsort(-scores, kind="stable")[: k + 1].tolist() if other != query][:k]
+        expected += [(query, rank, other, scores[other].item()) for rank, other in enumerate(best, 1)]
+    return expected
+
+
 @pytest.mark.parametrize("element", ["bigint", "double"])
 def test_search_in_blocks_equals_all_pairs_with_ties(table, element):
     vectors = skewed_vectors(1500)
     vectors[::3], vectors[50] = 20 * vectors[1], 0
     rows = with_clashing_columns(table(enumerate(vectors.tolist()), f"vec_id int, embedding array<{element}>"))
     found = top_inner_products(rows.where("vec_id % 5 = 0"), rows, 7, exclude_own_id=True, block_components=2400)
-    expected = []
-    for query in range(0, len(vectors), 5):
-        scores = vectors @ vectors[query]
-        best = [other for other in np.argsort(-scores, kind="stable")[:8].tolist() if other != query][:7]
-        expected += [(query, rank, other, int(scores[other])) for rank, other in enumerate(best, 1)]
-    assert_same_rows(found, expected)
+    assert_same_rows(found, best_of_all_pairs(vectors, range(0, len(vectors), 5), 7))
+
+
+def test_short_vectors_are_not_sent_to_queries_that_they_cannot_serve(table, monkeypatch):
+    vectors, sent, deal_into_tiles = skewed_vectors(6000) / 7, [], inner_product_search.deal_into_tiles
+
+    def counting(*arguments):
+        sides = deal_into_tiles(*arguments)
+        sent.extend(tile["count"] for side in sides for tile in side.count().collect())
+        return sides
+
+    monkeypatch.setattr(inner_product_search, "deal_into_tiles", counting)
+    rows = table(enumerate(vectors.tolist()), "vec_id int, embedding array<double>")
+    found = top_inner_products(rows.where("vec_id % 10 = 0"), rows, 5, exclude_own_id=True, block_components=1200)
+    assert_same_rows(found, best_of_all_pairs(vectors, range(0, len(vectors), 10), 5))
+    every_pair_of_blocks = 600 * 60 + 6000 * 6
+    assert sum(sent) < 0.1 * every_pair_of_blocks
+
+
+def test_the_shortest_vectors_win_when_all_scores_are_negative(table):
+    vectors = np.array([[-5, -1], *([length, 1] for length in range(1, 400))])
+    rows = table(enumerate(vectors.tolist()), "vec_id int, embedding array<int>")
+    found = top_inner_products(rows.where("vec_id IN (0, 399)"), rows, 3, exclude_own_id=True, block_components=20)
+    assert_same_rows(found, best_of_all_pairs(vectors, [0, 399], 3))
+
+
+def test_a_query_does_not_have_to_beat_its_own_repeats(table):
+    vectors = [*[(0, [1000])] * 30, *((length, [length]) for length in range(1, 200))]
+    rows = table(vectors, "vec_id int, embedding array<int>")
+    found = top_inner_products(rows.where("vec_id = 0"), rows, 2, exclude_own_id=True, block_components=10)
+    assert_same_rows(found, [(0, 1, 199, 199_000), (0, 2, 198, 198_000)])
 
 
 def test_most_pairs_are_never_scored(monkeypatch):
