@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlark.functions.columns import ColumnLike, as_column, constant_array
+from gridlark.functions.columns import ColumnLike, as_column, constant_array, unused_name
 from gridlark.llm.prefix_sums import PrefixSums
 
 RECORD_OVERHEAD_BYTES = 16
@@ -34,7 +34,9 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
-    weight = F.greatest((record_size() if size is None else as_column(size)).cast("bigint"), F.lit(0))
+    # With the size as a column of its own, finding where shards begin shuffles only keys and sizes.
+    name, given = unused_name("size", rows), record_size() if size is None else as_column(size)
+    rows, weight = rows.withColumn(name, F.greatest(given.cast("bigint"), F.lit(0))), F.col(name)
     sums = PrefixSums.of(rows, [*map(as_column, order)], {"byte_offset": weight, "slot": F.lit(1)})
     twice_middle = (2 * F.col("byte_offset") + weight).cast("decimal(20, 0)")
     cut = F.call_function("div", twice_middle * shards, F.lit(max(1, 2 * sums.total("byte_offset"))))
@@ -42,7 +44,7 @@ def assign_shards(
     placed = placed.withColumn("shard", F.least(cut, F.lit(shards - 1)).cast("int"))
     first_rows = dict(placed.groupBy("shard").min("slot").collect())
     rows_before = constant_array((first_rows.get(shard, 0) for shard in range(shards)), "bigint")
-    return placed.withColumn("slot", F.col("slot") - rows_before[F.col("shard")])
+    return placed.withColumn("slot", F.col("slot") - rows_before[F.col("shard")]).drop(name)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:

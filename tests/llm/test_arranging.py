@@ -65,6 +65,12 @@ def test_odd_rows_get_a_slot_each(table):
     assert assign_shards(docs.limit(0), 40).collect() == []
 
 
+def test_sizes_may_come_from_a_column_that_is_replaced(table):
+    sizes = [5, 90, 7, 40, 3, 60, 20, 75]
+    sharded = assign_shards(table(enumerate(sizes), "doc_id bigint, slot bigint"), 3, size="slot")
+    assert sharded.select("byte_offset", "shard", "slot").collect() == cut_into_shards(sizes, 3)
+
+
 def test_the_manifest_lists_every_document(spark, small_dir, corpus):
     texts = [row["text"].encode() for row in corpus]
     places = cut_into_shards([len(text) + 16 for text in texts], 40)
