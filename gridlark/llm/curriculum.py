@@ -51,13 +51,6 @@ class Mix:
         at the same moment, the lowest id comes first. Columns named like the four are replaced,
         and all others pass through.
         """
-
-        def uses(rows: DataFrame, due: str) -> DataFrame:
-            others = map(as_column, rows.drop(due, "epoch", "progress").columns)
-            return rows.select(*others, F.posexplode(due).alias("epoch", "progress"))
-
-        each_row = self.plan.select("size", "due", F.explode(F.sequence(F.lit(1), "rows")))
-        sums = PrefixSums.of(uses(each_row, "due"), [F.col("progress")], {"position": F.col("size")})
         row_hash, size, due = (unused_name(stem, self.docs) for stem in ("row_hash", "size", "due"))
         taken = self.plan.where(F.size("due") > 0).select("id", "row_hash", "size", "due")
         planned = look_up(
@@ -67,8 +60,35 @@ class Mix:
             "inner",
             F.lit(1),
         )
-        stream = uses(planned.withColumn("size", F.col(size)), due)
-        return sums.add_to(stream, [as_column(self.id_column), F.col(row_hash), F.col("epoch")]).drop(row_hash, size)
+        stream = _uses(planned.withColumn("size", F.col(size)), due)
+        return self._positioned(stream, [self.id_column, row_hash, "epoch"]).drop(row_hash, size)
+
+    def takes(self) -> DataFrame:
+        """What the stream takes of every input row, repeated and unused ones included, without reading a text.
+
+        Beside the plan's ``id``, ``source``, ``size``, ``source_size`` and ``target`` stand the
+        tokens ``taken`` over all epochs and the ``positions`` at which the row appears.
+        """
+        listed, rows = ["id", "source", "size", "source_size", "target"], self._each_row()
+        stream = self._positioned(_uses(rows, "due"), ["id", "row_hash", "epoch", "repeat"])
+        used = stream.groupBy(*listed, "row_hash", "repeat").agg(
+            F.sum("size").alias("taken"), F.sort_array(F.collect_list("position")).alias("positions")
+        )
+        unused = rows.where(F.size("due") == 0).select(*listed, F.lit(0), F.array())
+        return used.drop("row_hash", "repeat").union(unused)
+
+    def _each_row(self) -> DataFrame:
+        return self.plan.withColumn("repeat", F.explode(F.sequence(F.lit(1), "rows")))
+
+    def _positioned(self, stream: DataFrame, ties: Sequence[str]) -> DataFrame:
+        """Range-sort all uses by when they are due and add ``position``. The ranges come from the plan alone."""
+        sums = PrefixSums.of(_uses(self._each_row(), "due"), [F.col("progress")], {"position": F.col("size")})
+        return sums.add_to(stream, [*map(as_column, ties)])
+
+
+def _uses(rows: DataFrame, due: str) -> DataFrame:
+    others = map(as_column, rows.drop(due, "epoch", "progress").columns)
+    return rows.select(*others, F.posexplode(due).alias("epoch", "progress"))
 
 
 def plan_mix(

@@ -94,7 +94,7 @@ def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language by a model that has not seen the third of them marked ``held_out``."""
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
     docs = on_all_cores(read_documents(spark, data_dir)).withColumn("held_out", held_out)
     model = fit_language_model(docs.where(~F.col("held_out")))
     return with_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
@@ -103,13 +103,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def curriculum_takes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the curriculum takes from each document, and at which ``positions`` of the stream."""
     mix = plan_mix(read_documents(spark, data_dir), rotating_schedules)
-    uses = mix.in_training_order().groupBy("doc_id").agg(
-        F.sum("size").alias("taken"), F.sort_array(F.collect_list("position")).alias("positions")
-    )
-    documents = mix.plan.select(F.col("id").alias("doc_id"), "size", "source_size", "target")
-    return documents.join(uses.hint("merge"), "doc_id", "left").withColumns(
-        {"taken": F.coalesce("taken", F.lit(0)), "positions": F.coalesce("positions", F.array())}
-    )
+    return mix.takes().withColumnRenamed("id", "doc_id").drop("source")
 
 
 def byte_pair_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -116,6 +116,17 @@ def test_odd_rows_are_mixed_alike_however_they_are_stored(table):
         plan_mix(docs, {"a": [1, -1]})
 
 
+def test_takes_list_every_row_and_agree_with_the_stream(table):
+    odd = [(1, "a", "one two"), (1, "a", "one two"), (1, "a", "same id"), (None, "a", "x y z"), (None, None, None)]
+    rows = [*odd, *((number, "b", "word " * number) for number in range(2, 30))]
+    mix = plan_mix(table(rows, "doc_id int, source string, text string"), {"a": [1, 3], "b": [2, 1]})
+    takes, stream = mix.takes().collect(), mix.in_training_order().select("position", "doc_id", "size").collect()
+    assert Counter(row.id for row in takes) == Counter(row[0] for row in rows)
+    assert all(row.taken == row.size * len(row.positions) <= 3 * row.size for row in takes)
+    assert sorted((position, row.id, row.size) for row in takes for position in row.positions) == stream
+    assert plan_mix(mix.docs.limit(0), {}).takes().collect() == []
+
+
 def test_every_source_comes_near_its_target(spark, small_dir, corpus):
     found = queries.curriculum_takes(spark, small_dir).toArrow().sort_by("doc_id").to_pandas()
     assert list(found["size"]) == [len(row["text"].encode().split()) for row in corpus]
