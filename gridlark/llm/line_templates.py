@@ -2,14 +2,16 @@
 
 Lines are parsed like log messages, by a tree of fixed depth (He et al., "Drain", 2017). The first
 level is a line's number of tokens, the next ones are its leading tokens, and only lines in the
-same leaf can share a template. Within a leaf, a token stays fixed if enough documents have it in
-that position, and otherwise becomes a variable field. Counting like this, instead of merging lines
-as they arrive, makes templates independent of row order and lets any number of tasks share a leaf.
+same leaf can share a template. Within a leaf, a token becomes a variable field if it is rare in its
+position compared with the rest of its line, whatever the size of the corpus. Counting like this,
+instead of merging lines as they arrive, makes templates independent of row order and lets any number
+of tasks share a leaf.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,10 +30,12 @@ FIELD_PATTERN = r"[0-9]|.@.|://"
 class TemplateRules:
     """When lines count as one recurring template.
 
-    ``leading_tokens`` is the depth of the tree below the token count. A token is fixed, and a
-    template recurs, if ``min_documents`` have it; exact copies of a document count once, as they
-    say nothing about its lines. A line is generalised only if a share of ``similarity`` of its
-    tokens is fixed or matches ``field_pattern``; otherwise it is its own template.
+    ``leading_tokens`` is the depth of the tree below the token count. A template recurs if
+    ``min_documents`` have it; exact copies of a document count once, as they say nothing about its lines.
+
+    A share of ``similarity`` of a line's tokens is its core: those that match ``field_pattern``, and
+    then those that most documents have in the same position. Any other token is variable if it is at
+    most half as common as the core's rarest, or too rare to be part of a recurring template.
     """
 
     leading_tokens: int = 2
@@ -116,7 +120,7 @@ def _parse(docs: DataFrame, rules: TemplateRules, id_column: str, text_column: s
             F.count_distinct("text_hash").alias("documents"), F.count("*").alias("lines")
         )
     )
-    templates = materialize(_generalise(shapes, rules).withColumn("template_id", F.xxhash64("template")))
+    templates = _generalise(shapes, rules)
     candidates = candidates.select("id", "text_hash", "line_no", "shape")
     parsed = look_up(candidates, templates.drop("template"), ["shape"], "inner", "lines")
     counted = parsed.groupBy("template_id").agg(
@@ -152,16 +156,45 @@ def _lines_in_shared_leaves(docs: DataFrame, rules: TemplateRules, id_column: st
 
 
 def _generalise(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The ``template`` of each shape: its tokens, with those that are rare in their position masked."""
+    """The shapes whose template is common enough that it may recur, with that ``template`` and its id.
+
+    The field values of a large template can outnumber the wording of a small one in the same leaf.
+    So wherever templates are found, the remaining shapes are counted again without them.
+    """
+    passes = []
+    while not passes or not shapes.isEmpty():
+        proposed = materialize(_mask_variables(shapes, rules).withColumn("template_id", F.xxhash64("template")))
+        common = _common(proposed, "template_id", rules)
+        settled = materialize(look_up(proposed, common, ["template_id"], "inner", "votes"))
+        passes.append(settled.select("shape", "lines", "template", "template_id"))
+        neighbours = look_up(shapes, settled.select("leaf").distinct(), ["leaf"], "inner")
+        marked = look_up(neighbours, settled.select("shape", "template_id"), ["shape"], frequency=F.lit(1))
+        shapes = materialize(marked.where(F.col("template_id").isNull()).drop("template_id"))
+    return reduce(DataFrame.union, passes)
+
+
+def _common(rows: DataFrame, key: str, rules: TemplateRules) -> DataFrame:
+    """The values of ``key`` whose shapes have enough documents to recur, with the sum of those as ``votes``."""
+    votes = rows.groupBy(key).agg(F.sum("documents").alias("votes"))
+    return materialize(votes.where(F.col("votes") >= rules.min_documents))
+
+
+def _mask_variables(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The ``template`` of each shape whose core may recur: its tokens, with the variable ones masked."""
+    kept = ["shape", "leaf", "lines", "documents"]
     tokens = shapes.select("*", F.posexplode(F.split("masked", " ")).alias("position", "token")).select(
-        "shape", "lines", "documents", "position", "token", F.xxhash64("leaf", "position", "token").alias("cell")
+        *kept, "position", "token", F.xxhash64("leaf", "position", "token").alias("cell")
     )
-    votes = tokens.groupBy("cell").agg(F.sum("documents").alias("votes"))
-    fixed = materialize(votes.where(F.col("votes") >= rules.min_documents))
-    agrees = F.col("votes").isNotNull() | (F.col("token") == FIELD)
-    judged = look_up(tokens, fixed, ["cell"], frequency="votes").groupBy("shape", "lines").agg(
-        F.sort_array(F.collect_list(F.struct("position", "token", agrees.alias("agrees")))).alias("tokens"),
-        (F.count_if(agrees) / F.count("*") >= rules.similarity).alias("similar"),
+    voted = look_up(tokens, _common(tokens, "cell", rules), ["cell"], frequency="votes").fillna(0, ["votes"])
+    lines = voted.groupBy(*kept).agg(
+        F.sort_array(F.collect_list(F.struct("position", "token", "votes"))).alias("tokens"),
+        F.sort_array(F.collect_list(F.when(F.col("token") != FIELD, F.col("votes")))).alias("ranked"),
     )
-    template = F.transform("tokens", lambda it: F.when(F.col("similar") & ~it.agrees, FIELD).otherwise(it.token))
-    return judged.select("shape", "lines", F.array_join(template, " ").alias("template"))
+    spare = F.size("tokens") - F.ceil(F.round(F.size("tokens") * rules.similarity, 6)).cast("int")
+    core_votes = F.coalesce(F.get("ranked", F.least(spare, F.size("ranked") - 1)), "documents")
+
+    def masked(it: Column) -> Column:
+        return F.when(2 * it.votes > F.col("core_votes"), it.token).otherwise(FIELD)
+
+    possible = lines.withColumn("core_votes", core_votes).where(F.col("core_votes") >= rules.min_documents)
+    return possible.select(*kept, F.array_join(F.transform("tokens", masked), " ").alias("template"))

@@ -1,7 +1,7 @@
 """DuckDB statements of the corpus queries whose results SQL can state."""
 
 TEXTS_WITHOUT_BOILERPLATE = r"""
-WITH lines AS (
+WITH RECURSIVE lines AS (
     SELECT doc_id, md5(text) AS copy, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
     FROM (SELECT *, string_split(text, chr(10)) AS parts FROM documents)
 ), split AS (
@@ -14,17 +14,31 @@ WITH lines AS (
                 THEN masked ELSE words END AS shape,
            md5(array_to_string(shape, ' ')) AS shape_id
     FROM split WHERE len(words) > 0
-), tokens AS (
-    SELECT shape_id, leaf, documents, unnest(shape) AS token, generate_subscripts(shape, 1) AS place
-    FROM (SELECT shape_id, leaf, shape, count(DISTINCT copy) AS documents FROM shaped GROUP BY ALL)
-), judged AS (
-    SELECT *, token = '<*>' OR sum(documents) OVER (PARTITION BY leaf, place, token) >= 3 AS agrees FROM tokens
+), passes(shape_id, leaf, shape, documents, template) AS (
+    SELECT shape_id, leaf, shape, count(DISTINCT copy), NULL::VARCHAR FROM shaped GROUP BY shape_id, leaf, shape
+    UNION ALL (
+        WITH tokens AS (
+            SELECT shape_id, leaf, documents, unnest(shape) AS token, generate_subscripts(shape, 1) AS place
+            FROM passes WHERE template IS NULL
+        ), voted AS (
+            SELECT *, sum(documents) OVER (PARTITION BY leaf, place, token) AS votes FROM tokens
+        ), cores AS (
+            SELECT shape_id, leaf, documents, list({'token': token, 'votes': votes} ORDER BY place) AS cells,
+                   list(votes ORDER BY votes) FILTER (token <> '<*>') AS ranked,
+                   3 * count(*) // 10 AS spare
+            FROM voted GROUP BY shape_id, leaf, documents
+        ), proposed AS (
+            SELECT *, [CASE WHEN core < 3 OR it.votes >= 3 AND 2 * it.votes > core THEN it.token ELSE '<*>' END
+                       FOR it IN cells] AS proposal
+            FROM (SELECT *, ranked[least(spare + 1, len(ranked))] AS core FROM cores)
+        )
+        SELECT shape_id, leaf, [it.token FOR it IN cells], documents,
+               CASE WHEN settled THEN array_to_string(proposal, ' ') END
+        FROM (SELECT *, sum(documents) OVER (PARTITION BY proposal) >= 3 AS settled FROM proposed)
+        QUALIFY bool_or(settled) OVER (PARTITION BY leaf)
+    )
 ), templates AS (
-    SELECT shape_id,
-           CASE WHEN 10 * count_if(agrees) >= 7 * count(*)
-                THEN string_agg(CASE WHEN agrees THEN token ELSE '<*>' END, ' ' ORDER BY place)
-                ELSE string_agg(token, ' ' ORDER BY place) END AS template
-    FROM judged GROUP BY shape_id
+    SELECT shape_id, template FROM passes WHERE template IS NOT NULL
 ), dropped AS (
     SELECT doc_id, line_no, true AS gone FROM shaped JOIN templates USING (shape_id)
     QUALIFY count(DISTINCT copy) OVER (PARTITION BY template) >= 3

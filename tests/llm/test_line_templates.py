@@ -1,5 +1,6 @@
 """Recurring line templates. The notices, names and addresses here are made up for the tests."""
 
+import random
 import re
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from gridlark.llm import queries, sql
 from gridlark.llm.line_templates import TemplateRules, drop_recurring_lines, recurring_templates
 from tests.compare import assert_same_rows, assert_same_table, plan_of, run_sql
-from tests.llm.samples import assert_extras_survive, prose, with_clashing_columns
+from tests.llm.samples import assert_extras_survive, made_up_words, prose, with_clashing_columns
 
 BODIES = [f"It was {prose(12, seed)}" for seed in range(6)]
 PAGES = [
@@ -25,6 +26,25 @@ def test_variable_fields_are_generalised(documents):
     )
 
 
+def bylines(count, place):
+    draw, first_names, surnames = random.Random(count), made_up_words(300, 1), made_up_words(300, 2)
+    return [f"Posted by {draw.choice(first_names)} {draw.choice(surnames)} {place}\n{at}" for at in range(count)]
+
+
+@pytest.mark.parametrize("count", [100, 1_000, 20_000])
+def test_two_word_fields_are_generalised_at_any_size(documents, count):
+    result = drop_recurring_lines(documents(bylines(count, "in the garden forum")))
+    assert result.where("n_dropped = 1 AND text = string(doc_id)").count() == count
+
+
+def test_a_large_template_does_not_hide_a_small_one_in_its_leaf(documents):
+    texts = [*bylines(20_000, "in the garden forum"), *bylines(40, "on our kitchen board")]
+    assert_same_rows(
+        recurring_templates(documents(texts)).drop("lines"),
+        [("Posted by <*> <*> in the garden forum", 20_000), ("Posted by <*> <*> on our kitchen board", 40)],
+    )
+
+
 @pytest.mark.usefixtures("nothing_broadcast")
 def test_only_lines_that_recur_across_different_documents_go(documents):
     untouched = [None, "", "\n", "echo here\n" * 9, *["a text copied\nfour times"] * 4, "in two\nx", "in two\ny"]
