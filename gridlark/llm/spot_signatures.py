@@ -45,6 +45,10 @@ STOP_WORDS = tuple(
 
 _SKETCH_SLOTS = 256
 _SHARED_SIGNATURES = 4
+# Prose in a listed language seldom goes so many words without an anchor.
+_LONG_STRETCH_WORDS = 25
+# A longer stretch is more than a menu or banner, whatever else the page holds.
+_LONGEST_FRAME_WORDS = 250
 
 
 @dataclass(frozen=True)
@@ -53,8 +57,11 @@ class SpotSigs:
 
     Words are runs of letters and digits in lower case; all characters beyond ASCII count as
     letters. A chain takes every ``spot_distance``-th content word after its anchor,
-    ``chain_length`` in all or as many as are left. A text's first word serves as an anchor too, and
-    in a text that has none, as in an unlisted language, every word does.
+    ``chain_length`` in all or as many as are left. A text's first word serves as an anchor too.
+
+    So does every word of a body without anchors, as in an unlisted language. A stretch without any
+    is long if it has 25 words or over half of the text. Long stretches are the body if together they
+    hold over half of the text. Otherwise they are taken for its frame, but for those of over 250 words.
     """
 
     anchors: Sequence[str] = ANCHORS
@@ -91,7 +98,7 @@ class SpotSigs:
         nearest = np.minimum(np.searchsorted(common, words.values), len(common) - 1)
         is_content = common[nearest] != words.values
         is_anchor = ~is_content & are_anchors[nearest]
-        is_anchor |= np.repeat(Ragged(is_anchor, words.offsets).sums() == 0, words.lengths)
+        is_anchor |= _in_unanchored_body(Ragged(is_anchor, words.offsets))
         is_anchor[words.offsets[:-1][words.lengths > 0]] = True
 
         anchors, content = words.where(is_anchor), words.where(is_content)
@@ -126,6 +133,19 @@ class SpotSigs:
         return np.ceil((sizes + other_sizes) * (1 - self.threshold) / (1 + self.threshold))
 
 
+def _in_unanchored_body(is_anchor: Ragged) -> np.ndarray:
+    """Which words lie in a stretch that has no anchor after its start, and is too much of its text to be a frame."""
+    begins = is_anchor.values.copy()
+    begins[is_anchor.offsets[:-1][is_anchor.lengths > 0]] = True
+    starts = np.flatnonzero(begins)
+    spans = np.diff(starts, append=len(begins))
+    stretches = Ragged(spans - is_anchor.values[starts], np.searchsorted(starts, is_anchor.offsets))
+    half = np.repeat(is_anchor.lengths // 2, stretches.lengths)
+    is_long = (stretches.values >= _LONG_STRETCH_WORDS) | (stretches.values > half)
+    prevail = np.repeat(stretches.where(is_long).sums(), stretches.lengths) > half
+    return np.repeat((is_long & prevail) | (stretches.values > _LONGEST_FRAME_WORDS), spans)
+
+
 def signatures_of(text: Column, scheme: SpotSigs = SpotSigs()) -> Column:
     """A text's signatures as an array without repeats. Texts that are null or have no words have none."""
     sign = in_slices(lambda texts: scheme.sets(texts).to_lists(), "array<bigint>", streamed=False)

@@ -116,6 +116,22 @@ def test_signatures_ignore_case_punctuation_and_frames():
     assert len(plain ^ dressed) <= 2 < len(plain)
 
 
+@pytest.mark.parametrize("count", [20, 120, 2000])
+def test_one_english_line_does_not_hide_a_body_in_an_unlisted_language(count):
+    # The notice and the Cyrillic words are made up for the test.
+    notice = "This text is under the garden licence\n"
+    body, unrelated = (" ".join(made_up_words(count, seed, "абвгдежзиклмнопрст")) for seed in (1, 2))
+    bare, noticed, other = sets_of(SpotSigs(), [body, notice + body, notice + unrelated])
+    assert len(bare & noticed) / len(bare | noticed) >= SpotSigs.threshold
+    assert len(noticed & other) / len(noticed | other) < 0.1
+
+
+def test_a_very_long_stretch_without_anchors_counts_beside_longer_prose():
+    passage = " ".join(made_up_words(400, 1, "абвгдежзиклмнопрст"))
+    alone, mixed = sets_of(SpotSigs(), [passage, f"{prose(1000, 1)}\n{passage}"])
+    assert alone <= mixed
+
+
 def test_every_row_gets_a_fingerprint(documents):
     texts = [*ODD_TEXTS, *LONG_TEXTS]
     docs = with_clashing_columns(documents(texts))
