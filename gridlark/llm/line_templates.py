@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlark.functions.columns import as_column, unused_name
+from gridlark.llm.minhash import near_duplicate_groups
 from gridlark.llm.tasks import look_up
 from gridlark.llm.words import BLANKS, single_spaced
 from gridlark.sources.scratch import materialize, scratch_scope
@@ -32,6 +33,7 @@ class TemplateRules:
 
     ``leading_tokens`` is the depth of the tree below the token count. A template recurs if
     ``min_documents`` have it; exact copies of a document count once, as they say nothing about its lines.
+    In templates of fewer than ``near_copies_below`` documents, so do near copies, as MinHash finds them.
 
     A share of ``similarity`` of a line's tokens is its core: those that match ``field_pattern``, and
     then those that most documents have in the same position. Any other token is variable if it is at
@@ -42,6 +44,7 @@ class TemplateRules:
     min_documents: int = 3
     similarity: float = 0.7
     field_pattern: str = FIELD_PATTERN
+    near_copies_below: int = 0
 
 
 def recurring_templates(
@@ -129,9 +132,28 @@ def _parse(docs: DataFrame, rules: TemplateRules, id_column: str, text_column: s
         F.min(_place()).alias("first"),
     )
     recurring = materialize(counted.where(F.col("documents") >= rules.min_documents))
+    if rules.near_copies_below > rules.min_documents:
+        recurring = _beyond_near_copies(recurring, parsed, docs.select(as_column(text_column).alias("text")), rules)
     return candidates, materialize(look_up(templates, recurring, ["template_id"], "inner", "template_lines"))
 
 
+def _beyond_near_copies(recurring: DataFrame, parsed: DataFrame, texts: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The templates that still recur when the near copies among the documents of rare ones count once."""
+    is_rare = F.col("documents") < rules.near_copies_below
+    holders = materialize(look_up(parsed, recurring.where(is_rare), ["template_id"], "inner", "template_lines"))
+    if holders.isEmpty():
+        return recurring
+    wanted = materialize(holders.select("text_hash").distinct())
+    suspects = look_up(texts.withColumn("text_hash", F.xxhash64("text")), wanted, ["text_hash"], "inner")
+    groups = near_duplicate_groups(suspects, id_column="text_hash")
+    copies = materialize(groups.where("NOT kept").select("text_hash", "component_id").distinct())
+    counted = look_up(holders, copies, ["text_hash"]).groupBy(*recurring.columns).agg(
+        F.count_distinct(F.coalesce("component_id", "text_hash")).alias("unrelated")
+    )
+    confirmed = counted.where(F.col("unrelated") >= rules.min_documents).drop("unrelated")
+    return materialize(recurring.where(~is_rare).unionByName(confirmed))
+
+
 def _lines_in_shared_leaves(docs: DataFrame, rules: TemplateRules, id_column: str, text_column: str) -> DataFrame:
     """Route all lines through the tree, and store those whose leaf has enough lines to recur."""
 
