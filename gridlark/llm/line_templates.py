@@ -37,7 +37,10 @@ class TemplateRules:
 
     A share of ``similarity`` of a line's tokens is its core: those that match ``field_pattern``, and
     then those that most documents have in the same position. Any other token is variable if it is at
-    most half as common as the core's rarest, or too rare to be part of a recurring template.
+    most half as common as the core's rarest, or too rare to be part of a recurring template. Unless
+    ``similarity`` is 1, even a short line may have one variable token after the leading ones.
+
+    A line that is mostly fields and has no letter outside them, such as a row of figures, must match exactly.
     """
 
     leading_tokens: int = 2
@@ -119,7 +122,7 @@ def _parse(docs: DataFrame, rules: TemplateRules, id_column: str, text_column: s
     """
     candidates = _lines_in_shared_leaves(docs, rules, id_column, text_column)
     shapes = materialize(
-        candidates.groupBy("shape", "leaf", "masked").agg(
+        candidates.groupBy("shape", "leaf", "masked", "worded").agg(
             F.count_distinct("text_hash").alias("documents"), F.count("*").alias("lines")
         )
     )
@@ -171,9 +174,10 @@ def _lines_in_shared_leaves(docs: DataFrame, rules: TemplateRules, id_column: st
     )
     leaves = materialize(lines.groupBy("leaf").count().where(F.col("count") >= rules.min_documents))
     shared = look_up(lines, leaves, ["leaf"], "inner", "count").withColumn("masked", masked(F.split(line, " ")))
-    # A line that is mostly fields, such as a row of figures, is content and must match exactly.
-    has_wording = 2 * F.size(F.array_remove("masked", FIELD)) >= F.size("masked")
-    shaped = shared.withColumn("masked", F.when(has_wording, F.array_join("masked", " ")).otherwise(line))
+    # A line of fields without any word, such as a row of figures, is content and must match exactly.
+    joined = F.array_join("masked", " ")
+    worded = (2 * F.size(F.array_remove("masked", FIELD)) >= F.size("masked")) | joined.rlike(r"\p{L}")
+    shaped = shared.withColumn("worded", worded).withColumn("masked", F.when(F.col("worded"), joined).otherwise(line))
     return materialize(shaped.withColumn("shape", F.xxhash64("masked")).drop("line", "count"))
 
 
@@ -203,7 +207,7 @@ def _common(rows: DataFrame, key: str, rules: TemplateRules) -> DataFrame:
 
 def _mask_variables(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
     """The ``template`` of each shape whose core may recur: its tokens, with the variable ones masked."""
-    kept = ["shape", "leaf", "lines", "documents"]
+    kept = ["shape", "leaf", "worded", "lines", "documents"]
     tokens = shapes.select("*", F.posexplode(F.split("masked", " ")).alias("position", "token")).select(
         *kept, "position", "token", F.xxhash64("leaf", "position", "token").alias("cell")
     )
@@ -213,6 +217,7 @@ def _mask_variables(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
         F.sort_array(F.collect_list(F.when(F.col("token") != FIELD, F.col("votes")))).alias("ranked"),
     )
     spare = F.size("tokens") - F.ceil(F.round(F.size("tokens") * rules.similarity, 6)).cast("int")
+    spare = F.when(F.col("worded"), F.greatest(spare, F.lit(int(rules.similarity < 1)))).otherwise(0)
     core_votes = F.coalesce(F.get("ranked", F.least(spare, F.size("ranked") - 1)), "documents")
 
     def masked(it: Column) -> Column:

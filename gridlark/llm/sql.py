@@ -10,29 +10,31 @@ WITH RECURSIVE lines AS (
     FROM lines
 ), shaped AS (
     SELECT doc_id, copy, line_no, len(words) || ' ' || array_to_string(masked[1:2], ' ') AS leaf,
-           CASE WHEN 2 * len([word FOR word IN masked IF word <> '<*>']) >= len(words)
-                THEN masked ELSE words END AS shape,
+           2 * len([word FOR word IN masked IF word <> '<*>']) >= len(words)
+               OR regexp_matches(array_to_string(masked, ' '), '\p{L}') AS worded,
+           CASE WHEN worded THEN masked ELSE words END AS shape,
            md5(array_to_string(shape, ' ')) AS shape_id
     FROM split WHERE len(words) > 0
-), passes(shape_id, leaf, shape, documents, template) AS (
-    SELECT shape_id, leaf, shape, count(DISTINCT copy), NULL::VARCHAR FROM shaped GROUP BY shape_id, leaf, shape
+), passes(shape_id, leaf, worded, shape, documents, template) AS (
+    SELECT shape_id, leaf, worded, shape, count(DISTINCT copy), NULL::VARCHAR
+    FROM shaped GROUP BY shape_id, leaf, worded, shape
     UNION ALL (
         WITH tokens AS (
-            SELECT shape_id, leaf, documents, unnest(shape) AS token, generate_subscripts(shape, 1) AS place
+            SELECT shape_id, leaf, worded, documents, unnest(shape) AS token, generate_subscripts(shape, 1) AS place
             FROM passes WHERE template IS NULL
         ), voted AS (
             SELECT *, sum(documents) OVER (PARTITION BY leaf, place, token) AS votes FROM tokens
         ), cores AS (
-            SELECT shape_id, leaf, documents, list({'token': token, 'votes': votes} ORDER BY place) AS cells,
+            SELECT shape_id, leaf, worded, documents, list({'token': token, 'votes': votes} ORDER BY place) AS cells,
                    list(votes ORDER BY votes) FILTER (token <> '<*>') AS ranked,
-                   3 * count(*) // 10 AS spare
-            FROM voted GROUP BY shape_id, leaf, documents
+                   CASE WHEN worded THEN greatest(3 * count(*) // 10, 1) ELSE 0 END AS spare
+            FROM voted GROUP BY shape_id, leaf, worded, documents
         ), proposed AS (
             SELECT *, [CASE WHEN core < 3 OR it.votes >= 3 AND 2 * it.votes > core THEN it.token ELSE '<*>' END
                        FOR it IN cells] AS proposal
             FROM (SELECT *, ranked[least(spare + 1, len(ranked))] AS core FROM cores)
         )
-        SELECT shape_id, leaf, [it.token FOR it IN cells], documents,
+        SELECT shape_id, leaf, worded, [it.token FOR it IN cells], documents,
                CASE WHEN settled THEN array_to_string(proposal, ' ') END
         FROM (SELECT *, sum(documents) OVER (PARTITION BY proposal) >= 3 AS settled FROM proposed)
         QUALIFY bool_or(settled) OVER (PARTITION BY leaf)

@@ -45,6 +45,15 @@ def test_a_large_template_does_not_hide_a_small_one_in_its_leaf(documents):
     )
 
 
+def test_short_lines_and_lines_of_mostly_fields_are_generalised_unless_they_have_no_word(documents):
+    texts = [
+        f"Updated 2024-03-0{at} 07:0{at}\nTel 555 010{at}\nPosted by {name}\n1 | 2 | {at}\n7 8 9"
+        for at, name in enumerate(["Abe", "Ida", "Oda"], 1)
+    ]
+    expected = ["Updated <*> <*>", "Tel <*> <*>", "Posted by <*>", "7 8 9"]
+    assert_same_rows(recurring_templates(documents(texts)), [(template, 3, 3) for template in expected])
+
+
 @pytest.mark.usefixtures("nothing_broadcast")
 def test_only_lines_that_recur_across_different_documents_go(documents):
     untouched = [None, "", "\n", "echo here\n" * 9, *["a text copied\nfour times"] * 4, "in two\nx", "in two\ny"]
