@@ -89,6 +89,21 @@ def test_leaf_minimums_do_not_rise_with_the_table(spark, tmp_path):
         assert leaves.selectExpr("min(nodeData.rawCount)").first()[0] == min_leaf
 
 
+@pytest.mark.parametrize("depth", [15, UNLIMITED_DEPTH])
+def test_deep_groves_learn_in_several_tasks(spark, monkeypatch, depth):
+    many = spark.range(60_000).selectExpr("id", "double(id % 2) AS a", "double(id % 2) AS b", "id % 2 AS label")
+    examples = training_examples(ENCODER.fit(many).transform(many), "id", "label", MAX_TRAINING_ROWS, 1)
+    fit, seen = forests.RandomForestClassifier.fit, []
+
+    def watched_fit(grove, training):
+        seen.append((training.rdd.getNumPartitions(), training.count()))
+        return fit(grove, training)
+
+    monkeypatch.setattr(forests.RandomForestClassifier, "fit", watched_fit)
+    grow_grove(examples, ForestSetting(1, depth, 2), range(1), 1)
+    assert seen == [(3, 60_000)]
+
+
 def test_a_larger_table_is_sampled_to_exactly_the_bound(encoded):
     def drawn(table):
         return sorted(row.id for row in training_examples(table, "id", "label", 100, 1).select("id").collect())
