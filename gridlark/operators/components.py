@@ -10,15 +10,13 @@ from pyspark.sql import functions as F
 from gridlark.operators.joins import attach
 from gridlark.sources.scratch import materialize
 
-SMALL_GRAPH_EDGES = 500_000
 
-
-def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, small_graph_edges: int = 0) -> DataFrame:
     """Each ``node`` of the undirected ``bigint`` edges ``(a, b)`` with its ``component``'s lowest node.
 
     Every step merges each node into a pseudo-randomly chosen neighbour, which shrinks the graph
-    by a constant factor however long its chains are. Once at most ``small_graph_edges`` edges
-    are left, the remainder is solved in memory.
+    by a constant factor however long its chains are. By default this goes on until no edges are
+    left. A caller can instead have the last ``small_graph_edges`` edges fetched and solved in memory.
     """
     return _components(edges.select("a", "b"), small_graph_edges, step=0)
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from gridlark.operators import components
 from gridlark.operators.components import connected_components
 from gridlark.operators.dbscan import assign_to_clusters, core_cells, dbscan
 from gridlark.operators.kmeans import fit_kmeans, nearest_centre
@@ -76,6 +77,14 @@ def test_components_of_a_chain_a_star_and_a_loop(table, small_graph_edges):
     assert_same_rows(connected_components(edges, small_graph_edges), [*expected, (900, 900)])
 
 
+def test_components_are_found_without_solving_any_edge_in_memory(table, monkeypatch):
+    solve, solved = components._small_graph_components, []
+    monkeypatch.setattr(components, "_small_graph_components", lambda edges: solved.append(len(edges)) or solve(edges))
+    found = connected_components(table([(1, 2), (3, 2), (3, 4), (8, 7), (9, 9)], "a bigint, b bigint"))
+    assert_same_rows(found, [(1, 1), (2, 1), (3, 1), (4, 1), (7, 7), (8, 7), (9, 9)])
+    assert not any(solved)
+
+
 def test_kmeans_finds_blobs_and_a_few_far_points(table):
     random = np.random.default_rng(8)
     sizes = {-6: 9000, 0: 6000, 6: 5000, 900: 3}
