@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gridlark.functions.columns import as_column, unused_name
 from gridlark.llm.minhash import near_duplicate_groups
-from gridlark.llm.tasks import look_up
+from gridlark.llm.tasks import look_up, use_small_reads
 from gridlark.llm.words import BLANKS, single_spaced
 from gridlark.sources.scratch import materialize, scratch_scope
 
@@ -120,6 +120,7 @@ def _parse(docs: DataFrame, rules: TemplateRules, id_column: str, text_column: s
 
     A shape is a line with the fields that are known on sight masked.
     """
+    use_small_reads(docs.sparkSession)
     candidates = _lines_in_shared_leaves(docs, rules, id_column, text_column)
     shapes = materialize(
         candidates.groupBy("shape", "leaf", "masked", "worded").agg(

@@ -75,6 +75,15 @@ def test_the_first_line_of_a_template_can_be_kept(table):
     assert_same_rows(result.select("key", "body"), expected)
 
 
+def test_texts_are_read_in_small_pieces_unless_the_session_says_otherwise(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.columnarReaderBatchSize", 64)
+    docs = session.range(1).selectExpr("id AS doc_id", "'One line' AS text")
+    assert drop_recurring_lines(docs).select("text").collect() == [("One line",)]
+    assert session.conf.get("parquet.hadoop.vectored.io.enabled", None) == "false"
+    assert session.conf.get("spark.sql.parquet.columnarReaderBatchSize") == "64"
+
+
 def test_an_empty_table_stays_empty(documents):
     assert drop_recurring_lines(documents([])).collect() == []
 
