@@ -3,13 +3,19 @@
 MLlib runs one start for one k at a time, so an elbow curve of ten starts would scan the table
 thousands of times. Here every start is seeded from all rows by greedy k-means++ and iterated on
 all rows by Lloyd's algorithm, but one scan serves every run that is still moving.
+
+Rows are sorted so that neighbours lie together, and cut into small boxes. A box that lies wholly on
+one centre's side counts by its totals, and only boxes on a border are measured row by row (Kanungo
+et al., 2002). The result is the same, and the more rows there are, the smaller is the share on a border.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
-from itertools import groupby, pairwise
+import math
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
+from itertools import pairwise
+from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlark.functions.categories import best_label
-from gridlark.operators.execution import spread_out
+from gridlark.functions.columns import constant_array
 from gridlark.operators.matrices import cached_blocks, reduce_blocks
 from gridlark.operators.splits import DEFAULT_SEED
 
@@ -26,8 +32,15 @@ TOLERANCE = 1e-4
 MAX_PASSES = 300
 
 _CANDIDATES = 4
-_BLOCK_ROWS = 2048
+_BLOCK_ROWS = 131_072
+_BOX_ROWS = 64
+_ROWS_AT_ONCE = 4096
 _MIN_ROWS_PER_TASK = 10_000
+_MAX_ROWS_PER_TASK = 4_000_000
+_ROUNDING = 1e-9
+
+# Executors store this, so it must be a type that they know without a copy of this package.
+Block = SimpleNamespace
 
 
 class Clustering(NamedTuple):
@@ -63,9 +76,9 @@ def fit_kmeans(
         return {}
     # A row's random draw travels as the first of its doubles, which holds 53 bits.
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(f"clusters {seed}"), id_column), 11)
-    table = spread_out(rows.select(F.array(draw, *axes).cast("array<double>")), size, _MIN_ROWS_PER_TASK)
+    table = _neighbours_together(rows.select(draw, *axes), size).select(F.array("*").cast("array<double>"))
     random = np.random.default_rng(seed)
-    with cached_blocks(table, _BLOCK_ROWS) as blocks:
+    with cached_blocks(table, _BLOCK_ROWS, _in_boxes) as blocks:
         seeds = _add_centres(blocks, np.empty((starts, 0, len(axes))), max(cluster_counts), random)
         counts = sorted({min(k, seeds.shape[1]) for k in cluster_counts})
         ended = _iterate(blocks, [centres[:k] for k in counts for centres in seeds], tolerance)
@@ -93,18 +106,46 @@ def nearest_centre(axes: Sequence[str], centres: np.ndarray) -> Column:
     return best_label(dict(enumerate(map(closeness, centres.tolist()))))
 
 
-def _add_centres(blocks: RDD[np.ndarray], centres: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+def _neighbours_together(points: DataFrame, size: int) -> DataFrame:
+    """Rows of a draw and coordinates, sorted along a Z-order curve. The draw spreads equal points over tasks."""
+    axes = [f"axis_{number}" for number in range(len(points.columns) - 1)]
+    # A cell's number is spread out in two halves, by a table; an expression per bit would be too large to compile.
+    half = min(8, 31 // len(axes))
+    spread = [sum((value >> bit & 1) << bit * len(axes) for bit in range(half)) for value in range(2**half)]
+    table, curve = constant_array(spread, "bigint"), F.lit(0)
+    cells = {f"cell_{axis}": F.expr(f"int(({axis} / (1 + abs({axis})) + 1) / 2 * {4**half - 1})") for axis in axes}
+    for place, cell in enumerate(map(F.col, cells)):
+        upper, lower = F.get(table, F.shiftright(cell, half)), F.get(table, cell % 2**half)
+        curve += F.shiftleft(upper, half * len(axes) + place) + F.shiftleft(lower, place)
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(size // _MIN_ROWS_PER_TASK, cores * math.ceil(size / cores / _MAX_ROWS_PER_TASK)))
+    placed = points.toDF("draw", *axes).withColumns(cells).select("draw", *axes, curve.alias("curve"))
+    return placed.repartitionByRange(tasks, "curve", "draw").sortWithinPartitions("curve", "draw").drop("curve")
+
+
+def _in_boxes(rows: np.ndarray) -> Block:
+    """The ``rows``, and for each run of them its ``totals`` and, by axis and box, its ``low`` and ``high`` corner."""
+    points, firsts = rows[:, 1:], np.arange(0, len(rows), _BOX_ROWS)
+    low, high = (extreme.reduceat(points, firsts).T.copy() for extreme in (np.minimum, np.maximum))
+    return Block(rows=rows, low=low, high=high, totals=np.add.reduceat(_figures(points), firsts))
+
+
+def _rows_in(is_wanted: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
+    """The rows of the wanted boxes, in pieces that fit the processor's cache."""
+    numbers = (np.flatnonzero(is_wanted)[:, None] * _BOX_ROWS + np.arange(_BOX_ROWS)).ravel()
+    numbers = numbers[: numbers.searchsorted(len(rows))]
+    for first in range(0, len(numbers), _ROWS_AT_ONCE):
+        yield rows.take(numbers[first : first + _ROWS_AT_ONCE], axis=0)
+
+
+def _add_centres(blocks: RDD[Block], centres: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ for all starts at once: draw a few badly served points and add the most useful.
 
     ``centres`` is indexed by start, centre and axis. Adding stops at k, or when every point is a centre.
     """
-
-    def earlier(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return np.where(left[..., :1] <= right[..., :1], left, right)
-
     while centres.shape[1] < k:
         multipliers = random.integers(2**64, size=(len(centres), _CANDIDATES, 1), dtype=np.uint64) | 1
-        drawn = reduce_blocks(blocks, partial(_draw_candidates, centres, multipliers), earlier)
+        drawn = reduce_blocks(blocks, partial(_draw_candidates, centres, multipliers), _earlier)
         if np.isinf(drawn[..., 0]).any():
             break
         candidates = drawn[..., 1:]
@@ -115,41 +156,59 @@ def _add_centres(blocks: RDD[np.ndarray], centres: np.ndarray, k: int, random: n
     return centres
 
 
-def _squared_distances(centres: np.ndarray, block: np.ndarray) -> np.ndarray:
+def _earlier(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.where(left[..., :1] <= right[..., :1], left, right)
+
+
+def _squared_distances(centres: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """By start, centre and row; exactly 0 for a row that is the centre."""
-    return sum((centres[..., [axis]] - values) ** 2 for axis, values in enumerate(block[:, 1:].T.copy()))
+    return sum((centres[..., [axis]] - values) ** 2 for axis, values in enumerate(rows[:, 1:].T.copy()))
 
 
-def _draw_candidates(centres: np.ndarray, multipliers: np.ndarray, block: np.ndarray) -> np.ndarray:
+def _draw_candidates(centres: np.ndarray, multipliers: np.ndarray, block: Block) -> np.ndarray:
     """For each multiplier, the finishing time and the coordinates of the row that wins a race.
 
     With exponential times divided by its cost, a row wins with a chance in proportion to that cost.
+    No row is faster than its box's lowest draw at the cost of its farthest corner, which rules out most boxes.
     """
-    costs = _squared_distances(centres, block).min(axis=1, keepdims=True) if centres.shape[1] else 1.0
-    uniform = ((block[:, 0].astype(np.uint64) * multipliers >> 12) + 0.5) / 2**52
-    with np.errstate(divide="ignore"):
-        times = -np.log1p(-uniform) / costs
-    return np.concatenate([times.min(axis=2, keepdims=True), block[times.argmin(axis=2), 1:]], axis=2)
 
+    def times(draws: np.ndarray, distances: np.ndarray) -> np.ndarray:
+        costs = distances.min(axis=1, keepdims=True) if centres.shape[1] else 1.0
+        with np.errstate(divide="ignore"):
+            return -np.log1p(-((draws >> 12) + 0.5) / 2**52) / costs
+
+    def race(rows: np.ndarray) -> np.ndarray:
+        taken = times(rows[:, 0].astype(np.uint64) * multipliers, _squared_distances(centres, rows))
+        return np.concatenate([taken.min(axis=2, keepdims=True), rows[taken.argmin(axis=2), 1:]], axis=2)
 
-def _costs_with(centres: np.ndarray, candidates: np.ndarray, block: np.ndarray) -> np.ndarray:
-    costs = _squared_distances(centres, block).min(axis=1, keepdims=True)
-    return np.minimum(costs, _squared_distances(candidates, block)).sum(axis=2)
+    def winners_by(deadlines: np.ndarray) -> np.ndarray:
+        hopeful = (soonest <= deadlines * (1 + _ROUNDING)).any(axis=(0, 1))
+        return reduce(_earlier, map(race, _rows_in(hopeful, block.rows)))
 
+    draws, firsts = block.rows[:, 0].astype(np.uint64), np.arange(0, len(block.rows), _BOX_ROWS)
+    lowest = np.array([[np.minimum.reduceat(draws * factor, firsts) for factor in own] for own in multipliers])
+    farthest = np.maximum(centres[..., None] - block.low, block.high - centres[..., None])
+    soonest = times(lowest, (farthest**2).sum(axis=2))
+    return winners_by(winners_by(soonest.min(axis=2, keepdims=True))[..., :1])
 
-def _iterate(blocks: RDD[np.ndarray], runs: Sequence[np.ndarray], tolerance: float) -> list[Clustering]:
-    """Lloyd's algorithm from each run's centres; runs of equal k should follow each other."""
+
+def _costs_with(centres: np.ndarray, candidates: np.ndarray, block: Block) -> np.ndarray:
+    runs = [np.vstack([own, candidate]) for own, drawn in zip(centres, candidates) for candidate in drawn]
+    return np.reshape(list(map(_inertia, runs, np.split(_tally(runs, block), len(runs)))), candidates.shape[:2])
+
+
+def _iterate(blocks: RDD[Block], runs: Sequence[np.ndarray], tolerance: float) -> list[Clustering]:
+    """Lloyd's algorithm from each run's centres."""
     moving, fits = dict(enumerate(runs)), {}
     for _ in range(MAX_PASSES):
-        stacks = [np.stack(list(alike)) for _, alike in groupby(moving.values(), len)]
-        tallies = reduce_blocks(blocks, partial(_tally, stacks), np.add)
+        tallies = reduce_blocks(blocks, partial(_tally, list(moving.values())), np.add)
         by_run = np.split(tallies, np.cumsum([len(centres) for centres in moving.values()]))
         for (run, centres), tally in zip(list(moving.items()), by_run):
-            sums, sizes, squares = np.split(tally, [-2, -1], axis=1)
+            sums, sizes, _ = np.split(tally, [-2, -1], axis=1)
             means = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
-            inertia = squares.sum() + (centres * (sizes * centres - 2 * sums)).sum()
+            inertia = max(_inertia(centres, tally), 0.0)
             by_mean = np.lexsort(means.round(9).T[::-1])
-            fits[run], moving[run] = Clustering(centres[by_mean], int(sizes.sum()), max(float(inertia), 0.0)), means
+            fits[run], moving[run] = Clustering(centres[by_mean], int(sizes.sum()), inertia), means
             if ((means - centres) ** 2).sum() <= tolerance:
                 del moving[run]
         if not moving:
@@ -157,19 +216,53 @@ def _iterate(blocks: RDD[np.ndarray], runs: Sequence[np.ndarray], tolerance: flo
     return list(fits.values())
 
 
-def _tally(stacks: Sequence[np.ndarray], block: np.ndarray) -> np.ndarray:
+def _inertia(centres: np.ndarray, tally: np.ndarray) -> float:
+    sums, sizes, squares = tally[:, :-2], tally[:, -2:-1], tally[:, -1]
+    return float(squares.sum() + (centres * (sizes * centres - 2 * sums)).sum())
+
+
+def _figures(points: np.ndarray) -> np.ndarray:
+    return np.column_stack([points, np.ones(len(points)), np.einsum("ij,ij->i", points, points)])
+
+
+def _tally(runs: Sequence[np.ndarray], block: Block) -> np.ndarray:
     """For every centre of every run, its nearest rows' coordinate sums, their number and their squared lengths."""
-    points = block[:, 1:]
-    figures = np.column_stack([points, np.ones(len(points)), (points**2).sum(axis=1)])
-    tallies = []
-    for centres in stacks:
-        # Closeness is linear in the point, and ranks centres as the distance does.
-        planes = np.concatenate([2 * centres, -(centres**2).sum(axis=2, keepdims=True)], axis=2)
-        closeness = (planes.reshape(-1, planes.shape[2]) @ figures[:, :-1].T).reshape(*centres.shape[:2], -1)
-        is_nearest = closeness == closeness.max(axis=1, keepdims=True)
-        unassigned = np.ones_like(is_nearest[:, 0])
-        for members in is_nearest.swapaxes(0, 1):
-            members &= unassigned
-            unassigned ^= members
-        tallies.append(is_nearest.reshape(-1, len(points)).astype(float) @ figures)
+    figures, tallies = _figures(block.rows[:, 1:]), []
+    outline = _extents(block.low.min(axis=1, keepdims=True), block.high.max(axis=1, keepdims=True))
+    boxes = _extents(block.low, block.high)
+    for centres in runs:
+        is_first = (centres[:, None] == centres).all(axis=2).argmax(axis=0) == np.arange(len(centres))
+        near = is_first & _may_be_nearest(centres, *outline)[:, 0]
+        contenders = _may_be_nearest(centres[near], *boxes)
+        contested = contenders.sum(axis=0) > 1
+        tally = np.zeros((len(centres), figures.shape[1]))
+        tally[near] = (contenders & ~contested) @ block.totals
+        for rows in _rows_in(contested, figures):
+            tally[near] += _tally_rows(centres[near], rows)
+        tallies.append(tally)
     return np.vstack(tallies)
+
+
+def _extents(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (low + high) / 2, high - low
+
+
+def _may_be_nearest(centres: np.ndarray, middles: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """By centre and box: false if the centre nearest to the box's middle is clearly nearer in all of its corners."""
+    if len(centres) == 1:
+        return np.ones((1, middles.shape[1]), bool)
+    closeness = 2 * centres @ middles - (centres**2).sum(axis=1, keepdims=True)
+    favourites = centres.T.take(closeness.argmax(axis=0), axis=1)
+    swing = np.einsum("cab,ab->cb", np.abs(centres[..., None] - favourites), widths)
+    return closeness + swing >= closeness.max(axis=0) - _ROUNDING * (1 + np.abs(closeness).max())
+
+
+def _tally_rows(centres: np.ndarray, figures: np.ndarray) -> np.ndarray:
+    # Closeness is linear in the point, and ranks centres as the distance does.
+    closeness = np.column_stack([2 * centres, -(centres**2).sum(axis=1)]) @ figures[:, :-1].T
+    is_nearest = closeness == closeness.max(axis=0)
+    unassigned = np.ones(len(figures), bool)
+    for members in is_nearest:
+        members &= unassigned
+        unassigned ^= members
+    return is_nearest.astype(float) @ figures

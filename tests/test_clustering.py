@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from gridlark.operators import components
+from gridlark.operators import components, kmeans
 from gridlark.operators.components import connected_components
 from gridlark.operators.dbscan import assign_to_clusters, core_cells, dbscan
 from gridlark.operators.kmeans import fit_kmeans, nearest_centre
@@ -114,3 +114,25 @@ def test_kmeans_makes_no_more_clusters_than_there_are_distinct_points(table):
     fits = fit_kmeans(rows, "id", axes, range(1, 6))
     assert list(fits) == [1, 2, 3] and fits[3].centres.ravel() == approx([-1, 0, 1])
     assert fit_kmeans(rows.limit(0), "id", axes, [2]) == {}
+
+
+def test_kmeans_measures_only_rows_near_a_border_and_still_counts_all(table, monkeypatch):
+    random, measured, tally_rows = np.random.default_rng(3), [], kmeans._tally_rows
+    points, centres = random.normal(size=(60_001, 2)), np.array([[-1.0, 0], [1, 0], [1, 0], [0, 2], [50, 50]])
+    block = kmeans._in_boxes(np.array(kmeans._neighbours_together(as_table(table, points)[0], len(points)).collect()))
+    monkeypatch.setattr(kmeans, "_tally_rows", lambda near, rows: measured.append(len(rows)) or tally_rows(near, rows))
+    nearest = brute_force.distances(points, centres).argmin(axis=1)
+    clusters = [points[nearest == number] for number in range(len(centres))]
+    expected = np.array([[*own.sum(axis=0), len(own), (own**2).sum()] for own in clusters])
+    assert kmeans._tally([centres], block) == approx(expected)
+    assert sum(measured) < len(points) / 5
+
+
+@pytest.mark.parametrize("known", [0, 3])
+def test_ruling_out_boxes_does_not_change_which_seeds_are_drawn(monkeypatch, known):
+    random = np.random.default_rng(2)
+    rows = np.column_stack([random.integers(2**53, size=9_001), np.sort(random.standard_t(3, 9_001))])
+    centres, multipliers = random.normal(size=(10, known, 1)), random.integers(2**64, size=(10, 4, 1), dtype=np.uint64)
+    drawn = kmeans._draw_candidates(centres, multipliers, kmeans._in_boxes(rows))
+    monkeypatch.setattr(kmeans, "_BOX_ROWS", len(rows))
+    assert (drawn == kmeans._draw_candidates(centres, multipliers, kmeans._in_boxes(rows))).all()
