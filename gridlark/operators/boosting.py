@@ -1,31 +1,47 @@
-"""Gradient-boosted trees for more than two classes, as one MLlib model per class."""
+"""Gradient-boosted trees for more than two classes, as one model per class (Friedman, 2001).
+
+The model is that of MLlib's ``GBTClassifier``: a regression tree on labels of -1 and 1, then trees on
+the gradient of the logistic loss. MLlib scans and shuffles for every class on its own. Here one pass
+over cached blocks of bins serves a level of all classes' trees, and only their sums leave a task.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlark.functions.categories import best_label
+from gridlark.operators.bins import bin_numbers, quantile_cuts
 from gridlark.operators.encoding import FEATURES
 from gridlark.operators.execution import arranged
+from gridlark.operators.matrices import as_matrix, cached_blocks, reduce_blocks
 from gridlark.operators.stages import ColumnStage, Stage, param
-from gridlark.session import run_together
-from gridlark.sources.scratch import checkpoint, materialize
+from gridlark.sources.scratch import materialize
+
+_ROWS_PER_TASK = 131_072
+_BLOCK_ROWS = 32_768
+# Margins are stored every so many rounds. In between, each pass adds the newer trees again.
+_ROUNDS_PER_UPDATE = 10
 
-_ROWS_PER_TASK = 65_536
+# A tree is a leaf's value, or a list of slot, cut, the tree for values up to the cut, and that for the others.
+Tree = float | list
+# Bins by slot and row; then, by class and row, the counts of merged rows (last: of all classes) and their margins.
+Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class BoostedClassifier(Stage, Estimator):
     """Boosts each class against the rest and predicts the class with the widest margin.
 
     Boosting scans its input once per tree level, so rows with equal features are first merged
-    into weighted rows. With binned features that table stops growing with the data. Unlike
-    ``OneVsRest``, the fitted model runs entirely in the JVM and can score streams.
+    into weighted rows. With binned features that table stops growing with the data. The fitted
+    model scores row by row, and thus streams too.
     """
 
     label = param("label", "text column to learn")
@@ -34,43 +50,142 @@ class BoostedClassifier(Stage, Estimator):
     max_depth = param("max_depth", "depth of each tree")
     learning_rate = param("learning_rate", "weight of each new tree")
     bins = param("bins", "most values of a feature that trees tell apart")
-    seed = param("seed", "random seed")
+    seed = param("seed", "random seed; it has no effect, as every tree learns from all rows and features")
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
         classes = self.get("classes")
-        per_class = F.array(*(F.count_if(F.col(self.get("label")) == name) for name in classes))
-        merged = materialize(dataset.groupBy(FEATURES).agg(per_class.alias("counts"), F.count("*").alias("total")))
+        per_class = F.array(*(F.count_if(F.col(self.get("label")) == name) for name in classes), F.count("*"))
+        merged = materialize(dataset.groupBy(FEATURES).agg(per_class.alias("counts")))
         size = merged.count()
         if not size:
             return PipelineModel([WidestMargin(classes=[])])
-        merged = arranged(merged, [FEATURES], size, _ROWS_PER_TASK)
-        fits = [partial(self._fit_class, merged, index) for index in range(len(classes))]
-        return PipelineModel([*run_together(dataset.sparkSession, fits), WidestMargin(classes=classes)])
-
-    def _fit_class(self, merged: DataFrame, index: int) -> GBTClassificationModel:
-        own = F.col("counts")[index]
-        sides = merged.select(FEATURES, F.posexplode(F.array(F.col("total") - own, own)).alias("label", "weight"))
-        booster = GBTClassifier(
-            maxIter=self.get("trees"),
-            maxDepth=self.get("max_depth"),
-            stepSize=self.get("learning_rate"),
-            maxBins=self.get("bins"),
-            seed=self.get("seed"),
-            weightCol="weight",
-        )
-        model = booster.fit(checkpoint(sides.where("weight > 0")))
-        return model.setRawPredictionCol(_margin(index)).setProbabilityCol("").setPredictionCol("")
+        cuts = quantile_cuts(merged, self.get("bins"))
+        dealt = arranged(merged, [FEATURES], size, _ROWS_PER_TASK)
+
+        def prepare(rows: np.ndarray) -> Block:
+            bins, counts = np.split(rows.T, [len(cuts)])
+            compact = (part.astype(np.min_scalar_type(part.max()), order="C") for part in (bins, counts))
+            return *compact, np.zeros((len(classes), len(rows)))
+
+        with cached_blocks(dealt.select(F.concat(bin_numbers(cuts), "counts")), _BLOCK_ROWS, prepare) as blocks:
+            rounds = self._boost(blocks, max(map(len, cuts)) + 1)
+        trees = [[_unbinned(tree, cuts) for tree in own] for own in zip(*rounds)]
+        return PipelineModel([WidestMargin(classes=classes, trees=trees)])
+
+    def _boost(self, blocks: RDD[Block], bins: int) -> list[list[Tree]]:
+        """For every round, a tree for each class."""
+        rounds, recent, stored = [], [], [blocks]
+        try:
+            for number in range(self.get("trees")):
+                if len(recent) == _ROUNDS_PER_UPDATE:
+                    stored.append(stored[-1].map(partial(_advanced, recent)).persist(StorageLevel.MEMORY_AND_DISK))
+                    recent = []
+                # At margins of 0 the gradient is twice the label, and the first tree learns the label itself.
+                trees = self._round(stored[-1], recent, bins, self.get("learning_rate") if number else 0.5)
+                rounds, recent = [*rounds, trees], [*recent, trees]
+                if len(stored) > 1:
+                    stored.pop(0).unpersist()
+        finally:
+            stored[-1].unpersist()
+        return rounds
+
+    def _round(self, blocks: RDD[Block], recent: Sequence[Sequence[Tree]], bins: int, rate: float) -> list[Tree]:
+        splits, values = ([{} for _ in self.get("classes")] for _ in range(2))
+        for depth in range(max(1, self.get("max_depth"))):
+            routes = [_assembled(own, partial(_place_in_level, depth)) for own in splits]
+            summed = reduce_blocks(blocks, partial(_gradient_sums, recent, routes, 2**depth, bins), np.add)
+            for own_splits, own_values, level in zip(splits, values, summed):
+                for node, (sizes, gradients) in enumerate(level, 2**depth):
+                    if not sizes.any():
+                        continue
+                    own_values[node] = float(rate * gradients[0].sum() / sizes[0].sum())
+                    if self.get("max_depth") and (best := _best_split(sizes, gradients)):
+                        own_splits[node], means = best
+                        own_values[2 * node], own_values[2 * node + 1] = (rate * means).tolist()
+        return [_assembled(own_splits, own_values.get) for own_splits, own_values in zip(splits, values)]
+
+
+def _place_in_level(depth: int, node: int) -> int:
+    """Leaves above the level share the place after its last node."""
+    return node - 2**depth if node >= 2**depth else 2**depth
+
+
+def _assembled(splits: dict[int, tuple[int, int]], leaf: Callable[[int], float], node: int = 1) -> Tree:
+    """The tree with these splits; node n has the children 2n and 2n + 1."""
+    if node not in splits:
+        return leaf(node)
+    return [*splits[node], _assembled(splits, leaf, 2 * node), _assembled(splits, leaf, 2 * node + 1)]
+
+
+def _unbinned(tree: Tree, cuts: Sequence[Sequence[float]]) -> Tree:
+    if not isinstance(tree, list):
+        return tree
+    slot, cut, *children = tree
+    return [slot, cuts[slot][cut], *(_unbinned(child, cuts) for child in children)]
+
+
+def _outputs(tree: Tree, columns: np.ndarray) -> np.ndarray:
+    """The value of every row's leaf."""
+    leaves = []
+
+    def places(node: Tree) -> np.ndarray:
+        if not isinstance(node, list):
+            leaves.append(node)
+            return np.full(columns.shape[1], len(leaves) - 1, np.min_scalar_type(len(leaves)))
+        slot, cut, left, right = *node[:2], *map(places, node[2:])
+        return left + (right - left) * (columns[slot] > cut).view(np.uint8)
+
+    reached = places(tree)
+    return np.take(leaves, reached)
+
+
+def _advanced(rounds: Sequence[Sequence[Tree]], block: Block) -> Block:
+    columns, counts, margins = *block[:2], block[2].copy()
+    for trees in rounds:
+        for margin, tree in zip(margins, trees):
+            margin += _outputs(tree, columns)
+    return columns, counts, margins
+
+
+def _gradient_sums(
+    recent: Sequence[Sequence[Tree]], routes: Sequence[Tree], nodes: int, bins: int, block: Block
+) -> np.ndarray:
+    """For each class and node of a level, the rows and their summed negative gradients, by slot and bin."""
+    columns, counts, margins = _advanced(recent, block)
+    sizes, sums = counts[-1].astype(float), []
+    for route, own, margin in zip(routes, counts, margins):
+        gradients, starts = 4.0 * own - 2 * sizes * (1 + np.tanh(margin)), _outputs(route, columns) * bins
+        for cells in (starts + column for column in columns):
+            sums += [np.bincount(cells, weights, (nodes + 1) * bins)[:-bins] for weights in (sizes, gradients)]
+    return np.reshape(sums, (len(routes), len(columns), 2, nodes, bins)).swapaxes(1, 3)
+
+
+def _best_split(sizes: np.ndarray, gradients: np.ndarray) -> tuple[tuple[int, int], np.ndarray] | None:
+    """The first slot and cut that lower the gradients' variance most, with the mean on both sides; if any does."""
+    running = np.cumsum([sizes, gradients], axis=2)
+    rows, totals = np.stack([running, running[..., -1:] - running], axis=1)
+    means = totals / np.maximum(rows, 1)
+    # Single precision makes splits tie that differ only in the order of summing.
+    gains = (rows[0] * rows[1] * (means[0] - means[1]) ** 2).astype(np.float32)
+    slot, cut = divmod(int(gains.argmax()), gains.shape[1])
+    return ((slot, cut), means[:, slot, cut]) if gains[slot, cut] > 0 else None
 
 
 class WidestMargin(ColumnStage):
-    """Adds ``predicted``, which is null only if the model had no rows to learn from."""
+    """Adds ``predicted``, which is null only if the model had no rows to learn from. The lowest name wins a tie."""
 
-    classes = param("classes", "class names in the order of their models")
+    classes = param("classes", "class names in the order of their trees")
+    trees = param("trees", "for each class, the trees whose outputs add up to its margin")
 
     def columns(self) -> dict[str, Column]:
-        margins = {name: vector_to_array(_margin(index))[1] for index, name in enumerate(self.get("classes"))}
-        return {"predicted": best_label(margins) if margins else F.lit(None).cast("string")}
+        if not self.get("classes"):
+            return {"predicted": F.lit(None).cast("string")}
+        classes, trees = zip(*sorted(zip(self.get("classes"), self.get("trees"))))
 
+        @F.arrow_udf("string")
+        def predict(vectors: pa.Array) -> pa.Array:
+            columns = as_matrix(vectors).T.copy()
+            margins = [sum(_outputs(tree, columns) for tree in own) for own in trees]
+            return pa.array(classes).take(np.argmax(margins, axis=0))
 
-def _margin(index: int) -> str:
-    return f"margin_{index}"
+        return {"predicted": predict(vector_to_array(FEATURES))}

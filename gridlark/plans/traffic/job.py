@@ -39,9 +39,10 @@ def run(
             lambda: _publish_raw_profile(raw, output),
         ],
     )
-    analysed = density_model.predict(model, clusters.assign(examples))
-    held_out_only = F.when(F.col("is_test"), F.col("predicted"))
-    observations = store(analysed.withColumn("predicted", held_out_only), output, "observations")
+    clustered = clusters.assign(examples)
+    held_out = density_model.predict(model, clustered.where("is_test"))
+    analysed = held_out.unionByName(clustered.where(~F.col("is_test")), allowMissingColumns=True)
+    observations = store(analysed, output, "observations")
     store(clusters.elbow(spark), output, "cluster_elbow")
     _publish_summaries(observations, model, output)
     return observations

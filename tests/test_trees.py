@@ -3,8 +3,10 @@
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline
+from pyspark.ml.classification import GBTClassifier
 from pytest import approx
 
+from gridlark.operators import boosting
 from gridlark.operators import forest as forests
 from gridlark.operators.boosting import BoostedClassifier
 from gridlark.operators.encoding import FeatureEncoder
@@ -125,3 +127,16 @@ def test_boosting_separates_three_classes_and_weighs_repeats(table):
     encoded = ENCODER.fit(rows).transform(rows)
     booster = BoostedClassifier(label="c", classes=[*"xyz"], trees=3, max_depth=2, learning_rate=0.1, bins=32, seed=1)
     assert dict(booster.fit(encoded).transform(encoded).select("a", "predicted").collect()) == {0: "x", 1: "y", 2: "z"}
+
+
+def test_boosting_gives_the_margins_of_mllib_in_one_pass_per_level_for_all_classes(rows, monkeypatch):
+    coarse = rows.selectExpr("round(a * 4) AS a", "round(b * 4) AS b", "label * coin AS y", "string(label * coin) AS c")
+    encoded, passes, run_pass = ENCODER.fit(coarse).transform(coarse), [], boosting.reduce_blocks
+    monkeypatch.setattr(boosting, "reduce_blocks", lambda *args: passes.append(args) or run_pass(*args))
+    monkeypatch.setattr(boosting, "_ROUNDS_PER_UPDATE", 2)
+    booster = BoostedClassifier(label="c", classes=[*"01"], trees=5, max_depth=3, learning_rate=0.1, bins=32, seed=1)
+    trees = booster.fit(encoded).stages[-1].get("trees")[1]
+    expected = GBTClassifier(labelCol="y", maxIter=5, maxDepth=3).fit(encoded).transform(encoded).collect()
+    columns = np.array([row.features.toArray() for row in expected]).T
+    assert sum(boosting._outputs(tree, columns) for tree in trees) == approx([row.rawPrediction[1] for row in expected])
+    assert len(passes) == 15
